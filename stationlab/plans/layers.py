@@ -105,12 +105,18 @@ def model_stage(ws: Workspace, run_ts: datetime, settings: PipelineSettings = DE
     model = fit_linear_model(usable.where(F.col("dataset_split") == "train"), settings.feature_columns)
     scored = model.transform(usable.where(F.col("dataset_split") == "test"))
     rows = replace_table(ws, settings.predictions_table, score_records(scored, run_ts, settings))
+    model.save(model_path(ws, settings))
     metrics = regression_metrics(
         ws.read(settings.predictions_table), "actual_precipitation", "predicted_precipitation"
     ).first().asDict()
     return ModelResult(ws.table(settings.predictions_table), rows, model, metrics)
 
 
+def model_path(ws: Workspace, settings: PipelineSettings = DEFAULTS) -> str:
+    """Where the model stage saves the fitted model, beside the predictions table."""
+    return ws.path(f"{settings.predictions_table}_model")
+
+
 REFRESH_COLUMNS = "bronze_rows bigint, silver_rows bigint, gold_rows bigint, prediction_rows bigint, rmse double, mae double, r2 double"
 
 
@@ -154,3 +160,15 @@ def layer_row_counts(ws: Workspace, settings: PipelineSettings = DEFAULTS) -> Da
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def export_partitioned(gold: DataFrame, target: str) -> None:
+    """Write gold rows to ``target`` partitioned by year and month, replacing earlier contents."""
+    gold.write.mode("overwrite").partitionBy("year", "month").parquet(target)
+
+
+def read_partitioned(spark, target: str) -> DataFrame:
+    """Read an export back with the gold column order and types."""
+    return spark.read.parquet(target).select(
+        *[F.col(c).cast("int").alias(c) if c in ("year", "month") else F.col(c) for c in GOLD_COLUMNS]
+    )

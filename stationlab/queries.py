@@ -11,7 +11,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stationlab.operators import cleaning, station_day
+from stationlab.models import evaluation
+from stationlab.operators import (
+    audits,
+    changes,
+    cleaning,
+    climate,
+    corrections,
+    percentiles,
+    sampling,
+    series,
+    spatial,
+    station_day,
+)
 from stationlab.operators.features import gold_features
 from stationlab.plans import layers
 from stationlab.settings import DEFAULTS
@@ -108,3 +120,367 @@ def daily_totals_from_readings(spark: SparkSession, source_dir: str) -> DataFram
     """Sub-daily and repeated reports summed into one total per station and day."""
     valid = station_day.valid_readings(tables.observations(spark, source_dir))
     return station_day.daily_totals(valid)
+
+
+def duplicate_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw keys reported more than once and whether their copies disagree."""
+    return audits.duplicate_conflicts(tables.observations(spark, source_dir))
+
+
+def exact_repeat_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per station, raw rows that exactly repeat another row."""
+    return audits.exact_repeat_rows(tables.observations(spark, source_dir))
+
+
+def date_parse_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw date texts that do not read as a date, with rows and stations."""
+    return audits.date_parse_audit(tables.observations(spark, source_dir))
+
+
+def station_attribute_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stations whose reported position or name varies across readings."""
+    return audits.station_attribute_drift(tables.observations(spark, source_dir))
+
+
+def registry_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stations whose reported positions or elevations disagree with the registry."""
+    return audits.registry_mismatch(tables.observations(spark, source_dir), tables.stations(spark, source_dir))
+
+
+def unregistered_stations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Station ids in the readings that the registry lacks."""
+    return audits.unregistered_stations(tables.observations(spark, source_dir), tables.stations(spark, source_dir))
+
+
+def value_range_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Nulls, NaN, markers and impossible values per measured column."""
+    return audits.value_range_audit(tables.observations(spark, source_dir))
+
+
+def station_name_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One canonical name per station from its readings' names."""
+    return audits.station_name_variants(tables.observations(spark, source_dir))
+
+
+def late_arrival_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per station, how late readings reach the landing table."""
+    return audits.late_arrival_report(tables.observations(spark, source_dir))
+
+
+def lineage_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows and stations per source and ingestion run of the bronze table."""
+    ws = Workspace.fresh(spark)
+    layers.bronze_stage(ws, _observations_path(source_dir), layers.run_timestamp())
+    return audits.lineage_audit(ws.read(DEFAULTS.bronze_table))
+
+
+# -- station-day analytics ---------------------------------------------------
+
+
+def _station_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    return station_day.latest_station_days(tables.observations(spark, source_dir))
+
+
+def station_monthly_climatology(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each station's typical precipitation per calendar month."""
+    return climate.station_monthly_climatology(_station_days(spark, source_dir))
+
+
+def station_annual_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each station's yearly precipitation with a completeness measure."""
+    return climate.station_annual_totals(_station_days(spark, source_dir))
+
+
+def country_monthly_precipitation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Precipitation per country and month."""
+    return climate.country_monthly_precipitation(
+        _station_days(spark, source_dir), tables.stations(spark, source_dir), tables.countries(spark, source_dir)
+    )
+
+
+def latitude_band_season(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Precipitation by ten-degree latitude band and calendar month."""
+    return climate.latitude_band_season(_station_days(spark, source_dir))
+
+
+def elevation_band_precipitation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Precipitation and snowfall by 500-metre elevation band."""
+    return climate.elevation_band_precipitation(_station_days(spark, source_dir))
+
+
+def daily_network_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each day across the network: reporting, wet and wettest station."""
+    return climate.daily_network_summary(_station_days(spark, source_dir))
+
+
+def station_coverage_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Runs of missing days inside each station's reporting period."""
+    return series.coverage_gaps(_station_days(spark, source_dir))
+
+
+def longest_spells(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each station's longest dry and wet spells."""
+    return series.longest_spells(_station_days(spark, source_dir))
+
+
+def rolling_30day_precipitation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trailing thirty-calendar-day totals per station-day."""
+    return series.rolling_precipitation(_station_days(spark, source_dir), 30)
+
+
+def monthly_anomaly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Well-covered station-months against the station's monthly normal."""
+    return climate.monthly_anomaly(_station_days(spark, source_dir))
+
+
+def heavy_precipitation_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days above each station's own 95th percentile of wet-day amounts, per year."""
+    return percentiles.heavy_precipitation_days(_station_days(spark, source_dir))
+
+
+def station_precipitation_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact nearest-rank wet-day percentiles per station."""
+    return percentiles.station_percentiles(_station_days(spark, source_dir))
+
+
+def approx_precipitation_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sketch-based wet-day percentiles per station."""
+    return percentiles.approx_station_percentiles(_station_days(spark, source_dir))
+
+
+def approx_stations_per_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct reporting stations per day from raw readings."""
+    from pyspark.sql import functions as F
+
+    from stationlab.functions.dates import parse_date_text
+
+    obs = tables.observations(spark, source_dir)
+    valid = obs.select("station", parse_date_text(F.col("date")).alias("day")).where(
+        F.col("station").isNotNull() & F.col("day").isNotNull()
+    )
+    return percentiles.approx_stations_per_day(valid)
+
+
+def snow_season_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Snowfall per station and July-to-June season."""
+    return climate.snow_season_totals(_station_days(spark, source_dir))
+
+
+def grid_cell_daily_precipitation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily precipitation on a one-degree grid."""
+    return climate.grid_cell_daily_precipitation(_station_days(spark, source_dir))
+
+
+def precipitation_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Wet days by amount class per country."""
+    return climate.precipitation_histogram(_station_days(spark, source_dir), tables.stations(spark, source_dir))
+
+
+def wettest_days_top10(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten wettest station-days of each country."""
+    return climate.wettest_days_top(_station_days(spark, source_dir), tables.stations(spark, source_dir), 10)
+
+
+def station_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One clean descriptive row per registered station."""
+    return climate.station_dimension(
+        tables.stations(spark, source_dir), tables.countries(spark, source_dir), _station_days(spark, source_dir)
+    )
+
+
+def effective_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The correction in force per station, day and element."""
+    return corrections.effective_corrections(tables.observation_updates(spark, source_dir))
+
+
+def apply_observation_updates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Station-days with the corrections in force merged in, stored and re-merged idempotently."""
+    from stationlab.plans import merges
+
+    ws = Workspace.fresh(spark)
+    return merges.apply_corrections_in_place(
+        ws, _station_days(spark, source_dir), corrections.effective_corrections(tables.observation_updates(spark, source_dir))
+    )
+
+
+def stratified_station_day_sample(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A repeatable one-percent sample stratified by country and calendar month."""
+    from pyspark.sql import functions as F
+
+    days = climate.with_country(_station_days(spark, source_dir), tables.stations(spark, source_dir))
+    strata = days.withColumn("_month", F.month("date"))
+    return sampling.stratified_sample(strata, ["country_code", "_month"], 0.01, 42).drop("_month")
+
+
+# -- spatial -----------------------------------------------------------------
+
+
+def nearest_stations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five nearest registered stations of each registered station."""
+    return spatial.nearest_stations(tables.stations(spark, source_dir), 5)
+
+
+def neighbor_precipitation_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily precipitation correlation of stations under fifty kilometres apart."""
+    return spatial.neighbor_precipitation_correlation(_station_days(spark, source_dir), tables.stations(spark, source_dir))
+
+
+def neighbor_gap_fill(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Missing station-days estimated from nearby stations that reported that day."""
+    return spatial.neighbor_gap_fill(_station_days(spark, source_dir), tables.stations(spark, source_dir))
+
+
+# -- model diagnostics and evaluations ---------------------------------------
+
+
+def _gold(spark: SparkSession, source_dir: str) -> DataFrame:
+    return station_day_features(spark, source_dir)
+
+
+def feature_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Profile of each model feature and the label over gold rows."""
+    return evaluation.feature_summary(_gold(spark, source_dir))
+
+
+def feature_correlation_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairwise correlations of the features and label, flagging collinear pairs."""
+    return evaluation.feature_correlation_matrix(_gold(spark, source_dir))
+
+
+def residuals_by_station(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Test errors of the stored model per station."""
+    return evaluation.residuals_by_station(_refreshed(spark, source_dir).read(DEFAULTS.predictions_table))
+
+
+def residuals_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Test errors of the stored model per calendar month."""
+    return evaluation.residuals_by_month(_refreshed(spark, source_dir).read(DEFAULTS.predictions_table))
+
+
+def time_holdout_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Forecast-style evaluation: train through 2018, score later years."""
+    return evaluation.time_holdout(_gold(spark, source_dir), 2018)
+
+
+def station_holdout_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Evaluation on stations the model never saw."""
+    return evaluation.station_holdout(_gold(spark, source_dir), 42, 0.2)
+
+
+def cross_validated_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Five-fold cross-validated error of the least-squares model."""
+    return evaluation.cross_validate(_gold(spark, source_dir), 5, 42)
+
+
+def regularized_model_search(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ridge penalty chosen by validation error over a grid."""
+    return evaluation.penalty_search(_gold(spark, source_dir))
+
+
+def score_with_saved_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gold rows scored by the saved model of a refresh, loaded without refitting."""
+    from pyspark.sql import functions as F
+
+    from stationlab.models.linear import FittedModel
+
+    ws = _refreshed(spark, source_dir)
+    model = FittedModel.load(layers.model_path(ws))
+    return model.transform(ws.read(DEFAULTS.gold_table)).select(
+        "station", "date", F.col(DEFAULTS.prediction_column).alias("predicted_precipitation")
+    )
+
+
+def per_station_seasonal_models(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Separate seasonal least-squares fits for long-reporting stations."""
+    return evaluation.per_station_seasonal(_gold(spark, source_dir), 730)
+
+
+def iterative_least_squares_fit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Twelve-feature fit by an iterative solver capped at one hundred iterations."""
+    return evaluation.iterative_fit(_gold(spark, source_dir), 100, 1e-6)
+
+
+def station_climate_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stations grouped by similar monthly precipitation climatology."""
+    return evaluation.climate_clusters(climate.station_monthly_climatology(_station_days(spark, source_dir)))
+
+
+def holdout_split(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every gold row labelled train or test for the 80/20 holdout."""
+    from stationlab.models.split import with_holdout_label
+
+    ws = Workspace.fresh(spark)
+    layers.bronze_stage(ws, _observations_path(source_dir), layers.run_timestamp())
+    layers.silver_stage(ws)
+    layers.gold_stage(ws)
+    return with_holdout_label(ws.read(DEFAULTS.gold_table), 42, 0.2)
+
+
+# -- incremental loads, change logs and exports -------------------------------
+
+# Arrival cutoffs for the incremental queries: every tenth year, then the end of the feed.
+DECADE_CUTOFFS = ("2000-01-01", "2010-01-01", "2020-01-01")
+
+
+def _arrival_cutoffs(observations: DataFrame):
+    from datetime import datetime, timezone
+
+    from pyspark.sql import functions as F
+
+    last = observations.agg(F.max("received_at")).first()[0]
+    cuts = [datetime.fromisoformat(c).replace(tzinfo=timezone.utc) for c in DECADE_CUTOFFS]
+    if last is not None:
+        last = last.replace(tzinfo=timezone.utc) if last.tzinfo is None else last
+        cuts = [c for c in cuts if c < last] + [last]
+    return cuts
+
+
+def incremental_bronze_append(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bronze built by appending arrival windows; the last window is rerun and adds nothing."""
+    from stationlab.plans import incremental
+
+    ws = Workspace.fresh(spark)
+    path = ws.path("bronze_increments")
+    obs = tables.observations(spark, source_dir)
+    cutoffs = _arrival_cutoffs(obs)
+    incremental.run_windows(incremental.append_bronze_window, obs, path, cutoffs, layers.run_timestamp)
+    incremental.append_bronze_window(obs, path, cutoffs[-2] if len(cutoffs) > 1 else None, cutoffs[-1], layers.run_timestamp())
+    return incremental.read_bronze_folder(spark, path)
+
+
+def incremental_station_day_merge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The unique station-day table kept current by merging arrival windows."""
+    from stationlab.plans import incremental
+
+    ws = Workspace.fresh(spark)
+    path = ws.path("station_day_store")
+    obs = tables.observations(spark, source_dir)
+    cutoffs = _arrival_cutoffs(obs)
+    incremental.run_windows(incremental.merge_station_day_window, obs, path, cutoffs, layers.run_timestamp)
+    return incremental.read_station_day_store(spark, path)
+
+
+# The change-log query reports what the feed changed during 2021.
+CHANGES_FROM, CHANGES_TO = "2021-01-01", "2022-01-01"
+
+
+def station_day_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Station-days inserted or changed by readings received between two times."""
+    from datetime import datetime, timezone
+
+    t1 = datetime.fromisoformat(CHANGES_FROM).replace(tzinfo=timezone.utc)
+    t2 = datetime.fromisoformat(CHANGES_TO).replace(tzinfo=timezone.utc)
+    return changes.changes_between(tables.observations(spark, source_dir), t1, t2)
+
+
+def export_gold_partitioned(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gold rows exported to a year/month partitioned folder, counted back from the folder."""
+    from pyspark.sql import functions as F
+
+    ws = Workspace.fresh(spark)
+    layers.bronze_stage(ws, _observations_path(source_dir), layers.run_timestamp())
+    layers.silver_stage(ws)
+    layers.gold_stage(ws)
+    target = ws.path("gold_export")
+    layers.export_partitioned(ws.read(DEFAULTS.gold_table), target)
+    return layers.read_partitioned(spark, target).groupBy("year", "month").agg(F.count(F.lit(1)).alias("rows"))
