@@ -12,9 +12,10 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def nfc(names: pd.Series) -> pd.Series:
     return names.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else v)
 

@@ -60,11 +60,11 @@ def elevation_ok(column: str = "elevation", bounds=DEFAULTS.elevation_bounds) ->
     return (F.col(column) > F.lit(low)) & (F.col(column) < F.lit(high))
 
 
-def rejection_reason(date_text: Column = F.col("date")) -> Column:
+def rejection_reason(date_text: str = "date") -> Column:
     """First silver check a raw row fails, or null when it passes them all."""
     return (
         F.when(~required_present(), F.lit(MISSING_REQUIRED))
-        .when(parse_date_text(date_text).isNull(), F.lit(BAD_DATE))
+        .when(parse_date_text(F.col(date_text)).isNull(), F.lit(BAD_DATE))
         .when(~precipitation_ok(), F.lit(NEGATIVE_PRECIPITATION))
         .when(~elevation_ok(), F.lit(ELEVATION_OUT_OF_RANGE))
     )
