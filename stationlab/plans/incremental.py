@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from stationlab.operators.station_day import STATION_DAY_COLUMNS, station_day_partials, valid_readings
 from stationlab.plans.merges import materialize
+from stationlab.sources.catalog import read_parquet_if_exists
 from stationlab.settings import DEFAULTS
 
 BRONZE_APPEND_COLUMNS = DEFAULTS.source_columns + ("received_at", "_ingestion_timestamp", "_source_table")
@@ -37,18 +38,9 @@ def _window(rows: DataFrame, previous: datetime | None, cutoff: datetime) -> Dat
     return rows.where(cond)
 
 
-def _marks(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception as exc:  # the log does not exist before the first run
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return None
-        raise
-
-
 def finished_through(spark: SparkSession, marks_path: str):
     """Latest cutoff recorded as finished, or None."""
-    marks = _marks(spark, marks_path)
+    marks = read_parquet_if_exists(spark, marks_path)
     if marks is None:
         return None
     return marks.agg(F.max("cutoff")).first()[0]
@@ -135,8 +127,8 @@ def _stored_partials(stored: DataFrame) -> DataFrame:
     )
 
 
-def _store_rows(partials: DataFrame, cutoff: datetime) -> DataFrame:
-    """Station-day rows plus what later merges need: the raw date text and the absorbed cutoff."""
+def _store_rows(partials: DataFrame, mark: int) -> DataFrame:
+    """Station-day rows plus what later merges need: the raw date text and the absorbed mark."""
     return partials.select(
         "station",
         F.col("day").alias("date"),
@@ -150,55 +142,71 @@ def _store_rows(partials: DataFrame, cutoff: datetime) -> DataFrame:
         "best.received_at",
         F.col("reports").cast("long").alias("reports"),
         F.col("best.date_text").alias("date_text"),
-        F.lit(cutoff).cast("timestamp").alias("applied_through"),
+        F.lit(mark).cast("long").alias("applied_through"),
         _month_key(F.col("day")).alias("month_key"),
     )
 
 
-def merge_station_day_window(
-    observations: DataFrame, store_path: str, previous: datetime | None, cutoff: datetime, run_ts: datetime
-) -> int:
-    """Upsert the station-days touched by one arrival window; returns the months rewritten."""
-    spark = observations.sparkSession
-    marks_path = f"{store_path}/_marks"
-    if _covered(finished_through(spark, marks_path), cutoff):
-        return 0
-    fresh = station_day_partials(valid_readings(_window(observations, previous, cutoff))).withColumn(
-        "month_key", _month_key(F.col("day"))
-    )
-    fresh = materialize(fresh)
+def merge_station_day_partials(fresh: DataFrame, store_path: str, mark: int) -> int:
+    """Upsert per-station-day partials into the month-partitioned store.
+
+    ``mark`` increases with every merge (a window cutoff or a stream batch id).
+    A month already holding this mark has absorbed these partials, so a
+    replayed merge skips it and no report is counted twice. Returns the
+    number of months rewritten.
+    """
+    spark = fresh.sparkSession
+    fresh = materialize(fresh.withColumn("month_key", _month_key(F.col("day"))))
     months = [r[0] for r in fresh.select("month_key").distinct().collect()]
+    if not months:
+        return 0
     data_path = f"{store_path}/data"
-    stored = _marks(spark, data_path)
-    if stored is not None and months:
+    stored = read_parquet_if_exists(spark, data_path)
+    combined = fresh
+    if stored is not None:
         touched = stored.where(F.col("month_key").isin(months))
         done = {
             r[0]
             for r in touched.groupBy("month_key").agg(F.max("applied_through").alias("t")).collect()
-            if _covered(r[1], cutoff)
+            if r[1] is not None and r[1] >= mark
         }
         months = [m for m in months if m not in done]
+        if not months:
+            return 0
         old = _stored_partials(touched.where(F.col("month_key").isin(months))).withColumn(
             "month_key", _month_key(F.col("day"))
         )
         combined = fresh.where(F.col("month_key").isin(months)).unionByName(old)
-    else:
-        combined = fresh
-    if months:
-        merged = combined.groupBy("station", "day").agg(
-            F.max("best").alias("best"), F.sum("reports").alias("reports")
-        )
-        out = materialize(_store_rows(merged, cutoff))
-        (
-            out.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("month_key")
-            .parquet(data_path)
-        )
-    _record(spark, marks_path, cutoff, len(months), run_ts)
+    merged = combined.groupBy("station", "day").agg(F.max("best").alias("best"), F.sum("reports").alias("reports"))
+    out = materialize(_store_rows(merged, mark))
+    (
+        out.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("month_key")
+        .parquet(data_path)
+    )
     return len(months)
 
 
+def _cutoff_mark(cutoff: datetime) -> int:
+    """Microseconds since the epoch of a window cutoff, the window's merge mark."""
+    return int(round(cutoff.timestamp() * 1_000_000))
+
+
+def merge_station_day_window(
+    observations: DataFrame, store_path: str, previous: datetime | None, cutoff: datetime, run_ts: datetime
+) -> int:
+    """Upsert the station-days touched by one arrival window; returns the months rewritten."""
+    spark = observations.sparkSession
+    marks_path = f"{store_path}/_marks"
+    if _covered(finished_through(spark, marks_path), cutoff):
+        return 0
+    fresh = station_day_partials(valid_readings(_window(observations, previous, cutoff)))
+    months = merge_station_day_partials(fresh, store_path, _cutoff_mark(cutoff))
+    _record(spark, marks_path, cutoff, months, run_ts)
+    return months
+
+
 def read_station_day_store(spark: SparkSession, store_path: str) -> DataFrame:
     return spark.read.parquet(f"{store_path}/data").select(*STATION_DAY_COLUMNS)
 
