@@ -46,7 +46,7 @@ class Workspace:
         return f"`{self.namespace}`.`{name}`"
 
     def exists(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(name, self.namespace)
+        return self.spark.catalog.tableExists(f"`{self.namespace}`.`{name}`")
 
     def read(self, name: str) -> DataFrame:
         return self.spark.table(self.table(name))
