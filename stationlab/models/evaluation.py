@@ -17,10 +17,11 @@ from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationlab.functions.numeric import is_finite
+from stationlab.functions.numeric import all_finite, is_finite
 from stationlab.models.kernels import LeastSquares, Moments
-from stationlab.models.linear import EmptyTrainingSetError, fit_linear_model, moment_aggregates, usable_rows
+from stationlab.models.linear import EmptyTrainingSetError, fit_linear_model, moment_aggregates, moments, usable_rows
 from stationlab.models.split import hash_bucket, with_fold, with_holdout_label
+from stationlab.plans.merges import materialize
 from stationlab.settings import DEFAULTS
 
 PROFILED = DEFAULTS.feature_columns + (DEFAULTS.label_column,)
@@ -47,24 +48,27 @@ def feature_summary(gold: DataFrame, columns=PROFILED) -> DataFrame:
 
 
 def feature_correlation_matrix(gold: DataFrame, columns=PROFILED, collinear_within: float = 1e-9) -> DataFrame:
-    """Pearson correlation of every ordered pair of columns over rows where all are finite."""
+    """Pearson correlation of every ordered pair of columns over rows where all are finite.
+
+    One pass gathers the count, sums and cross-products; the 13 x 13 matrix
+    follows from them. Correlation is null for a constant column or fewer
+    than two rows, the diagonal is exactly 1 otherwise, and the matrix is
+    exactly symmetric.
+    """
     cols = list(columns)
-    rows = gold.where(F.expr(" AND ".join(f"isnotnull({c}) AND NOT isnan({c}) AND abs({c}) != double('inf')" for c in cols)))
-    aggs = [F.count(F.lit(1)).alias("n")]
-    aggs += [F.stddev_pop(F.col(c).cast("double")).alias(f"sd{i}") for i, c in enumerate(cols)]
-    for i in range(len(cols)):
-        for j in range(i + 1, len(cols)):
-            aggs.append(F.corr(F.col(cols[i]).cast("double"), F.col(cols[j]).cast("double")).alias(f"c{i}_{j}"))
-    stats = rows.agg(*aggs)
-    entries = []
-    for i in range(len(cols)):
-        for j in range(len(cols)):
-            defined = f"n >= 2 AND sd{i} > 0 AND sd{j} > 0"
-            value = "1.0D" if i == j else f"c{min(i, j)}_{max(i, j)}"
-            entries.append(f"'{cols[i]}', '{cols[j]}', CASE WHEN {defined} THEN {value} END")
-    matrix = stats.selectExpr(f"stack({len(entries)}, {', '.join(entries)}) as (feature_a, feature_b, correlation)")
-    return matrix.withColumn(
-        "collinear", F.coalesce(F.abs("correlation") >= F.lit(1 - collinear_within), F.lit(False))
+    m = moments(gold.where(all_finite(cols)), cols)
+    sd = np.sqrt(np.clip(np.diag(m.cov), 0, None))
+    rows = []
+    for i, a in enumerate(cols):
+        for j, b in enumerate(cols):
+            value = None
+            if m.n >= 2 and sd[i] > 0 and sd[j] > 0:
+                lo, hi = min(i, j), max(i, j)
+                value = 1.0 if i == j else float(np.clip(m.cov[lo, hi] / (sd[lo] * sd[hi]), -1.0, 1.0))
+            collinear = value is not None and abs(value) >= 1 - collinear_within
+            rows.append((a, b, value, collinear))
+    return gold.sparkSession.createDataFrame(
+        rows, "feature_a string, feature_b string, correlation double, collinear boolean"
     )
 
 
@@ -171,21 +175,32 @@ def cross_validate(
     coefs = _coefficient_frame(gold.sparkSession, "fold", "int", fits, features)
     scored = rows.join(F.broadcast(coefs), "fold").withColumn("pred", _predict_with(features))
     e = F.col(label) - F.col("pred")
-    metric_aggs = [
-        F.count(F.lit(1)).alias("test_rows"),
-        F.sqrt(F.avg(e * e)).alias("rmse"),
-        F.avg(F.abs(e)).alias("mae"),
-        F.when(F.var_pop(label) > 0, F.lit(1.0) - F.avg(e * e) / F.var_pop(label)).alias("r2"),
-    ]
-    by_fold = scored.groupBy(F.col("fold").cast("string").alias("fold")).agg(*metric_aggs)
-    pooled = scored.agg(*metric_aggs).select(F.lit("pooled").alias("fold"), "*")
+    y = F.col(label)
+    sums = scored.groupBy("fold").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(e * e).alias("see"),
+        F.sum(F.abs(e)).alias("sae"),
+        F.sum(y).alias("sy"),
+        F.sum(y * y).alias("syy"),
+    )
+    sums = materialize(sums)
+    pooled = sums.agg(*[F.sum(c).alias(c) for c in ("n", "see", "sae", "sy", "syy")]).select(
+        F.lit("pooled").alias("fold"), "*"
+    )
+    fold_sums = sums.select(F.col("fold").cast("string").alias("fold"), "n", "see", "sae", "sy", "syy")
+    var_y = F.col("syy") / F.col("n") - F.pow(F.col("sy") / F.col("n"), 2)
+    metrics = fold_sums.unionByName(pooled).select(
+        "fold",
+        F.col("n").alias("test_rows"),
+        F.sqrt(F.col("see") / F.col("n")).alias("rmse"),
+        (F.col("sae") / F.col("n")).alias("mae"),
+        F.when(var_y > 0, F.lit(1.0) - (F.col("see") / F.col("n")) / var_y).alias("r2"),
+    )
     train_rows = gold.sparkSession.createDataFrame(
         [(str(f), int(total.n - m.n)) for f, m in per_fold.items()] + [("pooled", int(total.n))],
         "fold string, train_rows bigint",
     )
-    return by_fold.unionByName(pooled).join(train_rows, "fold").select(
-        "fold", "train_rows", "test_rows", "rmse", "mae", "r2"
-    )
+    return metrics.join(train_rows, "fold").select("fold", "train_rows", "test_rows", "rmse", "mae", "r2")
 
 
 def _mse(m: Moments, fit: LeastSquares) -> float:

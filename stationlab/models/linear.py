@@ -20,6 +20,7 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
@@ -137,28 +138,33 @@ def fit_linear_model(
     Raises :class:`EmptyTrainingSetError` when no usable row is left.
     """
     features = list(features)
-    rows = usable_rows(train, features, label)
-    m = moments(rows, features + [label])
-    if m.n == 0:
-        raise EmptyTrainingSetError("the training set has no row with finite features and label")
-    used = independent_columns(m, features) if solver == "normal" else features
-    if not used:
-        # Every feature is constant: the fit is the label's mean.
-        used = features[:1]
-    assembler = VectorAssembler(inputCols=used, outputCol="features", handleInvalid="skip")
-    regression = LinearRegression(
-        featuresCol="features",
-        labelCol=label,
-        predictionCol=prediction,
-        solver=solver,
-        regParam=0.0,
-        elasticNetParam=0.0,
-        fitIntercept=True,
-        standardization=True,
-        maxIter=max_iter,
-        tol=tol,
-    )
-    pipeline = Pipeline(stages=[assembler, regression]).fit(rows)
+    # The solvers make several passes (one per iteration for L-BFGS); keep
+    # only the fit columns, spilling to disk when they do not fit in memory.
+    rows = usable_rows(train, features, label).select(*features, label).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        m = moments(rows, features + [label])
+        if m.n == 0:
+            raise EmptyTrainingSetError("the training set has no row with finite features and label")
+        used = independent_columns(m, features) if solver == "normal" else features
+        if not used:
+            # Every feature is constant: the fit is the label's mean.
+            used = features[:1]
+        assembler = VectorAssembler(inputCols=used, outputCol="features", handleInvalid="skip")
+        regression = LinearRegression(
+            featuresCol="features",
+            labelCol=label,
+            predictionCol=prediction,
+            solver=solver,
+            regParam=0.0,
+            elasticNetParam=0.0,
+            fitIntercept=True,
+            standardization=True,
+            maxIter=max_iter,
+            tol=tol,
+        )
+        pipeline = Pipeline(stages=[assembler, regression]).fit(rows)
+    finally:
+        rows.unpersist()
     return FittedModel(pipeline, features, used, m.n)
 
 

@@ -80,25 +80,37 @@ def with_calendar_parts(df: DataFrame, date: str = "date") -> DataFrame:
     )
 
 
-def validate(df: DataFrame) -> DataFrame:
-    """Drop rows failing the required, date and range checks; parse ``date``."""
-    parsed = df.where(required_present()).withColumn(
-        "date", date_column(df.schema["date"].dataType, "date")
-    )
-    return (
-        with_calendar_parts(parsed.where(F.col("date").isNotNull()))
+def _validate_parsed(df: DataFrame, parsed: str) -> DataFrame:
+    """Drop rows failing the required, date and range checks; ``parsed`` holds the parsed date."""
+    checked = (
+        df.where(required_present())
+        .where(F.col(parsed).isNotNull())
         .where(precipitation_ok())
         .where(elevation_ok())
     )
+    columns = [F.col(parsed).alias("date") if c == "date" else F.col(c) for c in df.columns if c != parsed]
+    return with_calendar_parts(checked.select(*columns))
+
+
+def validate(df: DataFrame) -> DataFrame:
+    """Drop rows failing the required, date and range checks; parse ``date``."""
+    parsed = df.withColumn("_day", date_column(df.schema["date"].dataType, "date"))
+    return _validate_parsed(parsed, "_day")
 
 
 def silver_transform(bronze: DataFrame) -> DataFrame:
     """Bronze rows to silver: one row per raw key, then validated and date-stamped.
 
     Output keeps the input columns in order, ``date`` as a date, followed by
-    ``year``, ``month`` and ``day_of_year``.
+    ``year``, ``month`` and ``day_of_year``. The date text is parsed once,
+    before the deduplication, and carried through it as an aggregated value (it
+    is a function of the key, so every copy agrees). Being an aggregate output
+    rather than a key, it stops Spark from pushing later filters on dates and
+    features below the aggregation and repeating the parsing there.
     """
-    return validate(keep_one_per_key(bronze))
+    parsed = bronze.withColumn("_day", date_column(bronze.schema["date"].dataType, "date"))
+    kept = keep_one_per_key(parsed)
+    return _validate_parsed(kept, "_day")
 
 
 def rejected_rows(observations: DataFrame) -> DataFrame:

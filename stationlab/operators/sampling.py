@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from stationlab.models.split import hash_fraction
 
-VALUE_BUCKETS = 100_000
+VALUE_BUCKETS = 20_000
 
 
 def stratified_sample(

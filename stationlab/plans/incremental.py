@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from stationlab.operators.station_day import STATION_DAY_COLUMNS, station_day_partials, valid_readings
-from stationlab.plans.merges import materialize
+from stationlab.plans.merges import clustered_by_month, materialize
 from stationlab.sources.catalog import read_parquet_if_exists
 from stationlab.settings import DEFAULTS
 
@@ -180,7 +180,8 @@ def merge_station_day_partials(fresh: DataFrame, store_path: str, mark: int) ->
     merged = combined.groupBy("station", "day").agg(F.max("best").alias("best"), F.sum("reports").alias("reports"))
     out = materialize(_store_rows(merged, mark))
     (
-        out.write.mode("overwrite")
+        clustered_by_month(out)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("month_key")
         .parquet(data_path)

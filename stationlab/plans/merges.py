@@ -10,16 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from stationlab.operators.corrections import MERGED_COLUMNS, apply_corrections
-from stationlab.sources.catalog import Workspace, checkpoint_root, overwrite_table
+from stationlab.sources.catalog import Workspace, materialize, overwrite_table
 
 STATION_DAYS_TABLE = "station_days"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def apply_corrections_in_place(
     ws: Workspace, station_days: DataFrame, corrections: DataFrame, table: str = STATION_DAYS_TABLE, repeat: int = 1
 ) -> DataFrame:
@@ -34,3 +29,13 @@ def apply_corrections_in_place(
         merged = materialize(apply_corrections(ws.read(table), corrections).select(*MERGED_COLUMNS))
         overwrite_table(ws, table, merged)
     return ws.read(table)
+
+
+def clustered_by_month(df: DataFrame, month: str = "month_key", within: str = "station") -> DataFrame:
+    """Range-partition rows on (month, station) before a month-partitioned write.
+
+    Each task then holds a contiguous slice of months, so the write creates
+    about one file per task and month it covers instead of one per task and
+    month, and a large month is still split across several balanced tasks.
+    """
+    return df.repartitionByRange(month, within)

@@ -139,3 +139,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 def read_parquet_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
     return spark.read.parquet(path) if path_exists(spark, path) else None
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    Later actions read the checkpoint instead of recomputing the plan, and a
+    lost executor costs a re-read, not a recomputation from the sources.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

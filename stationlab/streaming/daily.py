@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from stationlab.functions.dates import day_end_epoch_seconds, epoch_seconds, seconds_of_day
 from stationlab.operators.station_day import valid_readings
-from stationlab.plans.merges import materialize
+from stationlab.plans.merges import clustered_by_month, materialize
 from stationlab.sources.catalog import read_parquet_if_exists
 
 
@@ -64,7 +64,7 @@ def daily_batch_merger(store_dir: str, late_dir: str, max_late_days: float = 30.
         readings = materialize(
             combined.groupBy("station", "day", "second", "month_key").agg(F.max("kept").alias("kept"))
         )
-        readings.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        clustered_by_month(readings).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
             "month_key"
         ).parquet(readings_path)
         daily = readings.groupBy("station", F.col("day").alias("date"), "month_key").agg(
@@ -72,7 +72,9 @@ def daily_batch_merger(store_dir: str, late_dir: str, max_late_days: float = 30.
             F.count(F.lit(1)).alias("readings"),
             F.max("kept.received_at").alias("last_received"),
         )
-        daily.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month_key").parquet(
+        clustered_by_month(daily).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            "month_key"
+        ).parquet(
             f"{store_dir}/daily"
         )
 
