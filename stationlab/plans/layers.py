@@ -11,7 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationlab.models.linear import FittedModel, fit_linear_model, regression_metrics, usable_rows
@@ -172,3 +172,29 @@ def read_partitioned(spark, target: str) -> DataFrame:
     return spark.read.parquet(target).select(
         *[F.col(c).cast("int").alias(c) if c in ("year", "month") else F.col(c) for c in GOLD_COLUMNS]
     )
+
+
+def guarded_layer_write(ws: Workspace, table: str, rows: DataFrame) -> tuple[DataFrame, Exception | None]:
+    """Replace a bronze or silver table's rows unless their schema differs.
+
+    Returns the rows stored after the attempt and the refusal, if any; a
+    refused write leaves the table exactly as it was.
+    """
+    from stationlab.sources.catalog import SchemaMismatchError
+
+    try:
+        overwrite_table(ws, table, rows)
+        error = None
+    except SchemaMismatchError as exc:
+        error = exc
+    return ws.read(table), error
+
+
+def model_coefficients(model: FittedModel) -> DataFrame:
+    """Intercept and coefficient of every feature of a fitted model; aliased features show 0."""
+    spark = SparkSession.getActiveSession()
+    coefs = model.coefficients()
+    rows = [("intercept", model.intercept, True)] + [
+        (name, value, name in model.used_features) for name, value in coefs.items()
+    ]
+    return spark.createDataFrame(rows, "term string, coefficient double, estimated boolean")

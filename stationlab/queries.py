@@ -168,10 +168,14 @@ def late_arrival_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def lineage_audit(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rows and stations per source and ingestion run of the bronze table."""
+    """Rows and stations per source and ingestion run of a bronze table loaded in arrival windows."""
+    from stationlab.plans import incremental
+
     ws = Workspace.fresh(spark)
-    layers.bronze_stage(ws, _observations_path(source_dir), layers.run_timestamp())
-    return audits.lineage_audit(ws.read(DEFAULTS.bronze_table))
+    path = ws.path("bronze_increments")
+    obs = tables.observations(spark, source_dir)
+    incremental.run_windows(incremental.append_bronze_window, obs, path, _arrival_cutoffs(obs), layers.run_timestamp)
+    return audits.lineage_audit(incremental.read_bronze_folder(spark, path))
 
 
 # -- station-day analytics ---------------------------------------------------
@@ -484,3 +488,11 @@ def export_gold_partitioned(spark: SparkSession, source_dir: str) -> DataFrame:
     target = ws.path("gold_export")
     layers.export_partitioned(ws.read(DEFAULTS.gold_table), target)
     return layers.read_partitioned(spark, target).groupBy("year", "month").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def model_coefficients(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Intercept and coefficients of the precipitation model a full refresh fits."""
+    from stationlab.models.linear import FittedModel
+
+    ws = _refreshed(spark, source_dir)
+    return layers.model_coefficients(FittedModel.load(layers.model_path(ws)))
