@@ -125,3 +125,9 @@ HOLDOUT_SPLIT = f"""WITH {SILVER_ROWS_CTE}, gold AS ({GOLD_SELECT})
 SELECT *, CASE WHEN CAST(('0x' || substr(md5('42|' || station || '|' || CAST(date AS VARCHAR)), 1, 8)) AS BIGINT)
   % 10000 < 8000 THEN 'train' ELSE 'test' END AS dataset_split
 FROM gold"""
+
+# Daily totals of readings that arrived within thirty days of the end of their day.
+ON_TIME_DAILY_TOTALS = DAILY_TOTALS_FROM_READINGS.replace(
+    "FROM valid_readings\n)",
+    "FROM valid_readings\n  WHERE (epoch(received_at) - (day - DATE '1970-01-01' + 1) * 86400.0) / 86400.0 <= 30\n)",
+)
