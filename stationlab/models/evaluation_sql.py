@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for profiles of the gold features."""
+"""Independent SQL (DuckDB dialect) for profiles of the gold features."""
 
 from stationlab.operators.station_day_sql import GOLD_SELECT, SILVER_ROWS_CTE
 

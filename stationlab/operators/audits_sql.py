@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the raw-reading audits."""
+"""Independent SQL (DuckDB dialect) for the raw-reading audits."""
 
 from stationlab.operators.station_day_sql import parsed_date
 

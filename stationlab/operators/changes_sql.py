@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the station-day change log between two arrival times."""
+"""Independent SQL (DuckDB dialect) for the station-day change log between two arrival times."""
 
 from stationlab.operators.station_day_sql import station_days_cte
 

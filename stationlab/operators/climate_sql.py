@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the station-day summaries."""
+"""Independent SQL (DuckDB dialect) for the station-day summaries."""
 
 from stationlab.operators.station_day_sql import STATION_DAYS_CTE
 

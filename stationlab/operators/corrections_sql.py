@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for corrections in force and their merge."""
+"""Independent SQL (DuckDB dialect) for corrections in force and their merge."""
 
 from stationlab.operators.station_day_sql import STATION_DAYS_CTE
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for wet-day percentiles."""
+"""Independent SQL (DuckDB dialect) for wet-day percentiles."""
 
 from stationlab.operators.station_day_sql import STATION_DAYS_CTE
 

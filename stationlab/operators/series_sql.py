@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the per-station day series."""
+"""Independent SQL (DuckDB dialect) for the per-station day series."""
 
 from stationlab.operators.station_day_sql import STATION_DAYS_CTE
 

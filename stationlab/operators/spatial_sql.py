@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for station neighbourhoods, by brute force over all pairs."""
+"""Independent SQL (DuckDB dialect) for station neighbourhoods, by brute force over all pairs."""
 
 from stationlab.operators.series_sql import COVERAGE_GAPS_CTE
 from stationlab.operators.station_day_sql import STATION_DAYS_CTE

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the raw-reading rules and the station-day table.
+"""Independent SQL (DuckDB dialect) for the raw-reading rules and the station-day table.
 
 Used by the tests to check the DataFrame operators against an independent
 formulation over the same tables, registered as views named after them.

@@ -1,6 +1,6 @@
 """Stored layer tables in the session catalog.
 
-Two write contracts exist. Bronze and silver keep their schema: a write whose
+Two write rules exist. Bronze and silver keep their schema: a write whose
 columns or types differ is refused before anything is touched, so the old rows
 stay. Gold and predictions are dropped and recreated, accepting a new schema.
 Both record the written row count with an ``Observation`` during the write, so

@@ -73,7 +73,7 @@ def assert_same_rows(spark_df, sql: str, source_dir: str, rel: float = 1e-9, abs
     assert list(got_frame.columns) == list(exp_frame.columns), (list(got_frame.columns), list(exp_frame.columns))
     got = _normalise(got_frame, spark_df.schema)
     exp = _normalise(exp_frame, spark_df.schema)
-    assert len(got) == len(exp), f"row counts differ: spark {len(got)} vs reference {len(exp)}"
+    assert len(got) == len(exp), f"row counts differ: spark {len(got)} vs duckdb {len(exp)}"
     if key:
         idx = [spark_df.columns.index(k) for k in key]
         def order(r):
@@ -84,4 +84,4 @@ def assert_same_rows(spark_df, sql: str, source_dir: str, rel: float = 1e-9, abs
     got.sort(key=order)
     exp.sort(key=order)
     for g, e in zip(got, exp):
-        assert all(_close(a, b, rel, abs_) for a, b in zip(g, e)), f"row differs:\n spark     {g}\n reference {e}"
+        assert all(_close(a, b, rel, abs_) for a, b in zip(g, e)), f"row differs:\n spark     {g}\n duckdb    {e}"
