@@ -13,23 +13,27 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, StringType, TimestampNTZType, TimestampType
 
-# Year, optional month, optional day, optional " ..." or "T..." suffix.
-DATE_TEXT_PATTERN = r"^(\d{4})(?:-(\d{1,2})(?:-(\d{1,2}))?)?(?:[ T](.*))?\z"
+# The date part of an accepted text (year, optional month, optional day), then an
+# optional suffix that starts with a space or "T".
+DATE_TEXT_PATTERN = r"(?s)^(\d{4}(?:-\d{1,2}(?:-\d{1,2})?)?)(?:[ T](.*))?\z"
 # A time of day at the start of the suffix: hours, minutes, optional seconds.
 TIME_OF_DAY_PATTERN = r"^(\d{1,2}):(\d{2})(?::(\d{2}))?"
 
 
-def _part_or_one(text: Column, group: int) -> Column:
-    part = F.regexp_extract(text, DATE_TEXT_PATTERN, group)
-    return F.lpad(F.when(part == "", F.lit("1")).otherwise(part), 2, "0")
+# Optional sections: a missing month or day reads as 1.
+DATE_PART_FORMAT = "yyyy[-M[-d]]"
 
 
 def parse_date_text(text: Column) -> Column:
-    """Date named by a raw date text, or null when the text is not accepted."""
-    trimmed = F.trim(text)
-    year = F.regexp_extract(trimmed, DATE_TEXT_PATTERN, 1)
-    iso = F.concat_ws("-", year, _part_or_one(trimmed, 2), _part_or_one(trimmed, 3))
-    return F.when(trimmed.rlike(DATE_TEXT_PATTERN), F.try_to_date(iso, "yyyy-MM-dd"))
+    """Date named by a raw date text, or null when the text is not accepted.
+
+    One regular-expression match isolates the date part ('' when the text is
+    not accepted) and one strict parse turns it into a date, so impossible
+    days such as 2021-02-30 give null. Each sub-expression is used once:
+    Spark does not share repeated sub-expressions inside conditional
+    branches, and this parse often sits inside one.
+    """
+    return F.try_to_date(F.regexp_extract(F.trim(text), DATE_TEXT_PATTERN, 1), DATE_PART_FORMAT)
 
 
 def date_column(data_type: DataType, column: str) -> Column:
@@ -49,7 +53,7 @@ def seconds_of_day(text: Column) -> Column:
     Two texts naming the same day and time are the same reading, so
     ``2003-4-7`` and ``2003-04-07`` both give day 2003-04-07 at second 0.
     """
-    suffix = F.regexp_extract(F.trim(text), DATE_TEXT_PATTERN, 4)
+    suffix = F.regexp_extract(F.trim(text), DATE_TEXT_PATTERN, 2)
     hours = F.regexp_extract(suffix, TIME_OF_DAY_PATTERN, 1)
     minutes = F.regexp_extract(suffix, TIME_OF_DAY_PATTERN, 2)
     seconds = F.regexp_extract(suffix, TIME_OF_DAY_PATTERN, 3)
