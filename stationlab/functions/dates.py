@@ -16,8 +16,6 @@ from pyspark.sql.types import DataType, DateType, StringType, TimestampNTZType,
 # The date part of an accepted text (year, optional month, optional day), then an
 # optional suffix that starts with a space or "T".
 DATE_TEXT_PATTERN = r"(?s)^(\d{4}(?:-\d{1,2}(?:-\d{1,2})?)?)(?:[ T](.*))?\z"
-# A time of day at the start of the suffix: hours, minutes, optional seconds.
-TIME_OF_DAY_PATTERN = r"^(\d{1,2}):(\d{2})(?::(\d{2}))?"
 
 
 # Optional sections: a missing month or day reads as 1.
@@ -47,22 +45,20 @@ def date_column(data_type: DataType, column: str) -> Column:
     return parse_date_text(F.col(column).cast("string"))
 
 
+# Time of day right after the date part of an accepted text: hours, minutes, optional seconds.
+TIME_OF_DAY_TEXT = r"(?s)^\d{4}(?:-\d{1,2}(?:-\d{1,2})?)?[ T](\d{1,2}:\d{2}(?::\d{2})?)"
+
+
 def seconds_of_day(text: Column) -> Column:
     """Time of day carried by a date text, in seconds; 0 (midnight) when absent.
 
     Two texts naming the same day and time are the same reading, so
     ``2003-4-7`` and ``2003-04-07`` both give day 2003-04-07 at second 0.
     """
-    suffix = F.regexp_extract(F.trim(text), DATE_TEXT_PATTERN, 2)
-    hours = F.regexp_extract(suffix, TIME_OF_DAY_PATTERN, 1)
-    minutes = F.regexp_extract(suffix, TIME_OF_DAY_PATTERN, 2)
-    seconds = F.regexp_extract(suffix, TIME_OF_DAY_PATTERN, 3)
-    def as_int(c: Column) -> Column:
-        return F.when(c == "", F.lit(0)).otherwise(c.cast("int"))
-
-    return F.when(
-        hours != "", as_int(hours) * 3600 + as_int(minutes) * 60 + as_int(seconds)
-    ).otherwise(F.lit(0))
+    clock = F.split(F.regexp_extract(F.trim(text), TIME_OF_DAY_TEXT, 1), ":")
+    seconds = F.coalesce(F.get(clock, 0).try_cast("int") * 3600, F.lit(0))
+    seconds = seconds + F.coalesce(F.get(clock, 1).try_cast("int") * 60, F.lit(0))
+    return seconds + F.coalesce(F.get(clock, 2).try_cast("int"), F.lit(0))
 
 
 def day_end_epoch_seconds(day: Column) -> Column:
