@@ -8,7 +8,7 @@ only.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationlab.functions.dates import day_end_epoch_seconds, epoch_seconds, parse_date_text
@@ -89,11 +89,18 @@ def date_parse_audit(observations: DataFrame) -> DataFrame:
 
 
 def station_attribute_drift(observations: DataFrame) -> DataFrame:
-    """Stations whose reported position triple or (normalised) name varies."""
+    """Stations whose reported position triple or (normalised) name varies.
+
+    Readings collapse to distinct (station, position) triples and distinct
+    (station, name) pairs first; a window over each station's few triples
+    finds the triple of its earliest received reading.
+    """
     obs = observations.where(F.col("station").isNotNull())
     triples = obs.groupBy("station", "latitude", "longitude", "elevation").agg(
         F.min("received_at").alias("first_received")
     )
+    by_arrival = Window.partitionBy("station").orderBy("first_received", "latitude", "longitude", "elevation")
+    origin = F.first(F.struct("latitude", "longitude", "elevation")).over(by_arrival)
     complete = (
         F.col("latitude").isNotNull()
         & F.col("longitude").isNotNull()
@@ -102,32 +109,29 @@ def station_attribute_drift(observations: DataFrame) -> DataFrame:
         & ~F.isnan("longitude")
         & ~F.isnan("elevation")
     )
-    first = triples.groupBy("station").agg(
-        F.min(F.struct("first_received", "latitude", "longitude", "elevation")).alias("origin"),
-        F.count(F.when(complete, 1)).alias("positions"),
+    moved = ~(
+        F.col("latitude").eqNullSafe(F.col("origin.latitude"))
+        & F.col("longitude").eqNullSafe(F.col("origin.longitude"))
+        & F.col("elevation").eqNullSafe(F.col("origin.elevation"))
     )
-    changes = (
-        triples.join(first, "station")
-        .where(
-            ~(
-                F.col("latitude").eqNullSafe(F.col("origin.latitude"))
-                & F.col("longitude").eqNullSafe(F.col("origin.longitude"))
-                & F.col("elevation").eqNullSafe(F.col("origin.elevation"))
-            )
-        )
+    positions = (
+        triples.withColumn("origin", origin)
         .groupBy("station")
-        .agg(F.min("first_received").alias("first_change"))
+        .agg(
+            F.count(F.when(complete, 1)).alias("positions"),
+            F.min(F.when(moved, F.col("first_received"))).alias("first_change"),
+        )
     )
-    raw_names = obs.where(F.col("name").isNotNull()).select("station", "name").distinct()
+    raw_names = obs.where(F.col("name").isNotNull()).groupBy("station", "name").agg(F.count(F.lit(1)).alias("n"))
     names = (
         raw_names.withColumn("norm", comparable_name(F.col("name")))
+        .groupBy("station", "norm")
+        .agg(F.count(F.lit(1)).alias("raw"))
         .groupBy("station")
-        .agg(F.count_distinct("norm").alias("names"), F.count(F.lit(1)).alias("raw_names"))
+        .agg(F.count(F.lit(1)).alias("names"), F.sum("raw").alias("raw_names"))
     )
     return (
-        first.select("station", "positions")
-        .join(names, "station", "left")
-        .join(changes, "station", "left")
+        positions.join(names, "station", "left")
         .select(
             "station",
             "positions",
