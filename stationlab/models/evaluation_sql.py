@@ -1,5 +1,6 @@
 """Independent SQL (DuckDB dialect) for profiles of the gold features."""
 
+from stationlab.models.least_squares_sql import coefficients_ctes, prediction
 from stationlab.operators.station_day_sql import GOLD_SELECT, SILVER_ROWS_CTE
 
 PROFILED = (
@@ -66,3 +67,125 @@ UNION ALL SELECT 'predictions', (SELECT count(*) FROM split WHERE bucket >= 8000
     + " AND ".join(_finite(c) for c in PROFILED)
     + ")"
 )
+
+# -- least-squares fits -------------------------------------------------------
+
+_USABLE = " AND ".join(_finite(c) for c in PROFILED)
+_BUCKET = "CAST(('0x' || substr(md5('42|' || station || '|' || CAST(date AS VARCHAR)), 1, 8)) AS BIGINT) % 10000"
+_STATION_BUCKET = "CAST(('0x' || substr(md5('42|' || station), 1, 8)) AS BIGINT) % 10000"
+
+
+_FITTED_COLUMNS = list(_FEATURES)
+
+
+def _fit(train_where: str, source: str = "usable") -> str:
+    return (
+        f", usable AS (SELECT *, 1 AS g, {_BUCKET} AS bucket, {_STATION_BUCKET} AS station_bucket FROM gold WHERE {_USABLE}),\n"
+        f"train AS (SELECT * FROM {source} WHERE {train_where}),\n"
+        + coefficients_ctes("train", _FITTED_COLUMNS, "precipitation")
+    )
+
+_PREDICTIONS = _GOLD + _fit("bucket < 8000") + f""",
+predictions AS (
+  SELECT u.*, u.precipitation AS actual_precipitation, {prediction(_FEATURES)} AS predicted_precipitation
+  FROM usable u JOIN coefs c ON c.g = u.g WHERE u.bucket >= 8000
+)"""
+
+_METRICS = """SELECT count(*) AS rows, sqrt(avg(pow(actual_precipitation - predicted_precipitation, 2))) AS rmse,
+  avg(abs(actual_precipitation - predicted_precipitation)) AS mae,
+  CASE WHEN var_pop(actual_precipitation) > 0 THEN 1 - avg(pow(actual_precipitation - predicted_precipitation, 2))
+    / var_pop(actual_precipitation) END AS r2
+FROM predictions"""
+
+MODEL_METRICS = _PREDICTIONS + "\n" + _METRICS
+METRIC_RMSE = _PREDICTIONS + "\nSELECT rows, rmse FROM (" + _METRICS + ")"
+METRIC_MAE = _PREDICTIONS + "\nSELECT rows, mae FROM (" + _METRICS + ")"
+METRIC_R2 = _PREDICTIONS + "\nSELECT rows, r2 FROM (" + _METRICS + ")"
+
+RESIDUALS_BY_STATION = _PREDICTIONS + """
+SELECT station, count(*) AS rows, avg(actual_precipitation - predicted_precipitation) AS mean_error,
+  sqrt(avg(pow(actual_precipitation - predicted_precipitation, 2))) AS rmse,
+  avg(abs(actual_precipitation - predicted_precipitation)) AS mae
+FROM predictions GROUP BY station"""
+
+RESIDUALS_BY_MONTH = _PREDICTIONS + """
+SELECT month, count(*) AS rows, avg(actual_precipitation) AS mean_actual, avg(predicted_precipitation) AS mean_predicted,
+  avg(actual_precipitation - predicted_precipitation) AS mean_error,
+  sqrt(avg(pow(actual_precipitation - predicted_precipitation, 2))) AS rmse
+FROM predictions GROUP BY month"""
+
+SCORE_WITH_SAVED_MODEL = (
+    _GOLD
+    + _fit("bucket < 8000")
+    + f"""
+SELECT station, date, {prediction(_FEATURES)} AS predicted_precipitation
+FROM gold JOIN coefs c ON c.g = 1
+WHERE """
+    + " AND ".join(_finite(c) for c in _FEATURES)
+)
+
+SCORE_HOLDOUT = _PREDICTIONS + """
+SELECT station, date, latitude, longitude, elevation, elevation_km, absolute_latitude, year, month, day_of_year,
+  month_sin, month_cos, day_of_year_sin, day_of_year_cos, precipitation, predicted_precipitation
+FROM predictions"""
+
+TIME_HOLDOUT_MODEL = (
+    _GOLD
+    + _fit("year <= 2018")
+    + f"""
+SELECT station, date, year, precipitation AS actual_precipitation, {prediction(_FEATURES)} AS predicted_precipitation
+FROM usable u JOIN coefs c ON c.g = u.g WHERE u.year > 2018"""
+)
+
+STATION_HOLDOUT_MODEL = (
+    _GOLD
+    + _fit("station_bucket < 8000")
+    + f"""
+SELECT station, date, precipitation AS actual_precipitation, {prediction(_FEATURES)} AS predicted_precipitation
+FROM usable u JOIN coefs c ON c.g = u.g WHERE u.station_bucket >= 8000"""
+)
+
+_SEASONAL = ("year", "month_sin", "month_cos", "day_of_year_sin", "day_of_year_cos")
+_SEASONAL_KEPT = " AND ".join(_finite(c) for c in _SEASONAL + ("precipitation",))
+
+PER_STATION_SEASONAL_MODELS = (
+    _GOLD
+    + f""",
+kept AS (SELECT * FROM gold WHERE {_SEASONAL_KEPT}),
+long_kept AS (SELECT k.*, k.station AS g FROM kept k WHERE station IN (
+  SELECT station FROM kept GROUP BY station HAVING count(*) >= 730)),
+"""
+    + coefficients_ctes("long_kept", list(_SEASONAL), "precipitation")
+    + f"""
+SELECT k.station, k.date, k.precipitation AS actual_precipitation, {prediction(_SEASONAL)} AS fitted_precipitation
+FROM long_kept k JOIN coefs c ON c.g = k.g"""
+)
+
+_FOLD = "CAST(('0x' || substr(md5('42|' || station || '|' || CAST(date AS VARCHAR)), 1, 8)) AS BIGINT) % 10000 % 5"
+
+CROSS_VALIDATED_MODEL = (
+    _GOLD
+    + f""",
+usable AS (SELECT *, {_FOLD} AS fold FROM gold WHERE {_USABLE}),
+folds AS (SELECT DISTINCT fold AS g FROM usable),
+complement AS (SELECT f.g, u.* FROM folds f JOIN usable u ON u.fold <> f.g),
+"""
+    + coefficients_ctes("complement", _FITTED_COLUMNS, "precipitation")
+    + f""",
+scored AS (SELECT u.fold, u.precipitation AS y, {prediction(_FEATURES)} AS pred
+  FROM usable u JOIN coefs c ON c.g = u.fold),
+per AS (
+  SELECT CAST(fold AS VARCHAR) AS fold, count(*) AS test_rows, sqrt(avg(pow(y - pred, 2))) AS rmse,
+    avg(abs(y - pred)) AS mae, CASE WHEN var_pop(y) > 0 THEN 1 - avg(pow(y - pred, 2)) / var_pop(y) END AS r2
+  FROM scored GROUP BY fold
+  UNION ALL
+  SELECT 'pooled', count(*), sqrt(avg(pow(y - pred, 2))), avg(abs(y - pred)),
+    CASE WHEN var_pop(y) > 0 THEN 1 - avg(pow(y - pred, 2)) / var_pop(y) END FROM scored
+),
+train_rows AS (
+  SELECT CAST(g AS VARCHAR) AS fold, (SELECT count(*) FROM usable) - (SELECT count(*) FROM usable u WHERE u.fold = g)
+    AS train_rows FROM folds
+  UNION ALL SELECT 'pooled', (SELECT count(*) FROM usable)
+)
+SELECT per.fold, train_rows, test_rows, rmse, mae, r2 FROM per JOIN train_rows USING (fold)"""
+)
