@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -156,7 +157,17 @@ def merge_station_day_partials(fresh: DataFrame, store_path: str, mark: int) ->
     number of months rewritten.
     """
     spark = fresh.sparkSession
-    fresh = materialize(fresh.withColumn("month_key", _month_key(F.col("day"))))
+    # The new partials can be recomputed from their source, so caching them is
+    # enough; the merged result below reads partitions it then overwrites, so
+    # it must be checkpointed instead.
+    fresh = fresh.withColumn("month_key", _month_key(F.col("day"))).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _merge_months(spark, fresh, store_path, mark)
+    finally:
+        fresh.unpersist()
+
+
+def _merge_months(spark: SparkSession, fresh: DataFrame, store_path: str, mark: int) -> int:
     months = [r[0] for r in fresh.select("month_key").distinct().collect()]
     if not months:
         return 0

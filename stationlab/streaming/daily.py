@@ -11,6 +11,7 @@ failure changes nothing, and progress lives in the stream's checkpoint.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,54 +34,60 @@ def daily_batch_merger(store_dir: str, late_dir: str, max_late_days: float = 30.
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        valid = materialize(
-            valid_readings(batch).withColumn("late", lateness_days(F.col("received_at"), F.col("day")) > max_late_days)
-        )
-        (
-            valid.where("late")
-            .drop("late")
-            .withColumn("batch_id", F.lit(batch_id).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(late_dir)
-        )
-        fresh = (
-            valid.where(~F.col("late"))
-            .withColumn("second", seconds_of_day(F.col("date")))
-            .groupBy("station", "day", "second")
-            .agg(F.max(F.struct("received_at", "precipitation")).alias("kept"))
-            .withColumn("month_key", _month_key(F.col("day")))
-        )
-        fresh = materialize(fresh)
-        months = [r[0] for r in fresh.select("month_key").distinct().collect()]
-        if not months:
-            return
-        readings_path = f"{store_dir}/readings"
-        stored = read_parquet_if_exists(spark, readings_path)
-        combined = fresh
-        if stored is not None:
-            combined = fresh.unionByName(stored.where(F.col("month_key").isin(months)))
-        readings = materialize(
-            combined.groupBy("station", "day", "second", "month_key").agg(F.max("kept").alias("kept"))
-        )
-        clustered_by_month(readings).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            "month_key"
-        ).parquet(readings_path)
-        daily = readings.groupBy("station", F.col("day").alias("date"), "month_key").agg(
-            F.sum("kept.precipitation").alias("precipitation"),
-            F.count(F.lit(1)).alias("readings"),
-            F.max("kept.received_at").alias("last_received"),
-        )
-        clustered_by_month(daily).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            "month_key"
-        ).parquet(
-            f"{store_dir}/daily"
+        # The batch can be re-read from its source files, so caching is enough here.
+        valid = (
+            valid_readings(batch)
+            .withColumn("late", lateness_days(F.col("received_at"), F.col("day")) > max_late_days)
+            .persist(StorageLevel.MEMORY_AND_DISK)
         )
+        try:
+            _merge_batch(spark, valid, batch_id, store_dir, late_dir)
+        finally:
+            valid.unpersist()
 
     return merge
 
 
+def _merge_batch(spark: SparkSession, valid: DataFrame, batch_id: int, store_dir: str, late_dir: str) -> None:
+    (
+        valid.where("late")
+        .drop("late")
+        .withColumn("batch_id", F.lit(batch_id).cast("long"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("batch_id")
+        .parquet(late_dir)
+    )
+    fresh = (
+        valid.where(~F.col("late"))
+        .withColumn("second", seconds_of_day(F.col("date")))
+        .groupBy("station", "day", "second")
+        .agg(F.max(F.struct("received_at", "precipitation")).alias("kept"))
+        .withColumn("month_key", _month_key(F.col("day")))
+    )
+    months = [r[0] for r in fresh.select("month_key").distinct().collect()]
+    if not months:
+        return
+    readings_path = f"{store_dir}/readings"
+    stored = read_parquet_if_exists(spark, readings_path)
+    combined = fresh
+    if stored is not None:
+        combined = fresh.unionByName(stored.where(F.col("month_key").isin(months)))
+    # Reads the partitions it is about to replace: checkpoint it first.
+    readings = materialize(combined.groupBy("station", "day", "second", "month_key").agg(F.max("kept").alias("kept")))
+    clustered_by_month(readings).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        "month_key"
+    ).parquet(readings_path)
+    daily = readings.groupBy("station", F.col("day").alias("date"), "month_key").agg(
+        F.sum("kept.precipitation").alias("precipitation"),
+        F.count(F.lit(1)).alias("readings"),
+        F.max("kept.received_at").alias("last_received"),
+    )
+    clustered_by_month(daily).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        "month_key"
+    ).parquet(f"{store_dir}/daily")
+
+
 def daily_stream_writer(readings: DataFrame, store_dir: str, late_dir: str, checkpoint_dir: str):
     return (
         readings.writeStream.foreachBatch(daily_batch_merger(store_dir, late_dir))
