@@ -119,12 +119,15 @@ def append_table(ws: Workspace, name: str, df: DataFrame) -> int:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """Shared folder for materialised intermediates, as the cluster names it."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """Shared folder for materialised intermediates, as the cluster names it.
+
+    ``spark.checkpoint.dir`` when set; otherwise a folder under the session's
+    warehouse directory, which the tables already require to be shared storage.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set for this session")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        root = f"{warehouse.rstrip('/')}/_checkpoints"
     spark.sparkContext.setCheckpointDir(root)
     return root
 
