@@ -124,7 +124,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     ``spark.checkpoint.dir`` when set; otherwise a folder under the session's
     warehouse directory, which the tables already require to be shared storage.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
+    root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = f"{warehouse.rstrip('/')}/_checkpoints"
