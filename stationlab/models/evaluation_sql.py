@@ -189,3 +189,14 @@ train_rows AS (
 )
 SELECT per.fold, train_rows, test_rows, rmse, mae, r2 FROM per JOIN train_rows USING (fold)"""
 )
+
+FULL_REFRESH = (
+    _PREDICTIONS
+    + """,
+m AS ("""
+    + _METRICS
+    + """)
+SELECT (SELECT count(*) FROM observations) AS bronze_rows, (SELECT count(*) FROM silver) AS silver_rows,
+  (SELECT count(*) FROM gold) AS gold_rows, m.rows AS prediction_rows, m.rmse, m.mae, m.r2
+FROM m"""
+)
