@@ -8,13 +8,15 @@ isolation. Each takes a Spark session and the folder of landing tables.
 
 from __future__ import annotations
 
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationlab import queries as q
 from stationlab.functions.dates import parse_date_text
-from stationlab.models.linear import regression_metrics
+from stationlab.models.linear import FittedModel, regression_metrics
+from stationlab.models.split import with_holdout_label
 from stationlab.operators import cleaning
 from stationlab.plans import layers
 from stationlab.settings import DEFAULTS
@@ -97,8 +99,6 @@ def assemble_features(spark: SparkSession, source_dir: str) -> DataFrame:
 
     Rows with a null or NaN feature are skipped, as the assembler does.
     """
-    from pyspark.ml.feature import VectorAssembler
-
     features = list(DEFAULTS.feature_columns)
     gold = q.station_day_features(spark, source_dir)
     packed = VectorAssembler(inputCols=features, outputCol="features", handleInvalid="skip").transform(gold)
@@ -109,9 +109,6 @@ def assemble_features(spark: SparkSession, source_dir: str) -> DataFrame:
 def score_holdout(spark: SparkSession, source_dir: str) -> DataFrame:
     """Gold test rows with the model's prediction added (not yet shaped as records)."""
     ws = q._refreshed(spark, source_dir)
-    from stationlab.models.linear import FittedModel
-    from stationlab.models.split import with_holdout_label
-
     model = FittedModel.load(layers.model_path(ws))
     test = with_holdout_label(ws.read(DEFAULTS.gold_table)).where(F.col("dataset_split") == "test").drop("dataset_split")
     return model.transform(test.where(F.expr("isnotnull(precipitation) AND NOT isnan(precipitation) AND abs(precipitation) != double('inf')")))

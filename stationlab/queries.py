@@ -9,9 +9,15 @@ or clobber each other's tables, and return the stored rows.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from stationlab.functions.dates import parse_date_text
 from stationlab.models import evaluation
+from stationlab.models.linear import FittedModel, regression_metrics
+from stationlab.models.split import with_holdout_label
 from stationlab.operators import (
     audits,
     changes,
@@ -25,7 +31,7 @@ from stationlab.operators import (
     station_day,
 )
 from stationlab.operators.features import gold_features
-from stationlab.plans import layers
+from stationlab.plans import incremental, layers, merges
 from stationlab.settings import DEFAULTS
 from stationlab.sources import tables
 from stationlab.sources.catalog import Workspace
@@ -75,8 +81,6 @@ def precipitation_model(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def model_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     """RMSE, MAE and R squared of the stored predictions."""
-    from stationlab.models.linear import regression_metrics
-
     ws = _refreshed(spark, source_dir)
     return regression_metrics(ws.read(DEFAULTS.predictions_table), "actual_precipitation", "predicted_precipitation")
 
@@ -169,8 +173,6 @@ def late_arrival_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def lineage_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows and stations per source and ingestion run of a bronze table loaded in arrival windows."""
-    from stationlab.plans import incremental
-
     ws = Workspace.fresh(spark)
     path = ws.path("bronze_increments")
     obs = tables.observations(spark, source_dir)
@@ -254,10 +256,6 @@ def approx_precipitation_percentiles(spark: SparkSession, source_dir: str) -> Da
 
 def approx_stations_per_day(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated distinct reporting stations per day from raw readings."""
-    from pyspark.sql import functions as F
-
-    from stationlab.functions.dates import parse_date_text
-
     obs = tables.observations(spark, source_dir)
     valid = obs.select("station", parse_date_text(F.col("date")).alias("day")).where(
         F.col("station").isNotNull() & F.col("day").isNotNull()
@@ -299,8 +297,6 @@ def effective_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def apply_observation_updates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Station-days with the corrections in force merged in, stored and re-merged idempotently."""
-    from stationlab.plans import merges
-
     ws = Workspace.fresh(spark)
     return merges.apply_corrections_in_place(
         ws, _station_days(spark, source_dir), corrections.effective_corrections(tables.observation_updates(spark, source_dir))
@@ -309,8 +305,6 @@ def apply_observation_updates(spark: SparkSession, source_dir: str) -> DataFrame
 
 def stratified_station_day_sample(spark: SparkSession, source_dir: str) -> DataFrame:
     """A repeatable one-percent sample stratified by country and calendar month."""
-    from pyspark.sql import functions as F
-
     days = climate.with_country(_station_days(spark, source_dir), tables.stations(spark, source_dir))
     strata = days.withColumn("_month", F.month("date"))
     return sampling.stratified_sample(strata, ["country_code", "_month"], 0.01, 42).drop("_month")
@@ -383,10 +377,6 @@ def regularized_model_search(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def score_with_saved_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Gold rows scored by the saved model of a refresh, loaded without refitting."""
-    from pyspark.sql import functions as F
-
-    from stationlab.models.linear import FittedModel
-
     ws = _refreshed(spark, source_dir)
     model = FittedModel.load(layers.model_path(ws))
     return model.transform(ws.read(DEFAULTS.gold_table)).select(
@@ -411,8 +401,6 @@ def station_climate_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def holdout_split(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every gold row labelled train or test for the 80/20 holdout."""
-    from stationlab.models.split import with_holdout_label
-
     ws = Workspace.fresh(spark)
     layers.bronze_stage(ws, _observations_path(source_dir), layers.run_timestamp())
     layers.silver_stage(ws)
@@ -427,10 +415,6 @@ DECADE_CUTOFFS = ("2000-01-01", "2010-01-01", "2020-01-01")
 
 
 def _arrival_cutoffs(observations: DataFrame):
-    from datetime import datetime, timezone
-
-    from pyspark.sql import functions as F
-
     last = observations.agg(F.max("received_at")).first()[0]
     cuts = [datetime.fromisoformat(c).replace(tzinfo=timezone.utc) for c in DECADE_CUTOFFS]
     if last is not None:
@@ -441,8 +425,6 @@ def _arrival_cutoffs(observations: DataFrame):
 
 def incremental_bronze_append(spark: SparkSession, source_dir: str) -> DataFrame:
     """Bronze built by appending arrival windows; the last window is rerun and adds nothing."""
-    from stationlab.plans import incremental
-
     ws = Workspace.fresh(spark)
     path = ws.path("bronze_increments")
     obs = tables.observations(spark, source_dir)
@@ -454,8 +436,6 @@ def incremental_bronze_append(spark: SparkSession, source_dir: str) -> DataFrame
 
 def incremental_station_day_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     """The unique station-day table kept current by merging arrival windows."""
-    from stationlab.plans import incremental
-
     ws = Workspace.fresh(spark)
     path = ws.path("station_day_store")
     obs = tables.observations(spark, source_dir)
@@ -470,8 +450,6 @@ CHANGES_FROM, CHANGES_TO = "2021-01-01", "2022-01-01"
 
 def station_day_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Station-days inserted or changed by readings received between two times."""
-    from datetime import datetime, timezone
-
     t1 = datetime.fromisoformat(CHANGES_FROM).replace(tzinfo=timezone.utc)
     t2 = datetime.fromisoformat(CHANGES_TO).replace(tzinfo=timezone.utc)
     return changes.changes_between(tables.observations(spark, source_dir), t1, t2)
@@ -479,8 +457,6 @@ def station_day_changes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def export_gold_partitioned(spark: SparkSession, source_dir: str) -> DataFrame:
     """Gold rows exported to a year/month partitioned folder, counted back from the folder."""
-    from pyspark.sql import functions as F
-
     ws = Workspace.fresh(spark)
     layers.bronze_stage(ws, _observations_path(source_dir), layers.run_timestamp())
     layers.silver_stage(ws)
@@ -492,7 +468,5 @@ def export_gold_partitioned(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def model_coefficients(spark: SparkSession, source_dir: str) -> DataFrame:
     """Intercept and coefficients of the precipitation model a full refresh fits."""
-    from stationlab.models.linear import FittedModel
-
     ws = _refreshed(spark, source_dir)
     return layers.model_coefficients(FittedModel.load(layers.model_path(ws)))

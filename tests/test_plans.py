@@ -9,7 +9,6 @@ from stationlab.models.split import with_holdout_label
 from stationlab.operators import cleaning, station_day
 from stationlab.operators.features import gold_features
 from stationlab.plans import layers
-from stationlab.settings import DEFAULTS
 from stationlab.sources.tables import observations, read_source
 
 
