@@ -42,3 +42,13 @@ def with_holdout_label(
 
 def with_fold(df: DataFrame, folds: int, seed: int = 42, keys=("station", "date"), column: str = "fold") -> DataFrame:
     return df.withColumn(column, (hash_bucket(seed, *keys) % F.lit(folds)).cast("int"))
+
+
+def random_holdout(df: DataFrame, seed: int = 42, test_fraction: float = 0.2) -> tuple[DataFrame, DataFrame]:
+    """(train, test) from Spark's ``randomSplit``, for callers that want its sampling.
+
+    Unlike :func:`with_holdout_label`, which rows land where depends on how the
+    input is partitioned, so the same seed can give different splits.
+    """
+    train, test = df.randomSplit([1.0 - test_fraction, test_fraction], seed=seed)
+    return train, test

@@ -182,3 +182,11 @@ def test_saved_model_scores_like_the_fitted_one(spark, data_dir):
     )
     worst = joined.select(F.max(F.abs(F.col("predicted_precipitation") - F.col("stored")))).first()[0]
     assert worst < 1e-9
+
+
+def test_random_holdout_is_disjoint_and_complete(spark, gold):
+    from stationlab.models.split import random_holdout
+
+    train, test = random_holdout(gold.select("station", "date", "precipitation"), 42, 0.2)
+    n_train, n_test, n = train.count(), test.count(), gold.count()
+    assert n_train + n_test == n and 0.15 < n_test / n < 0.25
