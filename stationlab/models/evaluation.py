@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from stationlab.functions.numeric import all_finite, is_finite
 from stationlab.models.kernels import LeastSquares, Moments
 from stationlab.models.linear import EmptyTrainingSetError, fit_linear_model, moment_aggregates, moments, usable_rows
-from stationlab.models.split import hash_bucket, with_fold, with_holdout_label
+from stationlab.models.split import hash_bucket, md5_fraction, with_fold, with_holdout_label
+from stationlab.operators.sampling import stratified_sample
 from stationlab.plans.merges import materialize
 from stationlab.settings import DEFAULTS
 
@@ -110,10 +111,18 @@ def time_holdout(gold: DataFrame, last_training_year: int = 2018, features=DEFAU
 def station_holdout(
     gold: DataFrame, seed: int = 42, test_fraction: float = 0.2, features=DEFAULTS.feature_columns
 ) -> DataFrame:
-    """Hold out about ``test_fraction`` of stations; every row follows its station."""
-    labelled = with_holdout_label(usable_rows(gold, features), seed, test_fraction, keys=("station",))
-    model = fit_linear_model(labelled.where(F.col("dataset_split") == "train"), features)
-    return model.transform(labelled.where(F.col("dataset_split") == "test")).select(
+    """Hold out round(test_fraction * stations) stations; every row follows its station.
+
+    Test stations are those with the smallest ``md5(seed|station)`` scores, found
+    without sorting all stations, so the choice does not depend on partitioning.
+    """
+    stations = gold.select("station").distinct()
+    test_stations = stratified_sample(
+        stations, [], test_fraction, seed, keys=("station",), score=md5_fraction(seed, "station")
+    ).withColumn("_test", F.lit(True))
+    labelled = usable_rows(gold, features).join(test_stations, "station", "left")
+    model = fit_linear_model(labelled.where(F.col("_test").isNull()), features)
+    return model.transform(labelled.where(F.col("_test"))).select(
         "station",
         "date",
         F.col(DEFAULTS.label_column).alias("actual_precipitation"),

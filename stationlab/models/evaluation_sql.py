@@ -137,12 +137,23 @@ SELECT station, date, year, precipitation AS actual_precipitation, {prediction(_
 FROM usable u JOIN coefs c ON c.g = u.g WHERE u.year > 2018"""
 )
 
+# Test stations: the round(0.2 * n) stations with the smallest md5('42|' || station) scores, ties by id.
+_TEST_STATIONS = """test_stations AS (
+  SELECT station FROM (
+    SELECT station, row_number() OVER (ORDER BY CAST(('0x' || substr(md5('42|' || station), 1, 8)) AS BIGINT), station)
+      AS r, count(*) OVER () AS n
+    FROM (SELECT DISTINCT station FROM gold)
+  ) WHERE r <= round(n * 0.2)
+)"""
+
 STATION_HOLDOUT_MODEL = (
     _GOLD
-    + _fit("station_bucket < 8000")
+    + ",\n"
+    + _TEST_STATIONS
+    + _fit("station NOT IN (SELECT station FROM test_stations)")
     + f"""
 SELECT station, date, precipitation AS actual_precipitation, {prediction(_FEATURES)} AS predicted_precipitation
-FROM usable u JOIN coefs c ON c.g = u.g WHERE u.station_bucket >= 8000"""
+FROM usable u JOIN coefs c ON c.g = u.g WHERE u.station IN (SELECT station FROM test_stations)"""
 )
 
 _SEASONAL = ("year", "month_sin", "month_cos", "day_of_year_sin", "day_of_year_cos")

@@ -19,6 +19,12 @@ def hash_bucket(seed: int, *keys: str, buckets: int = BUCKETS) -> Column:
     return (F.conv(head, 16, 10).cast("bigint") % F.lit(buckets)).cast("int")
 
 
+def md5_fraction(seed: int, *keys: str) -> Column:
+    """Pseudo-uniform value in [0, 1): the first 8 hex digits of ``md5(seed|key...)`` over 2**32."""
+    text = F.concat_ws("|", F.lit(str(seed)), *[F.col(k).cast("string") for k in keys])
+    return F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("double") / F.lit(float(1 << 32))
+
+
 def hash_fraction(seed: int, *keys: str) -> Column:
     """Pseudo-uniform value in [0, 1) from the full 64 bits of ``xxhash64``."""
     h = F.xxhash64(F.lit(seed), *[F.col(k) for k in keys])

@@ -119,9 +119,10 @@ def test_time_holdout_matches_direct_least_squares(spark, gold):
 def test_station_holdout_keeps_stations_on_one_side(spark, gold):
     out = evaluation.station_holdout(gold)
     test_stations = {r.station for r in out.select("station").distinct().collect()}
-    labelled = with_holdout_label(usable_rows(gold), keys=("station",))
-    train_stations = {r.station for r in labelled.where("dataset_split = 'train'").select("station").distinct().collect()}
-    assert test_stations and not (test_stations & train_stations)
+    all_stations = {r.station for r in gold.select("station").distinct().collect()}
+    assert len(test_stations) == round(0.2 * len(all_stations))
+    rows = usable_rows(gold).where(F.col("station").isin(sorted(test_stations))).count()
+    assert out.count() == rows
 
 
 def test_per_station_fits_match_numpy(spark, gold):
