@@ -8,9 +8,10 @@ cuts its lineage to the old files; only then is the table overwritten.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stationlab.operators.corrections import MERGED_COLUMNS, apply_corrections
-from stationlab.sources.catalog import Workspace, materialize, overwrite_table
+from stationlab.sources.catalog import Workspace, materialize, overwrite_table, path_exists
 
 STATION_DAYS_TABLE = "station_days"
 
@@ -39,3 +40,40 @@ def clustered_by_month(df: DataFrame, month: str = "month_key", within: str = "s
     month, and a large month is still split across several balanced tasks.
     """
     return df.repartitionByRange(month, within)
+
+
+def _month_key(day) -> F.Column:
+    return (F.year(day) * 100 + F.month(day)).cast("int")
+
+
+def apply_corrections_by_month(store_path: str, station_days: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Merge corrections into a month-partitioned station-day store, rewriting touched months only.
+
+    The store is created from ``station_days`` when absent. Only the months the
+    corrections address are read, merged and replaced (dynamic partition
+    overwrite); the merge is idempotent, so a rerun after a failure is safe.
+    """
+    spark = corrections.sparkSession
+    data = f"{store_path.rstrip('/')}/data"
+    if not path_exists(spark, data):
+        base = apply_corrections(station_days, corrections.limit(0)).select(*MERGED_COLUMNS)
+        clustered_by_month(base.withColumn("month_key", _month_key(F.col("date")))).write.partitionBy(
+            "month_key"
+        ).parquet(data)
+    keyed = corrections.withColumn("month_key", _month_key(F.col("date")))
+    months = [r[0] for r in keyed.select("month_key").distinct().collect()]
+    if months:
+        stored = spark.read.parquet(data).where(F.col("month_key").isin(months)).drop("month_key")
+        merged = materialize(
+            apply_corrections(stored, keyed.drop("month_key"))
+            .select(*MERGED_COLUMNS)
+            .withColumn("month_key", _month_key(F.col("date")))
+        )
+        (
+            clustered_by_month(merged)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("month_key")
+            .parquet(data)
+        )
+    return spark.read.parquet(data).select(*MERGED_COLUMNS)

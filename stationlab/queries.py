@@ -296,10 +296,12 @@ def effective_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def apply_observation_updates(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Station-days with the corrections in force merged in, stored and re-merged idempotently."""
+    """Station-days with the corrections in force merged in, month by month, in a stored table."""
     ws = Workspace.fresh(spark)
-    return merges.apply_corrections_in_place(
-        ws, _station_days(spark, source_dir), corrections.effective_corrections(tables.observation_updates(spark, source_dir))
+    return merges.apply_corrections_by_month(
+        ws.path("station_days"),
+        _station_days(spark, source_dir),
+        corrections.effective_corrections(tables.observation_updates(spark, source_dir)),
     )
 
 

@@ -78,3 +78,15 @@ def test_restart_matches_uninterrupted_run(spark, data_dir):
     assert len(stamps) == 1
     # A finished run followed by another restart starts afresh and gives the same report.
     assert restartable_full_refresh(ws, source).first() == clean
+
+
+def test_monthly_corrections_merge_matches_full_merge_and_is_idempotent(spark, data_dir):
+    src = os.path.join(data_dir, "odd")
+    days = station_day.latest_station_days(observations(spark, src))
+    eff = merges.materialize(corrections.effective_corrections(observation_updates(spark, src)))
+    expected = merges.materialize(corrections.apply_corrections(days, eff).select(*corrections.MERGED_COLUMNS))
+    path = Workspace.fresh(spark).path("store")
+    once = merges.materialize(merges.apply_corrections_by_month(path, days, eff))
+    twice = merges.apply_corrections_by_month(path, days, eff)
+    assert once.exceptAll(expected).count() == 0 and expected.exceptAll(once).count() == 0
+    assert twice.exceptAll(once).count() == 0 and once.exceptAll(twice).count() == 0
