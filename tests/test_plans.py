@@ -22,6 +22,8 @@ def shuffles(df) -> int:
 
 @pytest.fixture(scope="module")
 def source(spark, data_dir):
+    # Other modules cache equal plans; the checks here are about the plans themselves.
+    spark.catalog.clearCache()
     return os.path.join(data_dir, "sf0.01")
 
 
