@@ -173,17 +173,16 @@ def monthly_anomaly(station_days: DataFrame, min_days: int = 20) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("days"), F.sum("precipitation").alias("total"))
         .where(F.col("days") >= min_days)
     )
-    normal = months.groupBy("station", "month").agg(
-        F.avg("total").alias("normal"), F.count(F.lit(1)).alias("years_in_normal")
-    )
-    return months.join(normal, ["station", "month"]).select(
+    # A station has at most one row per year for a calendar month, so this window is small.
+    same_month = Window.partitionBy("station", "month")
+    return months.select(
         "station",
         "year",
         "month",
         "total",
-        "normal",
-        (F.col("total") - F.col("normal")).alias("anomaly"),
-        "years_in_normal",
+        F.avg("total").over(same_month).alias("normal"),
+        (F.col("total") - F.avg("total").over(same_month)).alias("anomaly"),
+        F.count(F.lit(1)).over(same_month).alias("years_in_normal"),
     )
 
 

@@ -55,21 +55,26 @@ def approx_station_percentiles(station_days: DataFrame, accuracy: int = 10_000)
 
 
 def heavy_precipitation_days(station_days: DataFrame, percent: int = 95) -> DataFrame:
-    """Per station and year, wet days above the station's own nearest-rank percentile."""
-    wet = wet_days(station_days)
-    thresholds = nearest_rank_percentiles(wet, (percent,)).select(
-        "station", F.col(f"p{percent}").alias("threshold")
+    """Per station and year, wet days above the station's own nearest-rank percentile.
+
+    Everything comes from one (station, year, amount) histogram: a range
+    window over each station's amounts gives cumulative counts across years,
+    hence the threshold, and the per-year counts and totals follow from it.
+    """
+    hist = wet_days(station_days).groupBy("station", F.year("date").alias("year"), "precipitation").agg(
+        F.count(F.lit(1)).alias("n")
     )
+    by_amount = Window.partitionBy("station").orderBy("precipitation").rangeBetween(Window.unboundedPreceding, 0)
+    whole = Window.partitionBy("station")
+    ranked = hist.withColumn("cum", F.sum("n").over(by_amount)).withColumn("total", F.sum("n").over(whole))
+    reached = F.when(F.col("cum") * 100 >= F.col("total") * percent, F.col("precipitation"))
+    with_threshold = ranked.withColumn("threshold", F.min(reached).over(whole))
     heavy = F.col("precipitation") > F.col("threshold")
-    return (
-        wet.join(thresholds, "station")
-        .groupBy("station", F.year("date").alias("year"))
-        .agg(
-            F.first("threshold").alias("threshold"),
-            F.count(F.lit(1)).alias("wet_days"),
-            F.count(F.when(heavy, 1)).alias("heavy_days"),
-            F.coalesce(F.sum(F.when(heavy, F.col("precipitation"))), F.lit(0.0)).alias("heavy_total"),
-        )
+    return with_threshold.groupBy("station", "year").agg(
+        F.first("threshold").alias("threshold"),
+        F.sum("n").alias("wet_days"),
+        F.coalesce(F.sum(F.when(heavy, F.col("n"))), F.lit(0)).cast("long").alias("heavy_days"),
+        F.coalesce(F.sum(F.when(heavy, F.col("precipitation") * F.col("n"))), F.lit(0.0)).alias("heavy_total"),
     )
 
 
