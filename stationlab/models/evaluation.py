@@ -322,6 +322,8 @@ def climate_clusters(climatology: DataFrame, k: int = 4, seed: int = 42) -> Data
         table = table.withColumn(f"m{mth}", F.coalesce(F.col(f"{mth}_mean"), F.col("mean_precipitation")))
         table = table.withColumn(f"w{mth}", F.coalesce(F.col(f"{mth}_wet"), F.col("wet_share")))
         inputs += [f"m{mth}", f"w{mth}"]
+    # One row per station; the scaler, the count and k-means each pass over it.
+    table = materialize(table)
     vec = VectorAssembler(inputCols=inputs, outputCol="raw", handleInvalid="skip").transform(table)
     scaled = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True).fit(vec).transform(vec)
     n = scaled.count()

@@ -16,6 +16,7 @@ from stationlab.functions.geo import great_circle_km
 from stationlab.functions.numeric import is_finite
 from stationlab.functions.text import canonical_name_form, comparable_name
 from stationlab.settings import DEFAULTS
+from stationlab.sources.catalog import materialize
 
 OBSERVATION_COLUMNS = (
     "station",
@@ -96,8 +97,15 @@ def station_attribute_drift(observations: DataFrame) -> DataFrame:
     finds the triple of its earliest received reading.
     """
     obs = observations.where(F.col("station").isNotNull())
-    triples = obs.groupBy("station", "latitude", "longitude", "elevation").agg(
-        F.min("received_at").alias("first_received")
+    # One small pre-aggregate over (station, position, name), computed once,
+    # feeds both branches, so the readings are scanned once.
+    base = materialize(
+        obs.groupBy("station", "latitude", "longitude", "elevation", "name").agg(
+            F.min("received_at").alias("first_received")
+        )
+    )
+    triples = base.groupBy("station", "latitude", "longitude", "elevation").agg(
+        F.min("first_received").alias("first_received")
     )
     by_arrival = Window.partitionBy("station").orderBy("first_received", "latitude", "longitude", "elevation")
     origin = F.first(F.struct("latitude", "longitude", "elevation")).over(by_arrival)
@@ -122,7 +130,7 @@ def station_attribute_drift(observations: DataFrame) -> DataFrame:
             F.min(F.when(moved, F.col("first_received"))).alias("first_change"),
         )
     )
-    raw_names = obs.where(F.col("name").isNotNull()).groupBy("station", "name").agg(F.count(F.lit(1)).alias("n"))
+    raw_names = base.where(F.col("name").isNotNull()).select("station", "name").distinct()
     names = (
         raw_names.withColumn("norm", comparable_name(F.col("name")))
         .groupBy("station", "norm")
@@ -221,26 +229,30 @@ def value_range_audit(observations: DataFrame) -> DataFrame:
 
 
 def station_name_variants(observations: DataFrame) -> DataFrame:
-    """One canonical name per station: the normalised name held by the most rows."""
+    """One canonical name per station: the normalised name held by the most rows.
+
+    Readings collapse to distinct (station, name) pairs with counts; windows
+    over a station's few names find the canonical one, so the readings are
+    scanned once and the normalisation runs on distinct names only.
+    """
     per_name = (
         observations.where(F.col("station").isNotNull() & F.col("name").isNotNull())
         .groupBy("station", "name")
         .agg(F.count(F.lit(1)).alias("n"))
         .withColumn("norm", canonical_name_form(F.col("name")))
     )
-    per_norm = per_name.groupBy("station", "norm").agg(F.sum("n").alias("n"))
-    canonical = per_norm.groupBy("station").agg(
-        F.min(F.struct((-F.col("n")).alias("neg_rows"), F.col("norm"))).getField("norm").alias("canonical_name")
+    norm_rows = F.sum("n").over(Window.partitionBy("station", "norm"))
+    ranked = per_name.withColumn("norm_rows", norm_rows).withColumn(
+        "canonical_name",
+        F.min(F.struct((-F.col("norm_rows")).alias("neg_rows"), F.col("norm")))
+        .over(Window.partitionBy("station"))
+        .getField("norm"),
     )
-    return (
-        per_name.join(canonical, "station")
-        .groupBy("station", "canonical_name")
-        .agg(
-            F.count(F.lit(1)).alias("variants"),
-            F.sum(F.when(F.col("name") != F.col("canonical_name"), F.col("n")).otherwise(0))
-            .cast("long")
-            .alias("rows_not_canonical"),
-        )
+    return ranked.groupBy("station", "canonical_name").agg(
+        F.count(F.lit(1)).alias("variants"),
+        F.sum(F.when(F.col("name") != F.col("canonical_name"), F.col("n")).otherwise(0))
+        .cast("long")
+        .alias("rows_not_canonical"),
     )
 
 

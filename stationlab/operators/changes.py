@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stationlab.functions.dates import parse_date_text
 from stationlab.operators.station_day import latest_station_days, valid_readings
+from stationlab.sources.catalog import materialize
 
 COMPARED = ("latitude", "longitude", "elevation", "precipitation", "snowfall", "snow_depth", "qflag")
 
@@ -53,6 +54,7 @@ def changes_between(observations: DataFrame, t1, t2) -> DataFrame:
     relevant = observations.withColumn("_day", parse_date_text(F.col("date"))).join(
         touched.withColumnRenamed("day", "_day"), ["station", "_day"], "left_semi"
     ).drop("_day")
+    relevant = materialize(relevant)
     before = latest_station_days(relevant.where(F.col("received_at") <= lo))
     after = latest_station_days(relevant.where(F.col("received_at") <= hi))
     return station_day_changes(before, after)

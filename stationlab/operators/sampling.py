@@ -61,10 +61,9 @@ def stratified_sample(
     # Strata may be null (for instance an unregistered station's country), so match null-safely.
     cut = cut.select(*[F.col(s).alias(f"_k_{s}") for s in strata], "_cut", "_need")
     on = [scored[s].eqNullSafe(cut[f"_k_{s}"]) for s in strata]
-    joined = scored.join(cut, on, "left")
-    below = joined.where(F.col("_cut").isNotNull() & (F.col("_bucket") < F.col("_cut")))
-    edge = joined.where(F.col("_bucket") == F.col("_cut"))
-    ranked = edge.withColumn(
-        "_r", F.row_number().over(Window.partitionBy(*strata).orderBy("_u", *keys))
-    ).where(F.col("_r") <= F.col("_need"))
-    return below.select(*cols).unionByName(ranked.select(*cols))
+    candidates = scored.join(cut, on, "left").where(F.col("_bucket") <= F.col("_cut"))
+    # Ranks only matter in the boundary bucket; ranking within (stratum, bucket)
+    # keeps every window partition as small as one bucket.
+    rank = F.row_number().over(Window.partitionBy(*strata, "_bucket").orderBy("_u", *keys))
+    keep = (F.col("_bucket") < F.col("_cut")) | (F.col("_r") <= F.col("_need"))
+    return candidates.withColumn("_r", rank).where(keep).select(*cols)
