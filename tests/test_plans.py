@@ -72,3 +72,27 @@ def test_date_parsing_is_not_repeated_by_pushed_filters(spark, source):
     assert plan.count("regexp_extract") <= 2
 
 
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "clean_latest_per_day",
+        "longest_spells",
+        "monthly_anomaly",
+        "heavy_precipitation_days",
+        "neighbor_precipitation_correlation",
+        "station_name_variants",
+        "station_monthly_climatology",
+        "rolling_30day_precipitation",
+        "wettest_days_top10",
+        "duplicate_conflicts",
+    ],
+)
+def test_queries_read_the_readings_once(spark, source, name):
+    from stationlab import queries as q
+
+    df = getattr(q, name)(spark, source)
+    df.write.format("noop").mode("overwrite").save()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"FileScan parquet [^\n]*observations", plan)) == 1
