@@ -177,7 +177,8 @@ def cross_validate(
     """
     features = list(features)
     label = DEFAULTS.label_column
-    rows = with_fold(usable_rows(gold, features), folds, seed)
+    # Statistics and scoring both read these columns: compute them once.
+    rows = materialize(with_fold(usable_rows(gold, features), folds, seed).select("fold", *features, label))
     per_fold = _moments_by(rows, "fold", features + [label])
     total = _total(per_fold.values())
     fits = {f: LeastSquares.solve(total.minus(m), features) for f, m in per_fold.items() if total.n - m.n > 0}
@@ -283,7 +284,8 @@ def per_station_seasonal(gold: DataFrame, min_rows: int = 730, features=SEASONAL
     features = list(features)
     label = DEFAULTS.label_column
     cols = features + [label]
-    kept = usable_rows(gold, features, label)
+    # Statistics and fitted values both read these columns: compute them once.
+    kept = materialize(usable_rows(gold, features, label).select("station", "date", *features, label))
     stats = kept.groupBy("station").agg(*moment_aggregates(cols)).where(F.col("_n") >= min_rows)
     k = len(cols)
     out_schema = "station string, intercept double, " + ", ".join(f"b_{i} double" for i in range(len(features)))
