@@ -3,7 +3,8 @@
 Adaptive execution re-plans at run time from measured shuffle sizes: it
 coalesces small partitions, splits skewed join partitions, and turns a join
 into a broadcast only when the measured side is small. The jobs set no
-partition counts of their own. These defaults apply only where the session or
+partition counts of their own, and writes that must replace only some
+partitions say so per write. These defaults apply only where the session or
 cluster has not set the key already.
 """
 
@@ -18,7 +19,6 @@ RECOMMENDED = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.files.maxPartitionBytes": "128m",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
 

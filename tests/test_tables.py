@@ -90,3 +90,31 @@ def test_export_round_trip(spark, data_dir):
     back = layers.read_partitioned(spark, target)
     assert back.schema == gold.schema or [f.dataType for f in back.schema] == [f.dataType for f in gold.schema]
     assert back.exceptAll(gold).count() == 0 and gold.exceptAll(back).count() == 0
+
+
+def test_export_rerun_drops_months_no_longer_present(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from stationlab import queries as q
+
+    ws = Workspace.fresh(spark)
+    gold = q.station_day_features(spark, os.path.join(data_dir, "sf0.001"))
+    target = ws.path("export")
+    layers.export_partitioned(gold, target)
+    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        layers.export_partitioned(gold.where(F.col("year") == 2000), target)
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    years = {r.year for r in layers.read_partitioned(spark, target).select("year").distinct().collect()}
+    assert years == {2000}
+
+
+def test_recommended_settings_keep_existing_values(spark):
+    from stationlab.session import RECOMMENDED, apply_recommended
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    apply_recommended(spark)
+    assert spark.conf.get("spark.sql.session.timeZone") == before
+    assert "spark.sql.sources.partitionOverwriteMode" not in RECOMMENDED
