@@ -21,6 +21,7 @@ _LOWER = bytes(range(256)).replace(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijkl
 _rng = np.random.default_rng(20)
 _BYTE_CODE = _rng.integers(0, 2**64, 256, dtype=np.uint64)
 _MIX = [np.uint64(int(x) | 1) for x in _rng.integers(0, 2**64, 8, dtype=np.uint64)]
+_ODD = _rng.integers(0, 2**64, 64, dtype=np.uint64) | np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15
 
 
@@ -107,9 +108,7 @@ def shingle_sets(texts: list[bytes], width: int) -> Iterator[np.ndarray]:
             if b - a >= width:
                 yield np.unique(runs[a : b - width + 1])
             elif b > a:
-                whole = np.uint64(b - a)
-                for k, word in enumerate(words[a:b]):
-                    whole = np.bitwise_xor(whole * _MIX[7], word * _MIX[k % 8])
-                yield scramble(np.array([whole]))
+                marked = words[a:b] * _ODD[: b - a] + np.uint64(b - a)
+                yield scramble(scramble(marked).sum(keepdims=True, dtype=np.uint64))
             else:
                 yield np.zeros(0, dtype=np.uint64)
