@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stationlab.llm.texts import text_udf
+
 FEATURES = (
     "words links words_before links_before words_after links_after marked article heading"
 ).split()
@@ -248,7 +250,7 @@ def main_text(html: str | None, tree=None) -> str:
 def extract_main_text():
     """A column function: the main text of an HTML page; empty for null."""
 
-    @F.pandas_udf("string")
+    @text_udf("string")
     def extract(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for pages in batches:
             yield pd.Series([main_text(page) for page in pages], dtype=object)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationlab.llm.sampling import fold
-from stationlab.llm.texts import _LOWER, as_bytes, chunks
+from stationlab.llm.texts import _LOWER, as_bytes, chunks, text_udf
 
 DEPTH = 3
 LETTER = re.compile(r"[^\W\d_]")
@@ -165,7 +165,7 @@ def fit_languages(labelled: DataFrame, rows: int = FIT_ROWS) -> ContextTrees:
 def identify_language(model: ContextTrees):
     """A column function of a text: ``lang`` and ``score``."""
 
-    @F.pandas_udf("lang string, score double")
+    @text_udf("lang string, score double")
     def identify(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
             names, score = model.predict(texts.tolist())

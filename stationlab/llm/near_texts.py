@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stationlab.llm.components import connected_components, sized_broadcast
-from stationlab.llm.texts import as_bytes, scramble, shingle_sets
+from stationlab.llm.texts import scramble, shingle_sets, text_udf
 from stationlab.sources.catalog import materialize
 
 #: Most sets of one block of a tile.
@@ -93,10 +93,10 @@ def part_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
 def describe_sets(width: int):
     """A column function of a text: its number of shingles and its class, null without any."""
 
-    @F.pandas_udf("size long, class long")
+    @text_udf("size long, class long")
     def describe(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            sets = list(shingle_sets(as_bytes(texts), width))
+            sets = list(shingle_sets(texts, width))
             classes = [class_of(s) if len(s) else None for s in sets]
             yield pd.DataFrame(
                 {"size": [len(s) for s in sets], "class": pd.array(classes, dtype="Int64")}
@@ -112,12 +112,12 @@ def keys_of_sets(width: int, percent: int):
     run again. A class copied any number of times so yields a few rows for each key.
     """
 
-    @F.pandas_udf("class long, keys array<long>")
+    @text_udf("class long, keys array<long>")
     def keys(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         met: set[int] = set()
         for texts in batches:
             rows = []
-            for s in shingle_sets(as_bytes(texts), width):
+            for s in shingle_sets(texts, width):
                 own = class_of(s)
                 rows.append((own, [] if own in met else part_keys(s, percent)))
                 if len(met) < 1_000_000:
@@ -130,10 +130,10 @@ def keys_of_sets(width: int, percent: int):
 def sets_of_texts(width: int):
     """A column function of a text: its class and its sorted shingles."""
 
-    @F.pandas_udf("class long, shingles array<long>")
+    @text_udf("class long, shingles array<long>")
     def sets(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            rows = [(class_of(s), s.view(np.int64)) for s in shingle_sets(as_bytes(texts), width)]
+            rows = [(class_of(s), s.view(np.int64)) for s in shingle_sets(texts, width)]
             yield pd.DataFrame(rows, columns=["class", "shingles"])
 
     return sets

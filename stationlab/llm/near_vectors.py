@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stationlab.llm.components import connected_components
+from stationlab.llm.texts import text_udf
 from stationlab.sources.catalog import materialize
 
 #: Vectors of a block, intervals that an interval is split into, and components of the grid.
@@ -151,7 +152,7 @@ def _compare(classes: DataFrame, width: int, cosine: float) -> DataFrame:
     )
     axes = PCA(k=size, inputCol="u", outputCol="p").fit(unit).pc.toArray()
 
-    @F.pandas_udf("array<double>")
+    @text_udf("array<double>")
     def project(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
             yield pd.Series(list(_unit(batch, width) @ axes), dtype=object)

@@ -21,9 +21,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationlab.llm.token_counts import BLANK, LITERAL_BLANK, default_vocabulary, pre_tokens
+from stationlab.llm.texts import text_udf
 
 #: Most words whose pieces a task remembers; beyond that it starts afresh.
-REMEMBERED = 1_000_000
+REMEMBERED = 600_000
 #: Characters of words merged together; bounds the working arrays.
 TOGETHER = 500_000
 #: Words of more characters, such as texts in scripts without blanks, have a heap as agenda.
@@ -242,7 +243,7 @@ def encode_pieces(
     """
     path = vocabulary or default_vocabulary()
 
-    @F.pandas_udf("ids array<int>, n_tokens int, lossless boolean")
+    @text_udf("ids array<int>, n_tokens int, lossless boolean")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         pieces = _pieces(path, dropout)
         for batch in batches:
@@ -273,7 +274,7 @@ def decode_pieces(vocabulary: str | None = None):
     """A column function: the text that an array of ids stands for; null for a null array."""
     path = vocabulary or default_vocabulary()
 
-    @F.pandas_udf("string")
+    @text_udf("string")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         pieces = _pieces(path, 0.0)
         for arrays in batches:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationlab.llm.sampling import labelled_texts
-from stationlab.llm.texts import _MIX, as_bytes, chunks, scramble, words_of
+from stationlab.llm.texts import _MIX, as_bytes, chunks, scramble, words_of, text_udf
 
 BUCKETS = 4096
 #: Beside the hashed byte triples: shares of words that repeat the word 1 to 4 places earlier,
@@ -153,7 +153,7 @@ def rate_quality(model: OrdinalModel, grade: int = 1):
     A null text is rated as an empty one.
     """
 
-    @F.pandas_udf("expected_grade double, tail double")
+    @text_udf("expected_grade double, tail double")
     def rate(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
             tails = model.tails(as_bytes(texts))

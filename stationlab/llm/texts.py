@@ -1,6 +1,6 @@
 """Vectorised access to the words of many texts at once, for use inside Spark tasks.
 
-Texts are handled as UTF-8 bytes. A batch is cut into chunks of a few megabytes, so the
+Texts are handled as UTF-8 bytes. A batch is cut into chunks of half a megabyte, so the
 working arrays stay small however long a batch is; one text longer than that is a chunk
 of its own. Null texts count as empty.
 """
@@ -10,8 +10,10 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import numpy as np
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
-CHUNK_BYTES = 2_000_000
+CHUNK_BYTES = 500_000
 
 #: White space that separates words: blank, tab, line feed, vertical tab, form feed, return.
 SPACE = np.zeros(256, dtype=bool)
@@ -25,6 +27,19 @@ _ODD = _rng.integers(0, 2**64, 64, dtype=np.uint64) | np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15
 
 
+#: Rows that Spark sends to a Python worker at a time, where the session sets no number.
+#: Spark's own default suits short rows; ten thousand long texts would not fit.
+BATCH_SETTING, BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch", 1000
+
+
+def text_udf(returns: str):
+    """``pandas_udf`` for functions of whole texts, with batches that stay small."""
+    session = SparkSession.getActiveSession()
+    if session is not None and session.conf.get(BATCH_SETTING, None) is None:
+        session.conf.set(BATCH_SETTING, BATCH_ROWS)
+    return F.pandas_udf(returns)
+
+
 def powers(base: int, n: int) -> np.ndarray:
     """1, base, base**2, ... modulo 2**64."""
     out = np.full(n, base, dtype=np.uint64)
@@ -69,6 +84,20 @@ def chunks(texts: list[bytes], limit: int = CHUNK_BYTES) -> Iterator[slice]:
         yield slice(start, len(texts))
 
 
+def encoded(texts: Iterable[str | None], limit: int = CHUNK_BYTES) -> Iterator[list[bytes]]:
+    """The texts in chunks as above, each encoded only when its turn comes."""
+    part, size = [], 0
+    for text in texts:
+        data = b"" if text is None else text.encode("utf-8", "surrogatepass")
+        if part and size + len(data) > limit:
+            yield part
+            part, size = [], 0
+        part.append(data)
+        size += len(data)
+    if part:
+        yield part
+
+
 def words_of(texts: list[bytes], lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of every white-space separated word, and each text's bounds among them.
 
@@ -92,14 +121,14 @@ def words_of(texts: list[bytes], lower: bool = True) -> tuple[np.ndarray, np.nda
     return hashes, np.searchsorted(starts, begins)
 
 
-def shingle_sets(texts: list[bytes], width: int) -> Iterator[np.ndarray]:
+def shingle_sets(texts: Iterable[str | None], width: int) -> Iterator[np.ndarray]:
     """For each text, the sorted distinct hashes of its runs of ``width`` words.
 
     A text with fewer words has its whole word sequence as its only shingle; a text
     without words has none.
     """
-    for part in chunks(texts):
-        words, bounds = words_of(texts[part])
+    for part in encoded(texts):
+        words, bounds = words_of(part)
         runs = np.zeros(max(0, len(words) - width + 1), dtype=np.uint64)
         for k in range(width):
             runs += words[k : k + len(runs)] * _MIX[k % 8] ** np.uint64(1 + k // 8)

@@ -21,6 +21,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stationlab.llm.texts import text_udf
+
 BLANK = "▁"
 #: Stands for the character BLANK itself in a text; a lone surrogate, so no text holds it.
 LITERAL_BLANK = "\udc81"
@@ -28,7 +30,7 @@ LITERAL_BLANK = "\udc81"
 PRE_TOKEN = re.compile(f"\n|{BLANK}*[^{BLANK}\n]+|{BLANK}+")
 
 #: Most pre-tokens a task remembers; beyond that it starts afresh, with the same results.
-REMEMBERED = 1_000_000
+REMEMBERED = 600_000
 
 
 def default_vocabulary() -> str:
@@ -119,7 +121,7 @@ def token_count(vocabulary: str | None = None):
     """A column function: the number of tokens of a text; 0 for a null or empty one."""
     path = vocabulary or default_vocabulary()
 
-    @F.pandas_udf("long")
+    @text_udf("long")
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
             yield pd.Series(_trie(path).count(texts), dtype="int64")

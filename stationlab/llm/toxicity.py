@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationlab.llm.sampling import fold, labelled_texts
+from stationlab.llm.texts import text_udf
 
 WINDOW = re.compile(r"[^\W\d_]+")
 LONGEST_WINDOW = 40
@@ -35,7 +36,7 @@ THRESHOLDS = range(SHIFT - 2, SHIFT + 14, 2)
 
 #: Most labelled rows that a fit reads, and most windows a task remembers.
 FIT_ROWS = 6000
-REMEMBERED = 1_500_000
+REMEMBERED = 600_000
 
 
 @lru_cache(maxsize=20_000)
@@ -176,7 +177,7 @@ def _held(model: ToxicityModel) -> ToxicityModel:
 def toxicity_score(model: ToxicityModel):
     """A column function: probability that a text is toxic; a null text counts as empty."""
 
-    @F.pandas_udf("double")
+    @text_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         own = _held(model)
         for texts in batches:
