@@ -20,11 +20,11 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationlab.llm.token_counts import BLANK, LITERAL_BLANK, default_vocabulary, pre_tokens
 from stationlab.llm.texts import text_udf
+from stationlab.llm.token_counts import BLANK, LITERAL_BLANK, default_vocabulary, pre_tokens
 
 #: Most words whose pieces a task remembers; beyond that it starts afresh.
-REMEMBERED = 600_000
+REMEMBERED = 1_500_000
 #: Characters of words merged together; bounds the working arrays.
 TOGETHER = 500_000
 #: Words of more characters, such as texts in scripts without blanks, have a heap as agenda.
@@ -44,7 +44,7 @@ class Pieces:
     """A byte-pair vocabulary with byte fallback.
 
     Inside, a piece is known by its rank, the place of its merge in the merge order. A
-    character outside the vocabulary is known by its negative code point.
+    character outside the vocabulary is known by -1 less its code point.
     """
 
     def __init__(self, path: str):
@@ -68,7 +68,7 @@ class Pieces:
         rank = {piece: r for r, (_, _, piece) in enumerate(plain)}
         self.id_of_rank = np.array([i for _, i, _ in plain], dtype=np.int32)
         self.size = len(plain)
-        self.symbol = -np.arange(0x110000, dtype=np.int32)
+        self.symbol = -1 - np.arange(0x110000, dtype=np.int32)
         self.merge_of = merges = {}
         for piece, r in rank.items():
             if len(piece) == 1:
@@ -204,7 +204,8 @@ class Pieces:
             if r >= 0:
                 out.append(int(self.id_of_rank[r]))
             else:
-                char = BLANK if chr(-r) == LITERAL_BLANK else chr(-r)
+                char = chr(-1 - r)
+                char = BLANK if char == LITERAL_BLANK else char
                 out += [self.byte_ids[b] for b in char.encode()]
         return np.array(out, dtype=np.int32).tobytes()
 

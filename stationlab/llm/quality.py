@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationlab.llm.sampling import labelled_texts
-from stationlab.llm.texts import _MIX, as_bytes, chunks, scramble, words_of, text_udf
+from stationlab.llm.texts import _MIX, as_bytes, chunks, scramble, text_udf, words_of
 
 BUCKETS = 4096
 #: Beside the hashed byte triples: shares of words that repeat the word 1 to 4 places earlier,

@@ -13,6 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stationlab.llm.components import sized_broadcast
 from stationlab.sources.catalog import checkpoint_root
 
 #: Bytes of text of a bucket, on average.
@@ -20,7 +21,11 @@ BUCKET_BYTES = 16_000_000
 
 
 def write_shuffled(
-    records: DataFrame, path: str, seed: int = 0, text: str = "text", bucket_bytes: int = BUCKET_BYTES
+    records: DataFrame,
+    path: str,
+    seed: int = 0,
+    text: str = "text",
+    bucket_bytes: int = BUCKET_BYTES,
 ) -> None:
     """Write the records to ``path``, a new folder, as buckets shuffled within.
 
@@ -55,12 +60,12 @@ def read_shards(spark: SparkSession, path: str, shards: int) -> DataFrame:
     sizes = stored.groupBy("bucket").agg(F.count("*").alias("n"))
     before = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select("bucket", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
-    rows = sizes.agg(F.sum("n")).first()[0] or 0
+    buckets, rows = sizes.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
     short, longer = divmod(rows, shards)
     at, cut = F.col("at"), longer * (short + 1)
     least = max(short, 1)
     return (
-        stored.join(starts, "bucket")
+        stored.join(sized_broadcast(starts, buckets), "bucket")
         .withColumn("at", F.col("start") + F.col("place"))
         .select(
             "record",

@@ -36,7 +36,7 @@ THRESHOLDS = range(SHIFT - 2, SHIFT + 14, 2)
 
 #: Most labelled rows that a fit reads, and most windows a task remembers.
 FIT_ROWS = 6000
-REMEMBERED = 600_000
+REMEMBERED = 2_000_000
 
 
 @lru_cache(maxsize=20_000)
