@@ -3,9 +3,9 @@
 Every pair of texts whose shingle sets overlap enough is linked, none is missed:
 
 1. Texts with equal sets form a class. Only classes are compared.
-2. Two sets that may be linked differ in at most d shingles, where d follows from their
-   size band. Each set is cut by hash ranges into d + 1 parts, so linked sets have at least
-   one part in common. Classes that share a part are gathered in candidate groups.
+2. Each set gets keys of which linked sets have at least one in common, and classes that
+   share a key are gathered in candidate groups. For high thresholds the keys are parts of
+   the set (``part_keys``), for lower ones single shingles (``prefix_keys``).
 3. Groups are cut into tiles of two blocks of sets in equal or neighbouring size bands. In a
    tile, hashed bitmaps bound each overlap from above by counting differing bits. Only pairs
    that pass, and that are not connected yet, have their sorted sets intersected.
@@ -29,6 +29,13 @@ from stationlab.sources.catalog import materialize
 #: Most sets of one block of a tile.
 BLOCK = 512
 
+#: From this percentage on, parts hold enough shingles to be equal in near copies only.
+PARTS_FROM = 88
+
+#: Texts in which common shingles are looked for, how many of them must hold one, and the
+#: most that are listed. The list only orders the keys: it saves work and changes no link.
+ORDER_TEXTS, ORDER_LEAST, ORDER_MOST = 20_000, 3, 500_000
+
 
 @lru_cache(maxsize=8)
 def size_bands(percent: int, largest: int = 2**31) -> np.ndarray:
@@ -39,6 +46,10 @@ def size_bands(percent: int, largest: int = 2**31) -> np.ndarray:
     return np.array(ends)
 
 
+def band_of(size: int, percent: int) -> int:
+    return int(np.searchsorted(size_bands(percent), size, side="right")) - 1
+
+
 def most_differing(band: int, percent: int) -> int:
     """Most shingles that are in only one of two linked sets, the smaller one of this band.
 
@@ -56,9 +67,31 @@ def class_of(shingles: np.ndarray) -> int:
     return int(scramble(np.array([total]))[0].astype(np.int64))
 
 
+def prefix_keys(shingles: np.ndarray, percent: int, common: np.ndarray) -> np.ndarray:
+    """The first shingles of a set in an order that puts ``common`` ones last.
+
+    Linked sets of at least n shingles share at least percent / 100 * n of them. Where all
+    sets are in one order, two sets that differ in all of their first n - percent / 100 * n
+    + 1 shingles cannot share that many. Any order gives all links. With the common
+    shingles last, sets that only share a well-known passage have no key in common.
+    """
+    n = len(shingles)
+    first = n - -(-n * percent // 100) + 1 if n else 0
+    if len(common):
+        at = np.minimum(np.searchsorted(common, shingles), len(common) - 1)
+        known = common[at] == shingles
+        shingles = np.concatenate([shingles[~known], shingles[known]])
+    own = band_of(n, percent)
+    salts = scramble(np.array([own, own - 1], dtype=np.int64).view(np.uint64))
+    return scramble(shingles[:first] + salts[:, None]).ravel().view(np.int64)
+
+
 def part_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     """Keys of which linked, unequal sets have at least one in common.
 
+    Two linked sets differ in at most d shingles, where d follows from their size band. Each
+    set is cut by hash ranges into d + 1 parts, so linked sets have an equal part.
+
     A set takes part in the comparisons of its own band and of the one below. An empty part
     says nothing about a set. When sets share one, a pair may have all its equal parts
     empty; some other part then differs in just one shingle. Sets with an empty part
@@ -66,7 +99,7 @@ def part_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     """
     if not len(shingles):
         return np.zeros(0, dtype=np.int64)
-    own = int(np.searchsorted(size_bands(percent), len(shingles), side="right")) - 1
+    own = band_of(len(shingles), percent)
     spread = scramble(shingles)
     running = np.concatenate([np.zeros(1, np.uint64), np.cumsum(spread, dtype=np.uint64)])
     keys = []
@@ -105,7 +138,7 @@ def describe_sets(width: int):
     return describe
 
 
-def keys_of_sets(width: int, percent: int):
+def keys_of_sets(width: int, percent: int, common: np.ndarray):
     """A column function of a text: its class and keys; no keys for a class met before.
 
     What was met counts within one task only, and each task's input is the same when it is
@@ -119,7 +152,13 @@ def keys_of_sets(width: int, percent: int):
             rows = []
             for s in shingle_sets(texts, width):
                 own = class_of(s)
-                rows.append((own, [] if own in met else part_keys(s, percent)))
+                if own in met:
+                    found = []
+                elif percent >= PARTS_FROM:
+                    found = part_keys(s, percent)
+                else:
+                    found = prefix_keys(s, percent, common)
+                rows.append((own, found))
                 if len(met) < 1_000_000:
                     met.add(own)
             yield pd.DataFrame(rows, columns=["class", "keys"])
@@ -139,6 +178,20 @@ def sets_of_texts(width: int):
     return sets
 
 
+def common_shingles(documents: DataFrame, rows: int, width: int) -> np.ndarray:
+    """Sorted shingles that several of about ORDER_TEXTS texts hold, picked by hash."""
+    place = F.pmod(F.xxhash64("doc_id", "text", F.lit(7)), F.lit(1_000_000)) / 1_000_000
+    counts = (
+        documents.where(place * rows < ORDER_TEXTS)
+        .select(F.explode(sets_of_texts(width)("text")["shingles"]).alias("shingle"))
+        .groupBy("shingle")
+        .count()
+        .where(F.col("count") >= ORDER_LEAST)
+    )
+    listed = counts.orderBy(F.desc("count"), "shingle").limit(ORDER_MOST).toPandas()
+    return np.sort(listed["shingle"].to_numpy(dtype=np.int64).view(np.uint64))
+
+
 def links_in_tile(classes: list[int], sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """A spanning forest of the links among a tile's sets."""
     order = sorted(range(len(sets)), key=lambda i: (len(sets[i]), classes[i]))
@@ -241,8 +294,11 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
             "doc_id", F.xxhash64("text").alias("text_key"), describe_sets(width)("text").alias("s")
         ).select("doc_id", "text_key", F.col("s.size").alias("n_shingles"), "s.class")
     )
+    common = np.zeros(0, dtype=np.uint64)
+    if percent < PARTS_FROM:
+        common = common_shingles(documents, rows.count(), width)
     shared = (
-        documents.select(keys_of_sets(width, percent)("text").alias("k"))
+        documents.select(keys_of_sets(width, percent, common)("text").alias("k"))
         .select("k.class", F.explode("k.keys").alias("key"))
         .withColumn("first", F.first("class").over(Window.partitionBy("key").orderBy("class")))
         .where("class != first")
