@@ -22,6 +22,18 @@ def pair_name(i: int, j: int) -> str:
     return f"_xx_{i}_{j}"
 
 
+# Variance, as a share of the squared mean, that rounding alone can leave in raw sums.
+ROUNDING = 1e-12
+
+
+def without_rounding(mean: np.ndarray, cov: np.ndarray) -> np.ndarray:
+    """The covariance with exact zeros for columns whose variance is only rounding."""
+    constant = np.diag(cov) <= ROUNDING * mean**2
+    cov = cov.copy()
+    cov[constant, :] = cov[:, constant] = 0.0
+    return cov
+
+
 @dataclass
 class Moments:
     """Count, means and population covariance of some columns."""
@@ -41,8 +53,7 @@ class Moments:
         for (i, j), v in products.items():
             xx[i, j] = xx[j, i] = float(v)
         mean = s / n
-        cov = xx / n - np.outer(mean, mean)
-        return cls(n, mean, cov)
+        return cls(n, mean, without_rounding(mean, xx / n - np.outer(mean, mean)))
 
     @classmethod
     def from_row(cls, row, k: int) -> "Moments":
@@ -59,7 +70,7 @@ class Moments:
         if n == 0:
             return cls(0, np.zeros(len(s)), np.zeros((len(s), len(s))))
         mean = s / n
-        return cls(int(n), mean, xx / n - np.outer(mean, mean))
+        return cls(int(n), mean, without_rounding(mean, xx / n - np.outer(mean, mean)))
 
     def minus(self, other: "Moments") -> "Moments":
         n1, s1, x1 = self.raw()

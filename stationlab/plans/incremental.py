@@ -18,7 +18,7 @@ months it already merged and never counts a report twice.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta, timezone
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -32,42 +32,51 @@ from stationlab.settings import DEFAULTS
 BRONZE_APPEND_COLUMNS = DEFAULTS.source_columns + ("received_at", "_ingestion_timestamp", "_source_table")
 
 
-def _window(rows: DataFrame, previous: datetime | None, cutoff: datetime) -> DataFrame:
-    cond = F.col("received_at") <= F.lit(cutoff).cast("timestamp")
+#: A point in time: microseconds since the epoch, or a datetime, where one without a zone is UTC.
+Instant = int | datetime
+_EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
+
+
+def as_micros(when: Instant) -> int:
+    """Whole microseconds since the epoch, whatever the driver's local zone is."""
+    if isinstance(when, int):
+        return when
+    aware = when if when.tzinfo is not None else when.replace(tzinfo=timezone.utc)
+    return (aware - _EPOCH) // timedelta(microseconds=1)
+
+
+def _window(rows: DataFrame, previous: Instant | None, cutoff: Instant) -> DataFrame:
+    at = F.timestamp_micros(F.lit(as_micros(cutoff)).cast("long"))
+    cond = F.col("received_at") <= at
     if previous is not None:
-        cond = cond & (F.col("received_at") > F.lit(previous).cast("timestamp"))
+        after = F.timestamp_micros(F.lit(as_micros(previous)).cast("long"))
+        cond = cond & (F.col("received_at") > after)
     return rows.where(cond)
 
 
-def finished_through(spark: SparkSession, marks_path: str):
-    """Latest cutoff recorded as finished, or None."""
+def finished_through(spark: SparkSession, marks_path: str) -> int | None:
+    """Latest cutoff recorded as finished, in microseconds since the epoch, or None."""
     marks = read_parquet_if_exists(spark, marks_path)
     if marks is None:
         return None
     return marks.agg(F.max("cutoff")).first()[0]
 
 
-def _record(spark: SparkSession, marks_path: str, cutoff: datetime, rows: int, run_ts: datetime) -> None:
+def _record(spark: SparkSession, marks_path: str, cutoff: Instant, rows: int, run_ts: datetime) -> None:
     spark.createDataFrame(
-        [(cutoff, rows, run_ts)], "cutoff timestamp, rows bigint, finished_at timestamp"
+        [(as_micros(cutoff), rows, run_ts)], "cutoff bigint, rows bigint, finished_at timestamp"
     ).coalesce(1).write.mode("append").parquet(marks_path)
 
 
-def _as_naive_utc(ts):
-    return ts.replace(tzinfo=None) if ts is not None and ts.tzinfo is not None else ts
-
-
-def _covered(done, cutoff: datetime) -> bool:
-    if done is None:
-        return False
-    return _as_naive_utc(done) >= _as_naive_utc(cutoff)
+def _covered(done: int | None, cutoff: Instant) -> bool:
+    return done is not None and done >= as_micros(cutoff)
 
 
 def append_bronze_window(
     observations: DataFrame,
     bronze_path: str,
-    previous: datetime | None,
-    cutoff: datetime,
+    previous: Instant | None,
+    cutoff: Instant,
     run_ts: datetime,
     source_name: str = DEFAULTS.source_name,
 ) -> int:
@@ -76,7 +85,7 @@ def append_bronze_window(
     marks_path = f"{bronze_path}/_marks"
     if _covered(finished_through(spark, marks_path), cutoff):
         return 0
-    window_key = int(cutoff.timestamp())
+    window_key = as_micros(cutoff)
     rows = (
         _window(observations, previous, cutoff)
         .select(*DEFAULTS.source_columns, "received_at")
@@ -200,13 +209,8 @@ def _merge_months(spark: SparkSession, fresh: DataFrame, store_path: str, mark:
     return len(months)
 
 
-def _cutoff_mark(cutoff: datetime) -> int:
-    """Microseconds since the epoch of a window cutoff, the window's merge mark."""
-    return int(round(cutoff.timestamp() * 1_000_000))
-
-
 def merge_station_day_window(
-    observations: DataFrame, store_path: str, previous: datetime | None, cutoff: datetime, run_ts: datetime
+    observations: DataFrame, store_path: str, previous: Instant | None, cutoff: Instant, run_ts: datetime
 ) -> int:
     """Upsert the station-days touched by one arrival window; returns the months rewritten."""
     spark = observations.sparkSession
@@ -214,7 +218,7 @@ def merge_station_day_window(
     if _covered(finished_through(spark, marks_path), cutoff):
         return 0
     fresh = station_day_partials(valid_readings(_window(observations, previous, cutoff)))
-    months = merge_station_day_partials(fresh, store_path, _cutoff_mark(cutoff))
+    months = merge_station_day_partials(fresh, store_path, as_micros(cutoff))
     _record(spark, marks_path, cutoff, months, run_ts)
     return months
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from stationlab.models.linear import FittedModel, fit_linear_model, regression_metrics, usable_rows
 from stationlab.models.split import with_holdout_label
-from stationlab.operators.cleaning import silver_transform
+from stationlab.operators.cleaning import rejected_rows, silver_transform
 from stationlab.operators.features import GOLD_COLUMNS, gold_features
 from stationlab.settings import DEFAULTS, PipelineSettings
 from stationlab.sources.catalog import SchemaMismatchError, Workspace, overwrite_table, replace_table
@@ -76,6 +76,15 @@ def silver_stage(ws: Workspace, settings: PipelineSettings = DEFAULTS) -> StageR
     return StageResult(ws.table(settings.silver_table), rows)
 
 
+QUARANTINE_TABLE = "quarantine"
+
+
+def quarantine(ws: Workspace, readings: DataFrame) -> DataFrame:
+    """Store the readings that fail a silver check, in place of those stored before."""
+    replace_table(ws, QUARANTINE_TABLE, rejected_rows(readings))
+    return ws.read(QUARANTINE_TABLE)
+
+
 def gold_stage(ws: Workspace, settings: PipelineSettings = DEFAULTS) -> StageResult:
     """Recreate the gold table from the stored silver rows."""
     gold = gold_features(ws.read(settings.silver_table))

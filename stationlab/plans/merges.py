@@ -49,17 +49,24 @@ def _month_key(day) -> F.Column:
 def apply_corrections_by_month(store_path: str, station_days: DataFrame, corrections: DataFrame) -> DataFrame:
     """Merge corrections into a month-partitioned station-day store, rewriting touched months only.
 
-    The store is created from ``station_days`` when absent. Only the months the
+    The store is created from ``station_days`` when absent, and again when its first write
+    did not end. Only the months the
     corrections address are read, merged and replaced (dynamic partition
     overwrite); the merge is idempotent, so a rerun after a failure is safe.
     """
     spark = corrections.sparkSession
     data = f"{store_path.rstrip('/')}/data"
-    if not path_exists(spark, data):
+    complete = f"{store_path.rstrip('/')}/complete"
+    if not path_exists(spark, f"{complete}/_SUCCESS"):
         base = apply_corrections(station_days, corrections.limit(0)).select(*MERGED_COLUMNS)
-        clustered_by_month(base.withColumn("month_key", _month_key(F.col("date")))).write.partitionBy(
-            "month_key"
-        ).parquet(data)
+        keyed = clustered_by_month(base.withColumn("month_key", _month_key(F.col("date"))))
+        (
+            keyed.write.mode("overwrite")
+            .option("partitionOverwriteMode", "static")
+            .partitionBy("month_key")
+            .parquet(data)
+        )
+        spark.range(1).write.mode("overwrite").parquet(complete)
     keyed = corrections.withColumn("month_key", _month_key(F.col("date")))
     months = [r[0] for r in keyed.select("month_key").distinct().collect()]
     if months:

@@ -111,8 +111,8 @@ def clean_latest_per_day(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def silver_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Raw readings failing a silver check, with the first failing check."""
-    return cleaning.rejected_rows(tables.observations(spark, source_dir))
+    """Raw readings failing a silver check, with the first failing check, as quarantined."""
+    return layers.quarantine(Workspace.fresh(spark), tables.observations(spark, source_dir))
 
 
 def rejection_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -416,13 +416,11 @@ def holdout_split(spark: SparkSession, source_dir: str) -> DataFrame:
 DECADE_CUTOFFS = ("2000-01-01", "2010-01-01", "2020-01-01")
 
 
-def _arrival_cutoffs(observations: DataFrame):
-    last = observations.agg(F.max("received_at")).first()[0]
-    cuts = [datetime.fromisoformat(c).replace(tzinfo=timezone.utc) for c in DECADE_CUTOFFS]
-    if last is not None:
-        last = last.replace(tzinfo=timezone.utc) if last.tzinfo is None else last
-        cuts = [c for c in cuts if c < last] + [last]
-    return cuts
+def _arrival_cutoffs(observations: DataFrame) -> list[int]:
+    """The decade cutoffs before the last arrival, and that arrival, as microseconds in UTC."""
+    last = observations.agg(F.max(F.unix_micros("received_at"))).first()[0]
+    cuts = [incremental.as_micros(datetime.fromisoformat(c)) for c in DECADE_CUTOFFS]
+    return cuts if last is None else [c for c in cuts if c < last] + [last]
 
 
 def incremental_bronze_append(spark: SparkSession, source_dir: str) -> DataFrame:

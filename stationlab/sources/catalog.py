@@ -6,8 +6,9 @@ stay. Gold and predictions are dropped and recreated, accepting a new schema.
 Both record the written row count with an ``Observation`` during the write, so
 no second pass over the data is needed to report it.
 
-The storage format defaults to Parquet. A Parquet overwrite is not atomic: a
-failure part way through the write can leave the table empty.
+Every write goes to a new folder. The table points to it only once it is complete, so a
+write that dies leaves the old rows in place, and what it left behind blocks no later one.
+The folders of earlier versions stay, as readers may still use them.
 """
 
 from __future__ import annotations
@@ -87,35 +88,41 @@ def schema_difference(stored, new) -> str | None:
     return "; ".join(parts)
 
 
-def _write_counted(df: DataFrame, writer_call) -> int:
+def _write_version(ws: Workspace, name: str, df: DataFrame) -> tuple[str, int]:
+    """Write the rows to a folder of their own; returns the folder and the row count."""
+    path = ws.path(f"{name}-{uuid.uuid4().hex}")
     obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
-    writer_call(df.observe(obs, F.count(F.lit(1)).alias("rows")).write)
-    return int(obs.get["rows"])
+    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.format(ws.table_format).save(path)
+    return path, int(obs.get["rows"])
 
 
 def overwrite_table(ws: Workspace, name: str, df: DataFrame) -> int:
     """Replace a table's rows, refusing any change of schema. Returns the row count."""
-    if ws.exists(name):
-        diff = schema_difference(ws.read(name).schema, df.schema)
-        if diff:
-            raise SchemaMismatchError(f"refusing to overwrite {ws.table(name)}: {diff}")
-    return _write_counted(
-        df, lambda w: w.mode("overwrite").format(ws.table_format).saveAsTable(ws.table(name))
-    )
+    if not ws.exists(name):
+        return replace_table(ws, name, df)
+    diff = schema_difference(ws.read(name).schema, df.schema)
+    if diff:
+        raise SchemaMismatchError(f"refusing to overwrite {ws.table(name)}: {diff}")
+    path, rows = _write_version(ws, name, df)
+    quoted = path.replace("\\", "\\\\").replace("'", "\\'")
+    ws.spark.sql(f"ALTER TABLE {ws.table(name)} SET LOCATION '{quoted}'")
+    ws.spark.catalog.refreshTable(ws.table(name))
+    return rows
 
 
 def replace_table(ws: Workspace, name: str, df: DataFrame) -> int:
-    """Drop a table if present and recreate it with new rows and schema."""
+    """Put a new table with new rows and schema in a table's place. Returns the row count."""
+    path, rows = _write_version(ws, name, df)
     ws.spark.sql(f"DROP TABLE IF EXISTS {ws.table(name)}")
-    return _write_counted(
-        df, lambda w: w.mode("overwrite").format(ws.table_format).saveAsTable(ws.table(name))
-    )
+    ws.spark.catalog.createTable(ws.table(name), path=path, source=ws.table_format, schema=df.schema)
+    return rows
 
 
 def append_table(ws: Workspace, name: str, df: DataFrame) -> int:
-    return _write_counted(
-        df, lambda w: w.mode("append").format(ws.table_format).saveAsTable(ws.table(name))
-    )
+    obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
+    counted = df.observe(obs, F.count(F.lit(1)).alias("rows"))
+    counted.write.mode("append").format(ws.table_format).saveAsTable(ws.table(name))
+    return int(obs.get["rows"])
 
 
 def checkpoint_root(spark: SparkSession) -> str:

@@ -10,21 +10,43 @@ replaces an older one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from stationlab.operators.station_day import station_day_partials, valid_readings
 from stationlab.plans.incremental import merge_station_day_partials, read_station_day_store
+from stationlab.sources.catalog import read_parquet_if_exists
 
 
-def upsert_batch_merger(store_dir: str):
+class ForeignStoreError(RuntimeError):
+    """A stream would merge into a store that another stream's batches have built."""
+
+
+def _claim(spark: SparkSession, store_dir: str, owner: str) -> None:
+    """Record the stream that builds a store, or check that it is this one."""
+    path = f"{store_dir}/_owner"
+    known = read_parquet_if_exists(spark, path)
+    if known is None:
+        spark.createDataFrame([(owner,)], "owner string").coalesce(1).write.parquet(path)
+    elif (builder := known.first()[0]) != owner:
+        raise ForeignStoreError(
+            f"{store_dir} was built by the stream with checkpoint {builder}; batches of {owner} "
+            "count from 0 again and would be taken for merged ones. Use a new store."
+        )
+
+
+def upsert_batch_merger(store_dir: str, owner: str | None = None):
+    """A ``foreachBatch`` function; ``owner`` names the stream whose batch ids the store holds."""
+
     def merge(batch: DataFrame, batch_id: int) -> None:
+        if owner is not None:
+            _claim(batch.sparkSession, store_dir, owner)
         merge_station_day_partials(station_day_partials(valid_readings(batch)), store_dir, batch_id)
 
     return merge
 
 
 def station_day_stream_writer(readings: DataFrame, store_dir: str, checkpoint_dir: str):
-    return readings.writeStream.foreachBatch(upsert_batch_merger(store_dir)).option(
+    return readings.writeStream.foreachBatch(upsert_batch_merger(store_dir, checkpoint_dir)).option(
         "checkpointLocation", checkpoint_dir
     )
 

@@ -2,15 +2,18 @@
 
 import datetime as dt
 import os
+import time
 
+import pytest
 from pyspark.sql import functions as F
 
-from stationlab.operators import corrections, station_day
+from stationlab.operators import cleaning, corrections, station_day
 from stationlab.plans import incremental, layers, merges
 from stationlab.plans.restart import RunLog, restartable_full_refresh, source_fingerprint
 from stationlab.settings import DEFAULTS
-from stationlab.sources.catalog import Workspace
+from stationlab.sources.catalog import Workspace, overwrite_table
 from stationlab.sources.tables import observation_updates, observations
+from stationlab.streaming import station_days
 
 UTC = dt.timezone.utc
 CUTS = [dt.datetime(y, 1, 1, tzinfo=UTC) for y in (1995, 2005, 2015)] + [dt.datetime(2030, 1, 1, tzinfo=UTC)]
@@ -38,7 +41,7 @@ def test_station_day_merge_equals_batch_table(spark, data_dir):
     fresh = station_day.station_day_partials(
         station_day.valid_readings(obs.where((F.col("received_at") > F.lit(CUTS[1])) & (F.col("received_at") <= F.lit(CUTS[2]))))
     )
-    incremental.merge_station_day_partials(fresh, path, incremental._cutoff_mark(CUTS[2]))
+    incremental.merge_station_day_partials(fresh, path, incremental.as_micros(CUTS[2]))
     incremental.merge_station_day_window(obs, path, CUTS[2], CUTS[3], layers.run_timestamp())
     got = incremental.read_station_day_store(spark, path)
     expected = station_day.latest_station_days(obs)
@@ -59,7 +62,6 @@ def test_corrections_merge_is_idempotent(spark, data_dir):
 
 def test_restart_matches_uninterrupted_run(spark, data_dir):
     from stationlab.operators.cleaning import silver_transform
-    from stationlab.sources.catalog import overwrite_table
 
     source = os.path.join(data_dir, "sf0.01", "observations.parquet")
     clean = layers.full_refresh(Workspace.fresh(spark), source).first()
@@ -90,3 +92,76 @@ def test_monthly_corrections_merge_matches_full_merge_and_is_idempotent(spark, d
     twice = merges.apply_corrections_by_month(path, days, eff)
     assert once.exceptAll(expected).count() == 0 and expected.exceptAll(once).count() == 0
     assert twice.exceptAll(once).count() == 0 and once.exceptAll(twice).count() == 0
+
+
+@pytest.mark.parametrize("zone", ["Asia/Tokyo", "America/New_York", "UTC"])
+def test_windows_keep_every_row_in_any_local_zone(spark, monkeypatch, zone):
+    """Hourly windows, and two cutoffs within one second, on readings made up for the test."""
+    monkeypatch.setenv("TZ", zone)
+    time.tzset()
+    try:
+        start = dt.datetime(2024, 3, 1, tzinfo=UTC)
+        arrivals = [start + dt.timedelta(hours=h, microseconds=h) for h in range(12)]
+        rows = [(f"AAN{i:08}", "2024-02-29", incremental.as_micros(a)) for i, a in enumerate(arrivals)]
+        readings = spark.createDataFrame(rows, "station string, date string, at long").select(
+            "station",
+            "date",
+            *[F.lit(1.0).alias(c) for c in ("latitude", "longitude", "elevation", "precipitation")],
+            *[F.lit(None).cast("double").alias(c) for c in ("snowfall", "snow_depth")],
+            F.lit("a").alias("name"),
+            F.lit(None).cast("string").alias("qflag"),
+            F.timestamp_micros("at").alias("received_at"),
+        )
+        cuts = [start + dt.timedelta(hours=h, microseconds=5) for h in range(0, 12, 3)]
+        cuts += [cuts[-1] + dt.timedelta(microseconds=1), start + dt.timedelta(days=1)]
+        ws = Workspace.fresh(spark)
+        missing = [c for c in DEFAULTS.source_columns if c not in readings.columns]
+        readings = readings.select("*", *[F.lit(None).cast("double").alias(c) for c in missing])
+        for step, path, read in (
+            (incremental.append_bronze_window, ws.path("b"), incremental.read_bronze_folder),
+            (incremental.merge_station_day_window, ws.path("d"), incremental.read_station_day_store),
+        ):
+            incremental.run_windows(step, readings, path, sorted(cuts), layers.run_timestamp)
+            assert read(spark, path).count() == len(rows)
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+
+
+def test_leftovers_of_a_killed_write_block_no_table(spark):
+    ws = Workspace.fresh(spark)
+    for name in (DEFAULTS.bronze_table, DEFAULTS.silver_table, DEFAULTS.gold_table, DEFAULTS.predictions_table):
+        spark.range(3).write.parquet(ws.path(name))
+        assert overwrite_table(ws, name, spark.range(5)) == 5
+        assert overwrite_table(ws, name, ws.read(name).where("id > 1")) == 3
+        assert sorted(r.id for r in ws.read(name).collect()) == [2, 3, 4]
+
+
+def test_a_half_written_corrections_store_is_built_again(spark, data_dir):
+    src = os.path.join(data_dir, "odd")
+    days = merges.materialize(station_day.latest_station_days(observations(spark, src)))
+    eff = merges.materialize(corrections.effective_corrections(observation_updates(spark, src)))
+    whole = merges.apply_corrections_by_month(Workspace.fresh(spark).path("store"), days, eff)
+    path = Workspace.fresh(spark).path("store")
+    some = whole.withColumn("month_key", F.year("date") * 100 + F.month("date")).where("month_key % 2 = 0")
+    some.write.partitionBy("month_key").parquet(f"{path}/data")
+    assert merges.apply_corrections_by_month(path, days, eff).exceptAll(whole).count() == 0
+    assert spark.read.parquet(f"{path}/data").count() == whole.count()
+
+
+def test_a_second_stream_may_not_merge_into_a_store(spark, data_dir):
+    readings = observations(spark, os.path.join(data_dir, "odd"))
+    path = Workspace.fresh(spark).path("store")
+    station_days.upsert_batch_merger(path, "first")(readings, 0)
+    with pytest.raises(station_days.ForeignStoreError):
+        station_days.upsert_batch_merger(path, "second")(readings, 0)
+
+
+def test_quarantine_is_replaced_by_a_rerun(spark, data_dir):
+    readings = observations(spark, os.path.join(data_dir, "odd"))
+    ws = Workspace.fresh(spark)
+    for _ in range(2):
+        stored = layers.quarantine(ws, readings)
+    expected = cleaning.rejected_rows(readings)
+    assert stored.count() == expected.count() > 0
+    assert stored.exceptAll(expected).count() == 0
