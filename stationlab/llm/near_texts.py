@@ -27,7 +27,7 @@ from stationlab.llm.texts import scramble, shingle_sets, text_udf
 from stationlab.sources.catalog import materialize
 
 #: Most sets of one block of a tile.
-BLOCK = 512
+BLOCK = 2048
 
 #: From this percentage on, parts hold enough shingles to be equal in near copies only.
 PARTS_FROM = 88
