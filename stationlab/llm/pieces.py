@@ -89,61 +89,58 @@ class Pieces:
         return np.where(fits, self.merged[at], _NONE)
 
     def merge(self, words: list[str], key: int, dropout: float) -> np.ndarray:
-        """Merge words of about one length together; a row of ranks for each, padded by _NONE.
+        """Merge words of about one length together; a row of ranks for each, gaps are _NONE.
 
-        ``agenda[w, i]`` is the candidate merge of the pieces i and i + 1 of word w. Each turn
-        takes the best candidate of every word, leftmost first. It is skipped for good if
-        the hash of (key, word, place, piece) falls below ``dropout``.
+        A piece stays in the column of its first character, and ``after`` and ``before`` lead
+        to its neighbours. ``agenda[w, i]`` is the candidate merge of the piece at i of word w
+        with the next one. Each turn takes the best candidate of every word, leftmost first.
+        It is skipped for good if the hash of (key, word, place, piece) falls below ``dropout``.
         """
         lengths = np.array([len(w) for w in words])
-        width = int(lengths.max())
+        width = int(lengths.max()) + 1
         codes = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32)
         filled = np.arange(width) < lengths[:, None]
-        parts = np.full((len(words), width + 1), _NONE, dtype=np.int32)
-        parts[:, :-1][filled] = self.symbol[codes]
-        agenda = np.full((len(words), width + 1), _NONE, dtype=np.int32)
-        joined = filled[:, 1:]
-        agenda[:, : width - 1][joined] = self.merges_of(
-            parts[:, : width - 1][joined], parts[:, 1:width][joined]
-        )
-        place = np.tile(np.arange(width + 1), (len(words), 1))
+        ranks = np.full(filled.shape, _NONE, dtype=np.int32)
+        ranks[filled] = self.symbol[codes]
+        agenda = np.full(filled.shape, _NONE, dtype=np.int32)
+        joined = np.flatnonzero(filled[:, 1:].ravel())
+        joined += joined // (width - 1)
+        parts = ranks.ravel()
+        agenda.ravel()[joined] = self.merges_of(parts[joined], parts[joined + 1])
+        after = np.arange(1, len(parts) + 1, dtype=np.int32)
+        before = np.arange(-1, len(parts) - 1, dtype=np.int32)
         limit = int(dropout * 2**32)
         salt = np.array(
             [crc32(w.encode("utf-8", "surrogatepass"), key) for w in words] if limit else [0],
             dtype=np.int64,
         )
-        columns = np.arange(width + 1)
-        out = parts.copy()
         rows = np.arange(len(words))
         while len(rows):
-            at = agenda.argmin(axis=1)
-            each = np.arange(len(rows))
-            best = agenda[each, at]
-            open_ = best != _NONE
-            if not open_.all():
-                out[rows[~open_]] = parts[~open_]
-                rows, parts, agenda, place = rows[open_], parts[open_], agenda[open_], place[open_]
-                at, best, each = at[open_], best[open_], each[: len(rows)]
-            if limit and len(rows):
-                skip = skipped(salt[rows], best.astype(np.int64), place[each, at], limit)
-                agenda[each[skip], at[skip]] = _NONE
-                each, at, best = each[~skip], at[~skip], best[~skip]
-            if not len(each):
+            todo = agenda.ravel()
+            place = agenda.argmin(axis=1)
+            at = np.arange(len(rows)) * width + place
+            best = todo[at]
+            open_ = np.flatnonzero(best != _NONE)
+            if 2 * len(open_) <= len(rows):
+                rows, agenda = rows[open_], agenda[open_]
                 continue
-            moved = np.minimum(columns + (columns > at[:, None]), width)
-            after = parts[each[:, None], moved]
-            after[np.arange(len(each)), at] = best
-            todo = agenda[each[:, None], moved]
-            for side in (0, -1):
-                i = at + side
-                ok = np.flatnonzero((i >= 0) & (after[np.arange(len(i)), i + 1] != _NONE))
-                todo[np.arange(len(i)), np.maximum(i, 0)] = np.where(
-                    i >= 0, _NONE, todo[:, 0]
-                )
-                todo[ok, i[ok]] = self.merges_of(after[ok, i[ok]], after[ok, i[ok] + 1])
-            parts[each], agenda[each] = after, todo
-            place[each] = place[each[:, None], moved]
-        return out
+            row, place, at, best = rows[open_], place[open_], at[open_], best[open_]
+            todo[at] = _NONE
+            if limit:
+                taken = ~skipped(salt[row], best.astype(np.int64), place, limit)
+                row, place, at, best = row[taken], place[taken], at[taken], best[taken]
+            here = row * width + place
+            shift = at - here
+            gone = after[here]
+            following = after[gone]
+            parts[here], parts[gone], todo[gone + shift] = best, _NONE, _NONE
+            after[here], before[following] = following, here
+            right = np.flatnonzero(parts[following] != _NONE)
+            todo[at[right]] = self.merges_of(best[right], parts[following[right]])
+            left = np.flatnonzero(place > 0)
+            previous = before[here[left]]
+            todo[previous + shift[left]] = self.merges_of(parts[previous], best[left])
+        return ranks
 
     def merge_long(self, word: str, key: int, dropout: float) -> np.ndarray:
         """The same merges of one long word, in time that hardly grows faster than its length."""
