@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 from heapq import heapify, heappop, heappush
 from zlib import crc32
 
@@ -20,11 +19,11 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationlab.llm.texts import text_udf
+from stationlab.llm.texts import kept, text_udf
 from stationlab.llm.token_counts import BLANK, LITERAL_BLANK, default_vocabulary, pre_tokens
 
 #: Most words whose pieces a task remembers; beyond that it starts afresh.
-REMEMBERED = 1_500_000
+REMEMBERED = 500_000
 #: Characters of words merged together; bounds the working arrays.
 TOGETHER = 500_000
 #: Words of more characters, such as texts in scripts without blanks, have a heap as agenda.
@@ -224,10 +223,9 @@ class Pieces:
         return b"".join(map(self.spelled.__getitem__, ids))[1:].decode()
 
 
-@lru_cache(maxsize=2)
 def _pieces(path: str, dropout: float) -> Pieces:
     """One vocabulary for each dropout, as the words it remembers depend on it."""
-    return Pieces(path)
+    return kept((path, dropout), lambda: Pieces(path))
 
 
 def encode_pieces(

@@ -7,7 +7,8 @@ of its own. Null texts count as empty.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Hashable, Iterable, Iterator
+from typing import Any
 
 import numpy as np
 from pyspark.sql import SparkSession
@@ -40,6 +41,21 @@ def text_udf(returns: str):
     return F.pandas_udf(returns)
 
 
+_KEPT: dict[Hashable, Any] = {}
+
+
+def kept(key: Hashable, make: Callable[[], Any]) -> Any:
+    """What a reused Python worker remembers from task to task: one object at a time.
+
+    Asking for another object lets go of the last one, so that a worker does not carry the
+    memory of every operator that it has served.
+    """
+    if key not in _KEPT:
+        _KEPT.clear()
+        _KEPT[key] = make()
+    return _KEPT[key]
+
+
 def powers(base: int, n: int) -> np.ndarray:
     """1, base, base**2, ... modulo 2**64."""
     out = np.full(n, base, dtype=np.uint64)
@@ -125,8 +141,9 @@ def shingle_sets(texts: Iterable[str | None], width: int) -> Iterator[np.ndarray
     """For each text, the sorted distinct hashes of its runs of ``width`` words.
 
     A text with fewer words has its whole word sequence as its only shingle; a text
-    without words has none.
+    without words has none. The worker lets go of what it remembered for other operators.
     """
+    _KEPT.clear()
     for part in encoded(texts):
         words, bounds = words_of(part)
         runs = np.zeros(max(0, len(words) - width + 1), dtype=np.uint64)

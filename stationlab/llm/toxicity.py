@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationlab.llm.sampling import fold, labelled_texts
-from stationlab.llm.texts import text_udf
+from stationlab.llm.texts import kept, text_udf
 
 WINDOW = re.compile(r"[^\W\d_]+")
 LONGEST_WINDOW = 40
@@ -36,7 +36,7 @@ THRESHOLDS = range(SHIFT - 2, SHIFT + 14, 2)
 
 #: Most labelled rows that a fit reads, and most windows a task remembers.
 FIT_ROWS = 6000
-REMEMBERED = 2_000_000
+REMEMBERED = 1_000_000
 
 
 @lru_cache(maxsize=20_000)
@@ -74,6 +74,9 @@ class ToxicityModel:
     def __getstate__(self):
         return self.__dict__ | {"_saved": {}, "_compress": None}
 
+    def digest(self) -> bytes:
+        return blake2b(self.toxic + self.ordinary + self.weights.tobytes()).digest()
+
     def _learn(self, windows: set[str]) -> None:
         if self._compress is None:
             self._compress = _compressor(self.toxic).compress, _compressor(self.ordinary).compress
@@ -162,24 +165,12 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, rows: int = FIT_ROWS)
     return train(drawn["text"].tolist(), drawn["toxic"].to_numpy() == 1)
 
 
-_HELD: dict[bytes, ToxicityModel] = {}
-
-
-def _held(model: ToxicityModel) -> ToxicityModel:
-    """The task's own copy, so that a reused worker keeps the windows it has compressed."""
-    key = blake2b(model.toxic + model.ordinary + model.weights.tobytes()).digest()
-    if key not in _HELD:
-        _HELD.clear()
-        _HELD[key] = model
-    return _HELD[key]
-
-
 def toxicity_score(model: ToxicityModel):
     """A column function: probability that a text is toxic; a null text counts as empty."""
 
     @text_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        own = _held(model)
+        own = kept(model.digest(), lambda: model)
         for texts in batches:
             yield pd.Series(own.score(texts))
 
