@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stationlab.llm import decontamination, html_text, language, pieces, quality, sharding
-from stationlab.llm import token_counts, toxicity
+from stationlab.llm import texts, token_counts, toxicity
 
 ODD_TEXTS = [None, "", " ", "\n\n", "a  b\tc\n d ", "é▁ü ▁", "벨뷁🎉  ", "x" * 3000, "a\x00b"]
 
@@ -55,6 +55,16 @@ def test_both_agendas_merge_alike():
         assert row[row != pieces._NONE].tolist() == alone.tolist()
 
 
+def test_worker_keeps_one_operators_memory():
+    first = texts.kept("a", list)
+    assert texts.kept("a", list) is first
+    texts.kept("b", list)
+    again = texts.kept("a", list)
+    assert again is not first
+    list(texts.shingle_sets(["some words"], 2))
+    assert texts.kept("a", list) is not again
+
+
 def test_token_counts_equal_exhaustive_search(odd_rows):
     scores = token_counts.piece_scores(token_counts.default_vocabulary())
     trie = token_counts.PrefixTrie(scores)
