@@ -193,11 +193,17 @@ def common_shingles(documents: DataFrame, rows: int, width: int) -> np.ndarray:
 
 
 def links_in_tile(classes: list[int], sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """A spanning forest of the links among a tile's sets."""
+    """A spanning forest of the links among a tile's sets.
+
+    The bitmaps are as wide as the largest set asks for, but no wider than four bits for each
+    shingle of an average set. One very long text among many short ones so costs no memory;
+    narrow bitmaps only let more pairs through to the exact intersection.
+    """
     order = sorted(range(len(sets)), key=lambda i: (len(sets[i]), classes[i]))
     classes, sets = [classes[i] for i in order], [sets[i] for i in order]
     sizes = np.array([len(s) for s in sets])
-    bits = max(64, 1 << int(2 * sizes[-1] - 1).bit_length())
+    wanted = min(2 * int(sizes[-1]), 4 * int(sizes.mean()))
+    bits = max(64, 1 << (wanted - 1).bit_length())
     maps = np.zeros((len(sets), bits // 64), dtype=np.uint64)
     for i, s in enumerate(sets):
         row = np.zeros(bits, dtype=np.uint8)
