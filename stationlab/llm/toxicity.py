@@ -28,8 +28,8 @@ from pyspark.sql import functions as F
 from stationlab.llm.sampling import fold, labelled_texts
 from stationlab.llm.texts import kept, text_udf
 
-WINDOW = re.compile(r"[^\W\d_]+")
-LONGEST_WINDOW = 40
+#: A word. Longer runs of letters make several windows, so that none is cut short.
+WINDOW = re.compile(r"[^\W\d_]{1,40}")
 #: Saved bytes are kept within 0 and 31 after adding this.
 SHIFT = 8
 THRESHOLDS = range(SHIFT - 2, SHIFT + 14, 2)
@@ -45,7 +45,7 @@ def _code(character: str) -> bytes:
 
 
 def _spell(window: str) -> bytes:
-    return b"".join(map(_code, f" {window[:LONGEST_WINDOW]} "))
+    return b"".join(map(_code, f" {window} "))
 
 
 #: Ends every window and both dictionaries: zstandard finds no match in the last bytes.
