@@ -10,11 +10,14 @@ Every pair of texts whose shingle sets overlap enough is linked, none is missed:
    tile, hashed bitmaps bound each overlap from above by counting differing bits. Only pairs
    that pass, and that are not connected yet, have their sorted sets intersected.
 4. The links' connected components are the result.
+
+Groups of more sets than one block are first broken up by bitmaps alone, which are a small
+part of the sets' size. Only what stays together is sent to tiles with its whole sets.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -124,15 +127,23 @@ def part_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
 
 
 def describe_sets(width: int):
-    """A column function of a text: its number of shingles and its class, null without any."""
+    """A column function of a text: its number of shingles, its class and its bitmap.
+
+    Class and bitmap are null for a text without shingles.
+    """
 
-    @text_udf("size long, class long")
+    @text_udf("size long, class long, map binary")
     def describe(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
             sets = list(shingle_sets(texts, width))
             classes = [class_of(s) if len(s) else None for s in sets]
+            maps = [bitmap(s, bitmap_bits(len(s))).tobytes() if len(s) else None for s in sets]
             yield pd.DataFrame(
-                {"size": [len(s) for s in sets], "class": pd.array(classes, dtype="Int64")}
+                {
+                    "size": [len(s) for s in sets],
+                    "class": pd.array(classes, dtype="Int64"),
+                    "map": pd.Series(maps, dtype=object),
+                }
             )
 
     return describe
@@ -192,26 +203,31 @@ def common_shingles(documents: DataFrame, rows: int, width: int) -> np.ndarray:
     return np.sort(listed["shingle"].to_numpy(dtype=np.int64).view(np.uint64))
 
 
-def links_in_tile(classes: list[int], sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """A spanning forest of the links among a tile's sets.
+def bitmap(shingles: np.ndarray, bits: int) -> np.ndarray:
+    """Mark each shingle in ``bits`` bits, a power of two of at least 64, by its lowest bits."""
+    row = np.zeros(bits, dtype=np.uint8)
+    row[shingles.view(np.uint64) & np.uint64(bits - 1)] = 1
+    return np.packbits(row).view(np.uint64)
 
-    The bitmaps are as wide as the largest set asks for, but no wider than four bits for each
-    shingle of an average set. One very long text among many short ones so costs no memory;
-    narrow bitmaps only let more pairs through to the exact intersection.
+
+def bitmap_bits(shingles: int) -> int:
+    return max(64, 1 << (2 * shingles - 1).bit_length())
+
+
+def spanning_forest(
+    classes: np.ndarray,
+    sizes: np.ndarray,
+    maps: np.ndarray,
+    percent: int,
+    linked: Callable[[int, int], bool],
+) -> list[tuple[int, int]]:
+    """Pairs that the bitmaps let through and ``linked`` confirms, as few as connect them all.
+
+    The sets are in ascending order of size.
     """
-    order = sorted(range(len(sets)), key=lambda i: (len(sets[i]), classes[i]))
-    classes, sets = [classes[i] for i in order], [sets[i] for i in order]
-    sizes = np.array([len(s) for s in sets])
-    wanted = min(2 * int(sizes[-1]), 4 * int(sizes.mean()))
-    bits = max(64, 1 << (wanted - 1).bit_length())
-    maps = np.zeros((len(sets), bits // 64), dtype=np.uint64)
-    for i, s in enumerate(sets):
-        row = np.zeros(bits, dtype=np.uint8)
-        row[s.view(np.uint64) & np.uint64(bits - 1)] = 1
-        maps[i] = np.packbits(row).view(np.uint64)
-    root = np.arange(len(sets))
+    root = np.arange(len(sizes))
     links = []
-    for i in range(len(sets) - 1):
+    for i in range(len(sizes) - 1):
         last = np.searchsorted(sizes, sizes[i] * 100 // percent, side="right")
         near = np.arange(i + 1, last)
         near = near[root[near] != root[i]]
@@ -221,15 +237,48 @@ def links_in_tile(classes: list[int], sets: list[np.ndarray], percent: int) -> l
         both = sizes[near] + sizes[i]
         most = (both - differing) // 2
         for j in near[100 * most >= percent * (both - most)]:
-            if root[j] == root[i]:
-                continue
-            shared = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
-            if 100 * shared >= percent * (sizes[i] + sizes[j] - shared):
+            if root[j] != root[i] and linked(i, j):
                 links.append((classes[i], classes[j]))
                 root[root == root[j]] = root[i]
     return links
 
 
+def links_in_tile(classes: list[int], sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """A spanning forest of the links among a tile's sets.
+
+    The bitmaps are as wide as the largest set asks for, but no wider than four bits for each
+    shingle of an average set. One very long text among many short ones so costs no memory;
+    narrow bitmaps only let more pairs through to the exact intersection.
+    """
+    order = sorted(range(len(sets)), key=lambda i: (len(sets[i]), classes[i]))
+    classes, sets = [classes[i] for i in order], [sets[i] for i in order]
+    sizes = np.array([len(s) for s in sets])
+    bits = min(bitmap_bits(int(sizes[-1])), bitmap_bits(2 * int(sizes.mean())))
+    maps = np.array([bitmap(s, bits) for s in sets])
+
+    def linked(i: int, j: int) -> bool:
+        shared = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
+        return 100 * shared >= percent * (sizes[i] + sizes[j] - shared)
+
+    return spanning_forest(classes, sizes, maps, percent, linked)
+
+
+def candidates_in_tile(
+    classes: np.ndarray, sizes: np.ndarray, maps: list[bytes], percent: int
+) -> list[tuple[int, int]]:
+    """A spanning forest of the pairs that may be linked as far as their bitmaps tell.
+
+    Wider bitmaps are folded to the narrowest one's width.
+    """
+    order = np.lexsort((classes, sizes))
+    words = min(map(len, maps)) // 8
+    folded = [
+        np.bitwise_or.reduce(np.frombuffer(maps[i], dtype=np.uint64).reshape(-1, words), axis=0)
+        for i in order
+    ]
+    return spanning_forest(classes[order], sizes[order], np.array(folded), percent, lambda i, j: True)
+
+
 def _tiles(members: DataFrame, percent: int) -> DataFrame:
     """Assign each member (group, class, size) to its tiles: column ``tile``.
 
@@ -285,6 +334,36 @@ def _tiles(members: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _closer_groups(members: DataFrame, percent: int) -> DataFrame:
+    """Members (group, class, size, doc_id), with groups of over BLOCK sets broken up.
+
+    In such a group, sets stay together if a chain of pairs connects them whose bitmaps allow
+    a link. Linked sets always do. A set without any such pair has no link and is left out.
+    """
+    large = members.groupBy("group").count().where(F.col("count") > BLOCK).select("group")
+    crowded = members.join(large, "group", "left_semi")
+
+    def compare(tile: pd.DataFrame) -> pd.DataFrame:
+        found = candidates_in_tile(
+            tile["class"].to_numpy(), tile["size"].to_numpy(), tile["map"].tolist(), percent
+        )
+        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+
+    pairs = (
+        _tiles(crowded, percent)
+        .join(crowded.select("class", "size", "map"), "class")
+        .groupBy("group", "tile")
+        .applyInPandas(compare, "a long, b long")
+    )
+    closer = connected_components(pairs).toDF("class", "group")
+    columns = ["group", "class", "size", "doc_id"]
+    return (
+        members.join(large, "group", "left_anti")
+        .select(*columns)
+        .union(crowded.drop("group").join(closer, "class").select(*columns))
+    )
+
+
 def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Link texts whose sets of ``width``-word shingles have a Jaccard index of percent / 100.
 
@@ -298,7 +377,7 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     rows = materialize(
         documents.select(
             "doc_id", F.xxhash64("text").alias("text_key"), describe_sets(width)("text").alias("s")
-        ).select("doc_id", "text_key", F.col("s.size").alias("n_shingles"), "s.class")
+        ).select("doc_id", "text_key", F.col("s.size").alias("n_shingles"), "s.class", "s.map")
     )
     common = np.zeros(0, dtype=np.uint64)
     if percent < PARTS_FROM:
@@ -313,9 +392,14 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     groups = connected_components(shared).toDF("class", "group")
     members = materialize(
         rows.groupBy("class")
-        .agg(F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("size"))
+        .agg(
+            F.min("doc_id").alias("doc_id"),
+            F.min("n_shingles").alias("size"),
+            F.min("map").alias("map"),
+        )
         .join(groups, "class")
     )
+    members = materialize(_closer_groups(members, percent))
     wanted = sized_broadcast(
         members.select(F.col("doc_id").alias("wanted_id")).distinct(), members.count()
     )

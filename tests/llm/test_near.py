@@ -6,6 +6,7 @@ import re
 import numpy as np
 import pytest
 
+from stationlab.llm import near_texts
 from stationlab.llm.components import connected_components
 from stationlab.llm.near_texts import near_duplicates, without_near_duplicates
 from stationlab.llm.near_vectors import near_vectors
@@ -45,8 +46,11 @@ def edited_texts():
     return texts
 
 
-@pytest.mark.parametrize(("width", "percent"), [(3, 90), (5, 80), (1, 50)])
-def test_text_components_equal_brute_force(spark, width, percent):
+@pytest.mark.parametrize(
+    ("width", "percent", "block"), [(3, 90, 2048), (5, 80, 2048), (5, 80, 3), (1, 50, 8)]
+)
+def test_text_components_equal_brute_force(spark, monkeypatch, width, percent, block):
+    monkeypatch.setattr(near_texts, "BLOCK", block)
     texts = edited_texts()
     sets = []
     for text in texts:
