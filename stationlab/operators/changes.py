@@ -1,60 +1,43 @@
-"""Change log between two versions of the station-day table."""
+"""Change log of the station-day table between two arrival times."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationlab.functions.dates import parse_date_text
-from stationlab.operators.station_day import latest_station_days, valid_readings
-from stationlab.sources.catalog import materialize
+from stationlab.operators.station_day import best_reading, valid_readings
 
 COMPARED = ("latitude", "longitude", "elevation", "precipitation", "snowfall", "snow_depth", "qflag")
 
 
-def station_day_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Station-days of ``after`` that are new ('insert') or differ from ``before`` ('update').
+def changes_between(observations: DataFrame, t1, t2) -> DataFrame:
+    """Station-days that readings received in (t1, t2] add ('insert') or change ('update').
 
-    Values compare with null equal to null and NaN equal to NaN.
+    One pass over the readings keeps the preferred reading of each station-day as of both
+    times. Values compare with null equal to null and NaN equal to NaN.
     """
-    old = before.select("station", "date", *[F.col(c).alias(f"old_{c}") for c in COMPARED]).withColumn(
-        "_old", F.lit(True)
+    lo, hi = F.lit(t1).cast("timestamp"), F.lit(t2).cast("timestamp")
+    versions = (
+        valid_readings(observations.where(F.col("received_at") <= hi))
+        .groupBy("station", "day")
+        .agg(
+            F.max(F.when(F.col("received_at") <= lo, best_reading())).alias("old"),
+            F.max(best_reading()).alias("new"),
+        )
     )
-    joined = after.join(old, ["station", "date"], "left")
     same = F.lit(True)
     for c in COMPARED:
-        same = same & F.col(c).eqNullSafe(F.col(f"old_{c}"))
-    change = F.when(F.col("_old").isNull(), F.lit("insert")).when(~same, F.lit("update"))
+        same = same & F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}"))
+    change = F.when(F.col("old").isNull(), F.lit("insert")).when(~same, F.lit("update"))
     return (
-        joined.withColumn("change", change)
+        versions.withColumn("change", change)
         .where(F.col("change").isNotNull())
         .select(
             "station",
-            "date",
+            F.col("day").alias("date"),
             "change",
-            F.col("old_precipitation"),
-            F.col("precipitation").alias("new_precipitation"),
-            "received_at",
+            F.col("old.precipitation").alias("old_precipitation"),
+            F.col("new.precipitation").alias("new_precipitation"),
+            "new.received_at",
         )
     )
-
-
-def changes_between(observations: DataFrame, t1, t2) -> DataFrame:
-    """Change log of the station-day table between arrival times ``t1`` and ``t2``.
-
-    Only station-days with a valid reading received in (t1, t2] can differ, so
-    both versions are rebuilt for those keys alone.
-    """
-    lo, hi = F.lit(t1).cast("timestamp"), F.lit(t2).cast("timestamp")
-    touched = (
-        valid_readings(observations.where((F.col("received_at") > lo) & (F.col("received_at") <= hi)))
-        .select("station", "day")
-        .distinct()
-    )
-    relevant = observations.withColumn("_day", parse_date_text(F.col("date"))).join(
-        touched.withColumnRenamed("day", "_day"), ["station", "_day"], "left_semi"
-    ).drop("_day")
-    relevant = materialize(relevant)
-    before = latest_station_days(relevant.where(F.col("received_at") <= lo))
-    after = latest_station_days(relevant.where(F.col("received_at") <= hi))
-    return station_day_changes(before, after)

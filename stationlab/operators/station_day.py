@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationlab.functions.dates import parse_date_text, seconds_of_day
-from stationlab.operators.cleaning import rejection_reason
+from stationlab.operators.cleaning import elevation_ok, precipitation_ok, required_present
 
 STATION_DAY_COLUMNS = (
     "station",
@@ -30,13 +30,16 @@ STATION_DAY_COLUMNS = (
 
 
 def valid_readings(observations: DataFrame) -> DataFrame:
-    """Raw rows passing every silver check, with ``day`` parsed from the date text."""
-    return observations.where(rejection_reason().isNull()).withColumn(
-        "day", parse_date_text(F.col("date"))
-    )
+    """Raw rows passing every silver check, with ``day`` parsed from the date text.
+
+    The checks are plain conditions, so that the scan can skip row groups by them.
+    """
+    checked = observations.where(required_present() & precipitation_ok() & elevation_ok())
+    return checked.withColumn("day", parse_date_text(F.col("date"))).where(F.col("day").isNotNull())
 
 
-def _best_struct() -> F.Column:
+def best_reading() -> F.Column:
+    """A reading as a struct whose greatest value is the preferred one of its station-day."""
     # Latest received wins; then the greater precipitation (NaN above numbers);
     # then the greater raw date text; the remaining fields only make it total.
     return F.struct(
@@ -59,7 +62,7 @@ def station_day_partials(valid: DataFrame) -> DataFrame:
     ``reports``, which is what the incremental and streaming merges rely on.
     """
     return valid.groupBy("station", "day").agg(
-        F.max(_best_struct()).alias("best"), F.count(F.lit(1)).alias("reports")
+        F.max(best_reading()).alias("best"), F.count(F.lit(1)).alias("reports")
     )
 
 

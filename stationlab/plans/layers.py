@@ -175,7 +175,13 @@ def export_partitioned(gold: DataFrame, target: str) -> None:
     """Write gold rows to ``target`` partitioned by year and month, replacing earlier contents."""
     # Static mode: the whole folder is replaced even if the session overwrites
     # partitions dynamically by default.
-    gold.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("year", "month").parquet(target)
+    (
+        gold.hint("rebalance", "year", "month")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
+        .partitionBy("year", "month")
+        .parquet(target)
+    )
 
 
 def read_partitioned(spark, target: str) -> DataFrame:

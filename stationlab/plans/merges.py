@@ -16,6 +16,11 @@ from stationlab.sources.catalog import Workspace, materialize, overwrite_table,
 STATION_DAYS_TABLE = "station_days"
 
 
+def uncorrected(station_days: DataFrame) -> DataFrame:
+    """Station-days as a correction store first holds them."""
+    return station_days.withColumn("corrected", F.lit(False)).select(*MERGED_COLUMNS)
+
+
 def apply_corrections_in_place(
     ws: Workspace, station_days: DataFrame, corrections: DataFrame, table: str = STATION_DAYS_TABLE, repeat: int = 1
 ) -> DataFrame:
@@ -25,21 +30,20 @@ def apply_corrections_in_place(
     ``corrected`` sticks once set, so every merge after the first changes nothing.
     """
     if not ws.exists(table):
-        overwrite_table(ws, table, apply_corrections(station_days, corrections.limit(0)).select(*MERGED_COLUMNS))
+        overwrite_table(ws, table, uncorrected(station_days))
     for _ in range(repeat):
         merged = materialize(apply_corrections(ws.read(table), corrections).select(*MERGED_COLUMNS))
         overwrite_table(ws, table, merged)
     return ws.read(table)
 
 
-def clustered_by_month(df: DataFrame, month: str = "month_key", within: str = "station") -> DataFrame:
-    """Range-partition rows on (month, station) before a month-partitioned write.
+def clustered_by_month(df: DataFrame, month: str = "month_key") -> DataFrame:
+    """Bring each month's rows together before a write partitioned by month.
 
-    Each task then holds a contiguous slice of months, so the write creates
-    about one file per task and month it covers instead of one per task and
-    month, and a large month is still split across several balanced tasks.
+    The write then creates one file for a small month. Adaptive execution joins small months
+    in one task and splits a large month over several, without a sampling pass.
     """
-    return df.repartitionByRange(month, within)
+    return df.hint("rebalance", month)
 
 
 def _month_key(day) -> F.Column:
@@ -58,10 +62,10 @@ def apply_corrections_by_month(store_path: str, station_days: DataFrame, correct
     data = f"{store_path.rstrip('/')}/data"
     complete = f"{store_path.rstrip('/')}/complete"
     if not path_exists(spark, f"{complete}/_SUCCESS"):
-        base = apply_corrections(station_days, corrections.limit(0)).select(*MERGED_COLUMNS)
-        keyed = clustered_by_month(base.withColumn("month_key", _month_key(F.col("date"))))
+        base = uncorrected(station_days).withColumn("month_key", _month_key(F.col("date")))
         (
-            keyed.write.mode("overwrite")
+            clustered_by_month(base)
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "static")
             .partitionBy("month_key")
             .parquet(data)

@@ -71,8 +71,10 @@ def test_restart_matches_uninterrupted_run(spark, data_dir):
     fp = source_fingerprint(spark, source)
     run_id, run_ts = log.begin(fp)
     log.finish(run_id, run_ts, "bronze", layers.bronze_stage(ws, source, run_ts).rows, fp)
-    partial = silver_transform(ws.read(DEFAULTS.bronze_table)).limit(10)
-    overwrite_table(ws, DEFAULTS.silver_table, merges.materialize(partial))
+    # Folders of layers whose write was stopped before any table pointed to them.
+    unfinished = silver_transform(ws.read(DEFAULTS.bronze_table)).where("month = 1")
+    for table in (DEFAULTS.bronze_table, DEFAULTS.silver_table, DEFAULTS.gold_table, DEFAULTS.predictions_table):
+        unfinished.write.parquet(ws.path(table))
     resumed = restartable_full_refresh(ws, source).first()
     assert resumed == clean
     stamps = {r[0] for r in ws.read(DEFAULTS.bronze_table).select("_ingestion_timestamp").distinct().collect()}

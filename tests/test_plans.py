@@ -52,6 +52,15 @@ def test_station_day_table_has_one_shuffle_and_prunes_columns(spark, source):
     assert scan and "name" not in scan[0].split("ReadSchema:")[-1] and "tmax" not in scan[0]
 
 
+def test_station_day_checks_reach_the_scan(spark, source):
+    spark.conf.set("spark.sql.maxMetadataStringLength", 2000)
+    try:
+        filters = physical(station_day.latest_station_days(observations(spark, source))).split("PushedFilters:")[1]
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert "IsNotNull(station)" in filters and "GreaterThanOrEqual(precipitation" in filters
+
+
 @pytest.mark.parametrize("build", ["silver", "station_days", "gold"])
 def test_no_python_evaluation_in_core_plans(spark, source, build):
     obs = observations(spark, source)
@@ -87,6 +96,7 @@ def test_date_parsing_is_not_repeated_by_pushed_filters(spark, source):
         "rolling_30day_precipitation",
         "wettest_days_top10",
         "duplicate_conflicts",
+        "station_day_changes",
     ],
 )
 def test_queries_read_the_readings_once(spark, source, name):
