@@ -1,9 +1,11 @@
 """Benchmark items in documents, found also when numbers, names or units were changed.
 
-Texts are turned into templates: numbers, units after a number, and names become typed
+Windows of lower-case words are hashed and joined, which finds every passage with an item's
+very words, whatever they are. An item shorter than a window is looked for as a whole.
+
+To find changed passages, too, texts are turned into templates: numbers, units after a number, and names become typed
 placeholders, other words are kept in lower case without punctuation. Windows of template
-words are hashed and joined. Where a window has placeholders, the words behind them are
-compared: one benchmark value must stand for one document value throughout and the other
+words are joined as well. Where they agree, the words behind the placeholders are compared: one benchmark value must stand for one document value throughout and the other
 way round. Everything is expressed in SQL functions.
 """
 
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 from stationlab.llm.components import sized_broadcast
 from stationlab.sources.catalog import materialize
 
-#: Words of a window, and how many of them must be no placeholders.
+#: Words of a window, and how many of a template's must be no placeholders.
 WINDOW = 8
 LEAST_PLAIN = 5
 
@@ -53,18 +55,18 @@ def template_words(text: Column) -> Column:
     )
 
 
-def window_hashes(words: Column) -> Column:
-    """A hash for each run of WINDOW words; none if the text is shorter.
+def window_hashes(words: Column, length: int = WINDOW) -> Column:
+    """A hash for each run of ``length`` words; none if the text is shorter.
 
     The words are bound to a variable first. Inside the loop over the windows, their
     expression would be computed anew for every window.
     """
 
     def hashes(w: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.size(w) - (WINDOW - 1), F.lit(1)))
-        return F.transform(starts, lambda i: F.xxhash64(F.slice(w, i, WINDOW)))
+        starts = F.sequence(F.lit(1), F.greatest(F.size(w) - (length - 1), F.lit(1)))
+        return F.transform(starts, lambda i: F.xxhash64(F.slice(w, i, length)))
 
-    bound = F.filter(F.array(words), lambda w: F.size(w) >= WINDOW)
+    bound = F.filter(F.array(words), lambda w: F.size(w) >= length)
     return F.flatten(F.transform(bound, hashes))
 
 
@@ -72,19 +74,63 @@ def is_placeholder(word: Column) -> Column:
     return word.isin(NUMBER, UNIT, NAME)
 
 
+def replaced_hashes(words: Column, template: Column) -> Column:
+    """A hash of the words of each window that has placeholders in the template.
+
+    A template window without any holds the very words. Together with ``window_hashes`` of
+    the template, these are therefore the hashes of all windows of words.
+    """
+
+    def hashes(text: Column) -> Column:
+        n = F.size(text["words"])
+        slots = F.filter(
+            F.sequence(F.lit(1), n), lambda i: is_placeholder(F.get(text["template"], i - 1))
+        )
+        around = F.transform(
+            slots,
+            lambda i: F.sequence(
+                F.greatest(i - (WINDOW - 1), F.lit(1)), F.least(i, n - (WINDOW - 1))
+            ),
+        )
+        starts = F.array_distinct(F.flatten(around))
+        return F.transform(starts, lambda i: F.xxhash64(F.slice(text["words"], i, WINDOW)))
+
+    both = F.array(F.struct(words.alias("words"), template.alias("template")))
+    bound = F.filter(both, lambda text: F.size(text["words"]) >= WINDOW)
+    return F.flatten(F.transform(bound, hashes))
+
+
 def windows_at(words: str, place: str) -> Column:
     """The window of an array of words at a place counted from 0."""
     return F.slice(F.col(words), F.col(place) + 1, WINDOW)
 
 
-def benchmark_windows(benchmark: DataFrame) -> DataFrame:
-    """``item_id``, ``window``, ``item_words`` and ``slots`` of each window with enough plain
-    words. ``slots`` says for each word whether it is a placeholder."""
+def exact_windows(benchmark: DataFrame) -> DataFrame:
+    """``item_id``, ``window`` and ``length`` of each run of WINDOW lower-case words, or of all
+    words of a shorter item. Items without words have none."""
+    items = benchmark.select("item_id", as_words(unpunctuated(F.col("text"))).alias("words"))
+    whole = F.array(F.xxhash64("words"))
+    hashes = F.when(F.size("words") < WINDOW, whole).otherwise(window_hashes(F.col("words")))
+    return (
+        items.where("words[0] != ''")
+        .select(
+            "item_id",
+            F.explode(hashes).alias("window"),
+            F.least(F.size("words"), F.lit(WINDOW)).alias("length"),
+        )
+        .distinct()
+    )
+
+
+def template_windows(benchmark: DataFrame) -> DataFrame:
+    """``item_id``, ``window``, ``item_words`` and ``slots`` of each window with placeholders and
+    enough plain words. ``slots`` says for each word whether it is a placeholder."""
     text = unpunctuated(F.col("text"))
     items = benchmark.select(
         "item_id", as_words(text).alias("words"), template_words(text).alias("template")
     ).where("words is not null")
     placed = items.select("*", F.posexplode(window_hashes(F.col("template"))).alias("at", "window"))
+    plain = F.size(F.filter("slots", lambda s: ~s))
     return (
         placed.select(
             "item_id",
@@ -92,7 +138,7 @@ def benchmark_windows(benchmark: DataFrame) -> DataFrame:
             windows_at("words", "at").alias("item_words"),
             F.transform(windows_at("template", "at"), is_placeholder).alias("slots"),
         )
-        .where(F.size(F.filter("slots", lambda s: ~s)) >= LEAST_PLAIN)
+        .where((plain >= LEAST_PLAIN) & (plain < WINDOW))
         .distinct()
     )
 
@@ -114,42 +160,59 @@ def leaked_items(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Returns ``doc_id``, ``text_key`` (a hash of the text, which tells repeated ids apart),
     ``item_id``, ``n_windows`` (the item's distinct windows found) and ``verbatim`` (whether
-    one of them has the item's very words). Null texts, and texts or items of fewer than
-    WINDOW words, are in no pair: so few words cannot be told from chance.
+    one of them has the item's very words, in upper or lower case). An item of fewer than
+    WINDOW words is a single window. Null texts, and items without words, are in no pair.
     """
     documents = documents.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
-    wanted = materialize(benchmark_windows(benchmark))
-    hashes = wanted.select("window", F.exists("slots", lambda s: s).alias("open")).distinct()
-    template = template_words(unpunctuated(F.col("text")))
+    exact = materialize(exact_windows(benchmark))
+    changeable = materialize(template_windows(benchmark))
+    lengths = exact.select("length").distinct().where(F.col("length") < WINDOW)
+    shorter = sorted(r.length for r in lengths.collect())
+    hashes = exact.select("window", F.lit(False).alias("open")).union(
+        changeable.select("window", F.lit(True))
+    )
+    bare = documents.where("text is not null").select(
+        "doc_id", "text_key", unpunctuated(F.col("text")).alias("bare")
+    )
+    words = bare.select(
+        "doc_id",
+        "text_key",
+        as_words(F.col("bare")).alias("words"),
+        template_words(F.col("bare")).alias("template"),
+    )
+    windows = F.concat(
+        window_hashes(F.col("template")),
+        replaced_hashes(F.col("words"), F.col("template")),
+        *(window_hashes(F.col("words"), length) for length in shorter),
+    )
     found = materialize(
-        documents.where("text is not null")
-        .select("doc_id", "text_key", F.posexplode(window_hashes(template)).alias("at", "window"))
-        .join(sized_broadcast(hashes, wanted.count()), "window")
+        words.select("doc_id", "text_key", F.explode(windows).alias("window"))
+        .join(sized_broadcast(hashes.distinct(), exact.count() + changeable.count()), "window")
+        .distinct()
     )
-    same = found.where("not open").join(wanted.drop("slots"), "window")
-    same = same.select("doc_id", "text_key", "item_id", "window", F.lit(True).alias("verbatim"))
-    places = (
-        found.where("open")
-        .groupBy("doc_id", "text_key")
-        .agg(F.collect_set(F.struct("at", "window")).alias("places"))
-        .toDF("found_id", "found_key", "places")
+    same = (
+        found.where("not open")
+        .join(exact, "window")
+        .select("doc_id", "text_key", "item_id", "window", F.lit(True).alias("verbatim"))
     )
+    similar = found.where("open").select("doc_id", "text_key").distinct()
     changed = (
         documents.join(
-            sized_broadcast(places, found.count()),
+            sized_broadcast(similar.toDF("found_id", "found_key"), similar.count()),
             F.col("doc_id").eqNullSafe(F.col("found_id")) & (F.col("text_key") == F.col("found_key")),
+            "left_semi",
         )
-        .select("doc_id", "text_key", as_words(unpunctuated(F.col("text"))).alias("words"), "places")
-        .select("*", F.inline("places"))
-        .withColumn("doc_words", windows_at("words", "at"))
-        .join(wanted, "window")
-        .where(consistent("item_words", "doc_words", "slots"))
+        .select("doc_id", "text_key", unpunctuated(F.col("text")).alias("bare"))
         .select(
             "doc_id",
             "text_key",
-            "item_id",
-            "window",
-            (F.col("item_words") == F.col("doc_words")).alias("verbatim"),
+            as_words(F.col("bare")).alias("words"),
+            F.posexplode(window_hashes(template_words(F.col("bare")))).alias("at", "window"),
+        )
+        .join(sized_broadcast(changeable, changeable.count()), "window")
+        .where(consistent("item_words", windows_at("words", "at"), "slots"))
+        .select(
+            "doc_id", "text_key", "item_id", F.xxhash64("item_words"), F.lit(False).alias("verbatim")
         )
     )
     return (

@@ -164,9 +164,24 @@ def test_leaks_with_changed_values(spark):
     documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     leaks = decontamination.leaked_items(documents, benchmark).collect()
-    assert {(r.doc_id, r.item_id) for r in leaks} == {(0, 1), (1, 1), (2, 1)}
+    assert {(r.doc_id, r.item_id) for r in leaks} == {(0, 1), (1, 1), (2, 1), (6, 3)}
     kept = decontamination.without_leaks(documents, benchmark)
-    assert sorted(r.doc_id for r in kept.collect()) == [3, 4, 5, 6]
+    assert sorted(r.doc_id for r in kept.collect()) == [3, 4, 5]
+
+
+def leaks_of(spark, texts, items):
+    """Pairs of places in both lists."""
+    found = decontamination.leaked_items(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+        spark.createDataFrame(list(enumerate(items)), "item_id long, text string"),
+    )
+    return {(r.doc_id, r.item_id) for r in found.where("verbatim").collect()}
+
+
+def test_copies_of_short_items_and_of_many_numbers(spark):
+    items = ["Compute 12 times 7 plus 30 minus 4 times 9 plus 2", "What is 6 times 7?", "", "?!"]
+    texts = [f"He asked: {items[0]}. Nobody knew", "So what is 6 times 7", "what is 6 times 8", "", "."]
+    assert leaks_of(spark, texts, items) == {(0, 0), (1, 1)}
 
 
 def test_slots_must_agree(spark):
