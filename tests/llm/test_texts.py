@@ -184,6 +184,11 @@ def test_copies_of_short_items_and_of_many_numbers(spark):
     assert leaks_of(spark, texts, items) == {(0, 0), (1, 1)}
 
 
+def test_copies_in_other_letter_case(spark):
+    item = "We saw that Anna met Boris near Paris while Clara left Rome with David for Berlin"
+    assert leaks_of(spark, [item.lower(), item.upper(), item], [item]) == {(0, 0), (1, 0), (2, 0)}
+
+
 def test_slots_must_agree(spark):
     """One benchmark value that stands for two values in the document is another question."""
     items = [(1, "from 5 to 5 go all the red boats and ships")]
