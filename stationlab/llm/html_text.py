@@ -152,8 +152,10 @@ class _Blocks(HTMLParser):
             return
         _, marked, article, silent = self.open[-1]
         names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower()
-        hinted = not MARKS.isdisjoint(re.split(r"[^a-z]+", names))
-        if tag in ("article", "main"):
+        # Compound names on an article, such as "has-sidebar", tell of what is around or in it.
+        whole = tag in ("article", "main")
+        hinted = not MARKS.isdisjoint(names.split() if whole else re.split(r"[^a-z]+", names))
+        if whole:
             marked, article = hinted or (marked and article), True
         elif hinted or (tag in MARKED_TAGS and not (tag == "header" and article)):
             marked = True

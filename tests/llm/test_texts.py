@@ -146,6 +146,13 @@ def test_page_text():
     assert [html_text.main_text(p) for p in (None, "", "<p", "<nav>x</nav>")] == [""] * 4
 
 
+def test_article_with_compound_class_names():
+    text = "The river rose by two metres in one night and flooded the lower part of the town."
+    inner = f'<article class="post tag-search"><p>{text}</p></article>'
+    assert html_text.main_text(f'<main class="has-sidebar">{inner}</main>') == text
+    assert html_text.main_text(f'<article class="first comment"><p>{text}</p></article>') == ""
+
+
 def test_leaks_with_changed_values(spark):
     question = (
         "A train leaves the station with {a} wagons and later {b} more join while {c} of the "
