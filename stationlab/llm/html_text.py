@@ -95,12 +95,19 @@ MARKS = set(
 )
 MARKED_TAGS = {"nav", "footer", "aside", "form", "header", "dialog", "menu"}
 SILENT = set(
-    "head script style noscript template svg math iframe object select textarea button".split()
+    "head script style noscript template svg iframe object select textarea button".split()
 )
 INLINE = set(
     """a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q
     rp rt ruby s samp small span strike strong sub sup time tt u var wbr br input""".split()
 )
+#: Formulas are part of the sentence that they stand in.
+INLINE |= set(
+    """math annotation annotation-xml maction maligngroup malignmark menclose merror mfenced
+    mfrac mglyph mi mlabeledtr mlongdiv mmultiscripts mn mo mover mpadded mphantom mprescripts
+    mroot mrow ms mscarries mscarry msgroup msline mspace msqrt msrow mstack mstyle msub msubsup
+    msup mtable mtd mtext mtr munder munderover none semantics""".split()
+)
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 

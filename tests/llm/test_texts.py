@@ -153,6 +153,12 @@ def test_article_with_compound_class_names():
     assert html_text.main_text(f'<article class="first comment"><p>{text}</p></article>') == ""
 
 
+def test_formulas_stay_in_their_sentence():
+    formula = "<math><mrow><msup><mi>x</mi><mn>2</mn></msup><mo>=</mo><mn>4</mn></mrow></math>"
+    page = f"<article><p>The equation {formula} has two solutions.</p></article>"
+    assert html_text.main_text(page) == "The equation x2=4 has two solutions."
+
+
 def test_leaks_with_changed_values(spark):
     question = (
         "A train leaves the station with {a} wagons and later {b} more join while {c} of the "
