@@ -46,6 +46,17 @@ def test_dropout_varies_pieces_and_decodes(odd_rows, documents):
         assert back.where("not c.lossless or back != coalesce(text, '')").count() == 0
 
 
+def test_dropout_varies_within_a_text():
+    vocabulary = pieces.Pieces(token_counts.default_vocabulary())
+    whole = vocabulary.encode(["the"])[0].tolist()
+    assert len(whole) == 1
+    text = "the " * 2000
+    ids = vocabulary.encode([text], 0, 0.1)[0]
+    assert 0.7 < (ids == whole[0]).sum() / 2000 < 0.95
+    assert vocabulary.decode(ids.tolist()) == text
+    assert vocabulary.encode(["x", text], 0, 0.1)[1].tolist() == ids.tolist()
+
+
 def test_both_agendas_merge_alike():
     vocabulary = pieces.Pieces(token_counts.default_vocabulary())
     words = ["▁understanding"[:12], "▁representation"[:12], "qqqqzzzzxxxx"]
