@@ -10,22 +10,34 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from stationlab.llm.components import sized_broadcast
 from stationlab.sources.catalog import checkpoint_root
 
-#: Bytes of text of a bucket, on average.
+#: Bytes of records of a bucket, on average.
 BUCKET_BYTES = 16_000_000
+#: Bytes that a record takes besides its values, and those of a value of fixed size.
+ROW_BYTES, VALUE_BYTES = 32, 8
+
+
+def record_bytes(records: DataFrame) -> Column:
+    """About the bytes of a record, from all its columns; nested values by their length as text."""
+    size = F.lit(ROW_BYTES + VALUE_BYTES * len(records.columns)).cast("long")
+    for field in records.schema:
+        value = F.col("`" + field.name.replace("`", "``") + "`")
+        if isinstance(field.dataType, (ArrayType, MapType, StructType)):
+            value = value.cast("string")
+        elif not isinstance(field.dataType, (StringType, BinaryType)):
+            continue
+        size += F.coalesce(F.octet_length(value), F.lit(0))
+    return size
 
 
 def write_shuffled(
-    records: DataFrame,
-    path: str,
-    seed: int = 0,
-    text: str = "text",
-    bucket_bytes: int = BUCKET_BYTES,
+    records: DataFrame, path: str, seed: int = 0, bucket_bytes: int = BUCKET_BYTES
 ) -> None:
     """Write the records to ``path``, a new folder, as buckets shuffled within.
 
@@ -33,7 +45,7 @@ def write_shuffled(
     them, so that rows which are equal in every column spread over the buckets, too. The
     output has the columns ``bucket``, ``place`` (from 0 within the bucket) and ``record``.
     """
-    total = records.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    total = records.agg(F.sum(record_bytes(records))).first()[0] or 0
     buckets = int(total // bucket_bytes) + 1
     scattered = (
         records.select(F.struct("*").alias("record"))

@@ -224,6 +224,16 @@ def test_slots_must_agree(spark):
     assert [r.doc_id for r in leaks.collect()] == [1]
 
 
+def test_rows_without_text_spread_over_buckets(spark, tmp_path):
+    empty = spark.range(2000).select("id", F.lit(None).cast("string").alias("text"))
+    wide = spark.range(20).select(F.lit("").alias("text"), F.array_repeat("id", 2000).alias("more"))
+    for name, table in (("empty", empty), ("wide", wide)):
+        sharding.write_shuffled(table, str(tmp_path / name), bucket_bytes=10_000)
+        stored = spark.read.parquet(str(tmp_path / name))
+        assert stored.count() == table.count()
+        assert stored.select("bucket").distinct().count() > 5
+
+
 @pytest.mark.parametrize("shards", [1, 7, 24])
 def test_shards_hold_every_row_once(spark, odd_rows, documents, tmp_path, shards):
     for name, table in (("odd", odd_rows), ("documents", documents), ("none", odd_rows.limit(0))):
