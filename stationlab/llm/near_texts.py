@@ -22,7 +22,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationlab.llm.components import connected_components, sized_broadcast
@@ -364,6 +364,21 @@ def _closer_groups(members: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def shared_keys(keyed: DataFrame) -> DataFrame:
+    """Links (a, b) from each class to the smallest one with the same key.
+
+    ``keyed`` has ``class`` and its array of ``keys``. The smallest class is aggregated before
+    it is joined, so a key of very many classes is no single task's work.
+    """
+    keys = keyed.select("class", F.explode("keys").alias("key"))
+    lowest = keys.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high"))
+    return (
+        keys.join(lowest.where("low < high"), "key")
+        .where("class != low")
+        .select(F.col("class").alias("a"), F.col("low").alias("b"))
+    )
+
+
 def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Link texts whose sets of ``width``-word shingles have a Jaccard index of percent / 100.
 
@@ -382,14 +397,10 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     common = np.zeros(0, dtype=np.uint64)
     if percent < PARTS_FROM:
         common = common_shingles(documents, rows.count(), width)
-    shared = (
-        documents.select(keys_of_sets(width, percent, common)("text").alias("k"))
-        .select("k.class", F.explode("k.keys").alias("key"))
-        .withColumn("first", F.first("class").over(Window.partitionBy("key").orderBy("class")))
-        .where("class != first")
-        .select(F.col("class").alias("a"), F.col("first").alias("b"))
+    keys = materialize(
+        documents.select(keys_of_sets(width, percent, common)("text").alias("k")).select("k.*")
     )
-    groups = connected_components(shared).toDF("class", "group")
+    groups = connected_components(shared_keys(keys)).toDF("class", "group")
     members = materialize(
         rows.groupBy("class")
         .agg(

@@ -122,3 +122,10 @@ def test_vector_links_equal_brute_force(spark):
     assert found == {
         i: (n, lowest[r], lowest[r] == i) for i, n, r in zip(ids, links, root, strict=True)
     }
+
+
+def test_common_key_is_not_sorted_in_one_task(spark):
+    rows = [(5, [1, 2]), (3, [1]), (9, [2, 7]), (4, [8]), (3, [1]), (6, [])]
+    links = near_texts.shared_keys(spark.createDataFrame(rows, "class long, keys array<long>"))
+    assert {tuple(r) for r in links.collect()} == {(5, 3), (9, 5)}
+    assert "Window" not in links._jdf.queryExecution().toString()
