@@ -225,9 +225,9 @@ def leaked_items(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 def without_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``documents``, all columns, that hold no passage of the benchmark."""
     leaks = materialize(leaked_items(documents, benchmark).select("doc_id", "text_key").distinct())
-    side = sized_broadcast(leaks.toDF("_id", "_key"), leaks.count())
-    same = documents["doc_id"].eqNullSafe(F.col("_id")) & (
-        F.xxhash64(documents["text"]) == F.col("_key")
+    side = sized_broadcast(leaks.toDF("id", "key"), leaks.count())
+    same = documents["doc_id"].eqNullSafe(side["id"]) & (
+        F.xxhash64(documents["text"]) == side["key"]
     )
     return documents.join(side, same, "left_anti")
 

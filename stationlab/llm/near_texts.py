@@ -467,8 +467,8 @@ def without_near_duplicates(documents: DataFrame, width: int = 5, percent: int =
     found = materialize(near_duplicates(documents, width, percent))
 
     def matching(keys: DataFrame, how: str, of: DataFrame) -> DataFrame:
-        side = sized_broadcast(keys.toDF("_id", "_key"), keys.count())
-        same = of["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(of["text"]) == F.col("_key"))
+        side = sized_broadcast(keys.toDF("id", "key"), keys.count())
+        same = of["doc_id"].eqNullSafe(side["id"]) & (F.xxhash64(of["text"]) == side["key"])
         return of.join(side, same, how)
 
     rest = matching(

@@ -61,14 +61,14 @@ def _habits(texts: list[bytes]) -> np.ndarray:
 
 
 def feature_matrix(texts: list[bytes]) -> np.ndarray:
-    """Shares of the hashed byte triples and the habits, for fitting."""
-    rows = []
+    """Shares of the hashed byte triples and the habits, for fitting: one array, filled in place."""
+    out = np.empty((len(texts), BUCKETS + EXTRA), dtype=np.float32)
     for part in chunks(texts):
         buckets, bounds = _triples(texts[part])
-        for a, b in zip(bounds[:-1], bounds[1:], strict=True):
-            rows.append(np.bincount(buckets[a:b], minlength=BUCKETS).astype(np.float32) / (b - a))
-    habits = [_habits(texts[part]) for part in chunks(texts)]
-    return np.hstack([np.array(rows, dtype=np.float32), np.vstack(habits)])
+        for i, (a, b) in enumerate(zip(bounds[:-1], bounds[1:], strict=True), part.start):
+            out[i, :BUCKETS] = np.bincount(buckets[a:b], minlength=BUCKETS) / (b - a)
+        out[part, BUCKETS:] = _habits(texts[part])
+    return out
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -83,14 +83,18 @@ class OrdinalModel:
     cuts: np.ndarray
 
     @classmethod
-    def fit(cls, x: np.ndarray, grades: np.ndarray, turns: int = 400, penalty: float = 1e-4):
-        """Maximum likelihood with a small squared penalty, by full-batch Adam steps."""
+    def fit(cls, z: np.ndarray, grades: np.ndarray, turns: int = 400, penalty: float = 1e-4):
+        """Maximum likelihood with a small squared penalty, by full-batch Adam steps.
+
+        ``z``, the largest object of a fit, is standardised in place.
+        """
         top = int(grades.max()) if len(grades) else 0
         if top < 1:
             raise ValueError("graded ratings need at least two grades, 0 and 1")
-        scale = x.std(axis=0) + np.float32(1e-4)
-        middle = x.mean(axis=0)
-        z = (x - middle) / scale
+        middle = z.mean(axis=0)
+        z -= middle
+        scale = np.sqrt(np.einsum("ij,ij->j", z, z) / len(z)) + np.float32(1e-4)
+        z /= scale
         above = np.array([(grades > k).mean() for k in range(top)]).clip(1e-4, 1 - 1e-4)
         cuts = -np.log(above / (1 - above))
         gaps = np.log(np.maximum(np.diff(cuts), 1e-3))
@@ -142,9 +146,19 @@ class OrdinalModel:
 
 
 def fit_quality(documents: DataFrame, ratings: DataFrame, rows: int = FIT_ROWS) -> OrdinalModel:
-    """Fit on at most ``rows`` rows of ``ratings`` (doc_id, grade: 0, 1, ... without nulls)."""
+    """Fit on at most ``rows`` rows of ``ratings`` (doc_id, grade: 0, 1, ... without nulls).
+
+    Without any document there is nothing to rate, and the model gives grade 0. Documents
+    without ratings of at least two grades raise an error.
+    """
     drawn = labelled_texts(documents, ratings, rows)
-    return OrdinalModel.fit(feature_matrix(as_bytes(drawn["text"])), drawn["grade"].to_numpy(int))
+    if drawn.empty and documents.isEmpty():
+        return OrdinalModel(np.zeros(BUCKETS + EXTRA), np.full(1, np.inf))
+    grades = drawn["grade"].to_numpy(int)
+    texts = as_bytes(drawn.pop("text"))
+    features = feature_matrix(texts)
+    del texts, drawn
+    return OrdinalModel.fit(features, grades)
 
 
 def rate_quality(model: OrdinalModel, grade: int = 1):
