@@ -125,4 +125,16 @@ class LeastSquares:
         return cls(intercept, beta, list(features))
 
 
+def logistic_sums(x: np.ndarray, y: np.ndarray, beta: np.ndarray) -> np.ndarray:
+    """What one Newton step needs from some rows: log-likelihood, gradient and Hessian, in a row.
+
+    ``x`` has a leading column of ones; ``y`` is 0 or 1. Sums of disjoint rows can be added.
+    """
+    score = x @ beta
+    p = 1 / (1 + np.exp(-np.clip(score, -700, 700)))
+    likelihood = (y * score - np.logaddexp(0, score)).sum()
+    hessian = (x * (p * (1 - p))[:, None]).T @ x
+    return np.concatenate([[likelihood], x.T @ (y - p), hessian.ravel()])
+
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationlab.functions.dates import parse_date_text
-from stationlab.models import evaluation
+from stationlab.models import evaluation, wetness
 from stationlab.models.linear import FittedModel, regression_metrics
 from stationlab.models.split import with_holdout_label
 from stationlab.operators import (
@@ -41,6 +41,15 @@ def _observations_path(source_dir: str) -> str:
     return f"{source_dir.rstrip('/')}/{tables.OBSERVATIONS}.parquet"
 
 
+def _stored_gold(spark: SparkSession, source_dir: str) -> Workspace:
+    """A new namespace with the bronze, silver and gold tables of the folder's observations."""
+    ws = Workspace.fresh(spark)
+    layers.bronze_stage(ws, _observations_path(source_dir), layers.run_timestamp())
+    layers.silver_stage(ws)
+    layers.gold_stage(ws)
+    return ws
+
+
 def _refreshed(spark: SparkSession, source_dir: str) -> Workspace:
     ws = Workspace.fresh(spark)
     layers.full_refresh(ws, _observations_path(source_dir))
@@ -67,11 +76,7 @@ def silver_clean(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def gold_features_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """Silver rows turned into the fifteen model-ready gold columns."""
-    ws = Workspace.fresh(spark)
-    layers.bronze_stage(ws, _observations_path(source_dir), layers.run_timestamp())
-    layers.silver_stage(ws)
-    layers.gold_stage(ws)
-    return ws.read(DEFAULTS.gold_table)
+    return _stored_gold(spark, source_dir).read(DEFAULTS.gold_table)
 
 
 def precipitation_model(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -403,11 +408,12 @@ def station_climate_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def holdout_split(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every gold row labelled train or test for the 80/20 holdout."""
-    ws = Workspace.fresh(spark)
-    layers.bronze_stage(ws, _observations_path(source_dir), layers.run_timestamp())
-    layers.silver_stage(ws)
-    layers.gold_stage(ws)
-    return with_holdout_label(ws.read(DEFAULTS.gold_table), 42, 0.2)
+    return with_holdout_label(_stored_gold(spark, source_dir).read(DEFAULTS.gold_table), 42, 0.2)
+
+
+def wet_day_probability_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Chance of precipitation for the held-out gold rows."""
+    return wetness.wet_day_probabilities(_stored_gold(spark, source_dir).read(DEFAULTS.gold_table))
 
 
 # -- incremental loads, change logs and exports -------------------------------
@@ -457,10 +463,7 @@ def station_day_changes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def export_gold_partitioned(spark: SparkSession, source_dir: str) -> DataFrame:
     """Gold rows exported to a year/month partitioned folder, counted back from the folder."""
-    ws = Workspace.fresh(spark)
-    layers.bronze_stage(ws, _observations_path(source_dir), layers.run_timestamp())
-    layers.silver_stage(ws)
-    layers.gold_stage(ws)
+    ws = _stored_gold(spark, source_dir)
     target = ws.path("gold_export")
     layers.export_partitioned(ws.read(DEFAULTS.gold_table), target)
     return layers.read_partitioned(spark, target).groupBy("year", "month").agg(F.count(F.lit(1)).alias("rows"))
