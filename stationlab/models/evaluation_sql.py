@@ -211,3 +211,48 @@ SELECT (SELECT count(*) FROM observations) AS bronze_rows, (SELECT count(*) FROM
   (SELECT count(*) FROM gold) AS gold_rows, m.rows AS prediction_rows, m.rmse, m.mae, m.r2
 FROM m"""
 )
+
+_ERRORS = """count(p) AS scored_rows, avg(a - p) AS mean_error, sqrt(avg(pow(a - p, 2))) AS rmse, avg(abs(a - p)) AS mae,
+  CASE WHEN min(a) < max(a) THEN 1 - avg(pow(a - p, 2)) / var_pop(a) END AS r2"""
+
+REFRESH_DIAGNOSTICS = _PREDICTIONS + """,
+slices AS (
+  SELECT station, year, month, 1 AS g, NULL::DOUBLE AS a, NULL::DOUBLE AS p FROM gold
+  UNION ALL SELECT station, year, month, 0, actual_precipitation, predicted_precipitation FROM predictions
+)
+""" + "\nUNION ALL\n".join(
+    f"SELECT '{scope}' AS scope, CAST({value} AS VARCHAR) AS value, CAST(sum(g) AS BIGINT) AS gold_rows, {_ERRORS} FROM slices GROUP BY 1, 2"
+    for scope, value in (("all", "'all'"), ("station", "station"), ("year", "year"), ("month", "month"))
+)
+
+BASELINE_COMPARISON = _PREDICTIONS + """,
+guesses AS (
+  SELECT actual_precipitation AS a, predicted_precipitation AS model,
+    (SELECT avg(precipitation) FROM train) AS overall_mean,
+    (SELECT avg(precipitation) FROM train t WHERE t.month = p.month) AS by_month,
+    (SELECT avg(precipitation) FROM train t WHERE t.month = p.month AND t.station = p.station) AS by_station
+  FROM predictions p
+),
+filled AS (
+  SELECT a, model, overall_mean, coalesce(by_month, overall_mean) AS month_mean,
+    coalesce(by_station, by_month, overall_mean) AS station_month_mean
+  FROM guesses
+),
+methods AS (UNPIVOT filled ON model, overall_mean, month_mean, station_month_mean INTO NAME method VALUE p),
+errors AS (SELECT method, count(*) AS rows, avg(pow(a - p, 2)) AS mse, avg(abs(a - p)) AS mae FROM methods GROUP BY method)
+SELECT method, rows, sqrt(mse) AS rmse, mae,
+  CASE WHEN base > 0 THEN 1 - mse / base END AS skill
+FROM errors, (SELECT mse AS base FROM errors WHERE method = 'overall_mean')"""
+
+STATION_YEAR_FORECAST = (
+    _GOLD
+    + _fit("bucket < 8000")
+    + f""",
+days AS (
+  SELECT station, CAST(d AS DATE) AS date, latitude, longitude, elevation
+  FROM stations, range(DATE '2025-01-01', DATE '2026-01-01', INTERVAL 1 DAY) r(d)
+  WHERE latitude BETWEEN -90 AND 90 AND isfinite(longitude) AND elevation > -500 AND elevation < 9000
+),
+features AS ({GOLD_SELECT.replace("precipitation\nFROM silver", "0 AS g FROM days")})
+SELECT station, date, {prediction(_FEATURES)} AS predicted_precipitation FROM features, coefs c"""
+)

@@ -20,9 +20,10 @@ from stationlab.models.linear import EmptyTrainingSetError, moment_aggregates, u
 from stationlab.models.split import with_holdout_label
 from stationlab.settings import DEFAULTS
 
-#: A fit ends when its last step moved no row's log odds by more.
+#: A fit ends when its last step moved no row's log odds by more, or when it explains every
+#: row to within as much. Chances that only tend to 0 or 1 get next to them in all steps.
 CLOSE = 1e-5
-MOST_STEPS = 100
+MOST_STEPS = 40
 
 
 @dataclass
@@ -93,11 +94,11 @@ def _newton(rows: DataFrame, used: list[str], mean, scale, beta: np.ndarray, ext
                 x = np.ones((len(batch), k))
                 x[:, 1:] = (batch[used].to_numpy(float) - mean) / scale
                 total += logistic_sums(x, batch["wet"].to_numpy(float), at)
-            yield pd.DataFrame([total], columns=names)
+            yield pd.DataFrame({"sums": [total]})
 
-        names = [f"s{i}" for i in range(1 + k + k * k)]
-        parts = rows.select(*used, "wet").mapInPandas(add, ", ".join(f"{n} double" for n in names))
-        return np.array(parts.agg(*[F.sum(n) for n in names]).first(), dtype=float)
+        parts = rows.select(*used, "wet").mapInPandas(add, "sums array<double>")
+        totals = parts.select(F.posexplode("sums")).groupBy("pos").agg(F.sum("col").alias("total"))
+        return np.array([r.total for r in totals.orderBy("pos").collect()])
 
     likelihood, step = -np.inf, np.zeros(k)
     for _ in range(MOST_STEPS):
@@ -109,7 +110,7 @@ def _newton(rows: DataFrame, used: list[str], mean, scale, beta: np.ndarray, ext
         likelihood = found[0]
         step = np.linalg.pinv(found[1 + k :].reshape(k, k), hermitian=True) @ found[1 : 1 + k]
         beta = beta + step
-        if np.abs(step) @ extent < CLOSE:
+        if np.abs(step) @ extent < CLOSE or -likelihood < CLOSE:
             break
     return beta
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationlab.functions.dates import parse_date_text, seconds_of_day
+from stationlab.functions.numeric import is_finite
 from stationlab.operators.cleaning import elevation_ok, precipitation_ok, required_present
 
 STATION_DAY_COLUMNS = (
@@ -66,6 +67,19 @@ def station_day_partials(valid: DataFrame) -> DataFrame:
     )
 
 
+def latest_readings(observations: DataFrame, *measures: str) -> DataFrame:
+    """``station``, ``day``, ``precipitation`` and further measures of each station-day's reading.
+
+    Chosen as in ``latest_station_days``. Readings that are equal in arrival, precipitation and
+    date text go by the greater measures, in their order; missing and non-finite ones count
+    least. Only the named columns are shuffled.
+    """
+    ranked = [F.when(is_finite(F.col(m)), F.col(m)).alias(m) for m in measures]
+    best = F.struct("received_at", "precipitation", F.col("date").alias("date_text"), *ranked)
+    kept = valid_readings(observations).groupBy("station", "day").agg(F.max(best).alias("best"))
+    return kept.select("station", "day", "best.precipitation", *[f"best.{m}" for m in measures])
+
+
 def station_days_from_partials(partials: DataFrame) -> DataFrame:
     return partials.select(
         "station",

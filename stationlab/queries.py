@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationlab.functions.dates import parse_date_text
-from stationlab.models import evaluation, wetness
+from stationlab.models import diagnostics, evaluation, wetness
 from stationlab.models.linear import FittedModel, regression_metrics
 from stationlab.models.split import with_holdout_label
 from stationlab.operators import (
@@ -24,7 +24,10 @@ from stationlab.operators import (
     cleaning,
     climate,
     corrections,
+    indices,
     percentiles,
+    reconciliation,
+    repair,
     sampling,
     series,
     spatial,
@@ -120,6 +123,13 @@ def silver_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
     return layers.quarantine(Workspace.fresh(spark), tables.observations(spark, source_dir))
 
 
+def recover_rejected_readings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quarantined readings made usable with the registry's help, as stored."""
+    ws = Workspace.fresh(spark)
+    layers.quarantine(ws, tables.observations(spark, source_dir))
+    return repair.store_recovered(ws, layers.QUARANTINE_TABLE, tables.stations(spark, source_dir))
+
+
 def rejection_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw readings per validation outcome and surplus rows of repeated raw keys."""
     return cleaning.rejection_summary(tables.observations(spark, source_dir))
@@ -310,6 +320,11 @@ def apply_observation_updates(spark: SparkSession, source_dir: str) -> DataFrame
     )
 
 
+def annual_climate_indices(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly counts of heavy, frost, ice and summer days and precipitation extremes per station."""
+    return indices.annual_climate_indices(tables.observations(spark, source_dir))
+
+
 def stratified_station_day_sample(spark: SparkSession, source_dir: str) -> DataFrame:
     """A repeatable one-percent sample stratified by country and calendar month."""
     days = climate.with_country(_station_days(spark, source_dir), tables.stations(spark, source_dir))
@@ -352,6 +367,17 @@ def feature_correlation_matrix(spark: SparkSession, source_dir: str) -> DataFram
     return evaluation.feature_correlation_matrix(_gold(spark, source_dir))
 
 
+def model_baseline_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Test errors of the precipitation model beside those of simple averages."""
+    return diagnostics.compare_with_baselines(_refreshed(spark, source_dir))
+
+
+def station_year_forecast(spark: SparkSession, source_dir: str, year: int = 2025) -> DataFrame:
+    """Daily precipitation that the saved model predicts for every registered station in a year."""
+    model = FittedModel.load(layers.model_path(_refreshed(spark, source_dir)))
+    return diagnostics.forecast_year(model, tables.stations(spark, source_dir), year)
+
+
 def residuals_by_station(spark: SparkSession, source_dir: str) -> DataFrame:
     """Test errors of the stored model per station."""
     return evaluation.residuals_by_station(_refreshed(spark, source_dir).read(DEFAULTS.predictions_table))
@@ -440,6 +466,15 @@ def incremental_bronze_append(spark: SparkSession, source_dir: str) -> DataFrame
     return incremental.read_bronze_folder(spark, path)
 
 
+def bronze_source_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Readings lost, doubled or altered on their way into incrementally appended bronze, by month."""
+    ws = Workspace.fresh(spark)
+    path = ws.path("bronze_increments")
+    obs = tables.observations(spark, source_dir)
+    incremental.run_windows(incremental.append_bronze_window, obs, path, _arrival_cutoffs(obs), layers.run_timestamp)
+    return reconciliation.reconcile_by_month(obs, incremental.read_bronze_folder(spark, path))
+
+
 def incremental_station_day_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     """The unique station-day table kept current by merging arrival windows."""
     ws = Workspace.fresh(spark)
