@@ -29,6 +29,11 @@ STATION_DAY_COLUMNS = (
     "reports",
 )
 
+STATION_DAY_SCHEMA = (
+    "station string, date date, latitude double, longitude double, elevation double, precipitation double, "
+    "snowfall double, snow_depth double, qflag string, received_at timestamp, reports bigint"
+)
+
 
 def valid_readings(observations: DataFrame) -> DataFrame:
     """Raw rows passing every silver check, with ``day`` parsed from the date text.

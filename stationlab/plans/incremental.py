@@ -8,12 +8,13 @@ dynamic partition overwrite, so rerunning or restarting a window replaces
 that partition instead of appending twice. A log of finished windows (the
 high-water marks) lets a rerun of a finished window skip entirely.
 
-Station-day merge: the unique station-day table is stored partitioned by the
-month of the day. A window's readings are reduced to per-station-day partials
-(the preferred row and a report count) and combined with the stored rows of
-the months they touch; only those months are rewritten. Each rewritten
-partition records the cutoff it has absorbed, so a restarted window skips
-months it already merged and never counts a report twice.
+Station-day merge: the unique station-day table is stored by the month of the
+day. A window's readings are reduced to per-station-day partials (the preferred
+row and a report count) and combined with the stored rows of the months they
+touch; only those months are rewritten. All of them are published in one step,
+together with the cutoff they go up to. The next window begins there, so no
+report is counted twice, wherever a run stopped and whatever cutoff the next
+one has.
 """
 
 from __future__ import annotations
@@ -24,10 +25,15 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from stationlab.operators.station_day import STATION_DAY_COLUMNS, station_day_partials, valid_readings
-from stationlab.plans.merges import clustered_by_month, materialize
-from stationlab.sources.catalog import read_parquet_if_exists
+from stationlab.operators.station_day import (
+    STATION_DAY_COLUMNS,
+    STATION_DAY_SCHEMA,
+    station_day_partials,
+    valid_readings,
+)
 from stationlab.settings import DEFAULTS
+from stationlab.sources.catalog import read_parquet_if_exists
+from stationlab.sources.months import MonthStore, month_key
 
 BRONZE_APPEND_COLUMNS = DEFAULTS.source_columns + ("received_at", "_ingestion_timestamp", "_source_table")
 
@@ -114,10 +120,6 @@ def read_bronze_folder(spark: SparkSession, bronze_path: str) -> DataFrame:
     return spark.read.parquet(f"{bronze_path}/data").select(*BRONZE_APPEND_COLUMNS)
 
 
-def _month_key(day) -> F.Column:
-    return (F.year(day) * 100 + F.month(day)).cast("int")
-
-
 def _stored_partials(stored: DataFrame) -> DataFrame:
     return stored.select(
         "station",
@@ -137,8 +139,8 @@ def _stored_partials(stored: DataFrame) -> DataFrame:
     )
 
 
-def _store_rows(partials: DataFrame, mark: int) -> DataFrame:
-    """Station-day rows plus what later merges need: the raw date text and the absorbed mark."""
+def _store_rows(partials: DataFrame) -> DataFrame:
+    """Station-day rows plus the raw date text, which later merges need."""
     return partials.select(
         "station",
         F.col("day").alias("date"),
@@ -152,79 +154,54 @@ def _store_rows(partials: DataFrame, mark: int) -> DataFrame:
         "best.received_at",
         F.col("reports").cast("long").alias("reports"),
         F.col("best.date_text").alias("date_text"),
-        F.lit(mark).cast("long").alias("applied_through"),
-        _month_key(F.col("day")).alias("month_key"),
+        month_key("day").alias("month_key"),
     )
 
 
 def merge_station_day_partials(fresh: DataFrame, store_path: str, mark: int) -> int:
-    """Upsert per-station-day partials into the month-partitioned store.
+    """Upsert per-station-day partials into the station-day store.
 
-    ``mark`` increases with every merge (a window cutoff or a stream batch id).
-    A month already holding this mark has absorbed these partials, so a
-    replayed merge skips it and no report is counted twice. Returns the
-    number of months rewritten.
+    ``mark`` increases with every merge (a window cutoff or a stream batch id). A store that
+    has this mark holds these partials already, so a replayed merge changes nothing. Returns
+    the number of months rewritten.
     """
-    spark = fresh.sparkSession
-    # The new partials can be recomputed from their source, so caching them is
-    # enough; the merged result below reads partitions it then overwrites, so
-    # it must be checkpointed instead.
-    fresh = fresh.withColumn("month_key", _month_key(F.col("day"))).persist(StorageLevel.MEMORY_AND_DISK)
+    store = MonthStore(fresh.sparkSession, store_path)
+    done = store.mark()
+    if done is not None and done >= mark:
+        return 0
+    # Used twice, and cheap to recompute from the source where an executor is lost.
+    fresh = fresh.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return _merge_months(spark, fresh, store_path, mark)
+        months = [r[0] for r in fresh.select(month_key("day")).distinct().collect()]
+        stored = store.read(months)
+        combined = fresh if stored is None else fresh.unionByName(_stored_partials(stored))
+        merged = combined.groupBy("station", "day").agg(F.max("best").alias("best"), F.sum("reports").alias("reports"))
+        store.publish(_store_rows(merged), mark, months)
+        return len(months)
     finally:
         fresh.unpersist()
 
 
-def _merge_months(spark: SparkSession, fresh: DataFrame, store_path: str, mark: int) -> int:
-    months = [r[0] for r in fresh.select("month_key").distinct().collect()]
-    if not months:
-        return 0
-    data_path = f"{store_path}/data"
-    stored = read_parquet_if_exists(spark, data_path)
-    combined = fresh
-    if stored is not None:
-        touched = stored.where(F.col("month_key").isin(months))
-        done = {
-            r[0]
-            for r in touched.groupBy("month_key").agg(F.max("applied_through").alias("t")).collect()
-            if r[1] is not None and r[1] >= mark
-        }
-        months = [m for m in months if m not in done]
-        if not months:
-            return 0
-        old = _stored_partials(touched.where(F.col("month_key").isin(months))).withColumn(
-            "month_key", _month_key(F.col("day"))
-        )
-        combined = fresh.where(F.col("month_key").isin(months)).unionByName(old)
-    merged = combined.groupBy("station", "day").agg(F.max("best").alias("best"), F.sum("reports").alias("reports"))
-    out = materialize(_store_rows(merged, mark))
-    (
-        clustered_by_month(out)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("month_key")
-        .parquet(data_path)
-    )
-    return len(months)
-
-
 def merge_station_day_window(
-    observations: DataFrame, store_path: str, previous: Instant | None, cutoff: Instant, run_ts: datetime
+    observations: DataFrame, store_path: str, previous: Instant | None, cutoff: Instant, run_ts: datetime | None = None
 ) -> int:
-    """Upsert the station-days touched by one arrival window; returns the months rewritten."""
-    spark = observations.sparkSession
-    marks_path = f"{store_path}/_marks"
-    if _covered(finished_through(spark, marks_path), cutoff):
-        return 0
+    """Upsert the station-days touched by one arrival window; returns the months rewritten.
+
+    The window begins where the stored readings end, if that is after ``previous``.
+    """
+    done = MonthStore(observations.sparkSession, store_path).mark()
+    if done is not None:
+        previous = done if previous is None else max(done, as_micros(previous))
+        if previous >= as_micros(cutoff):
+            return 0
     fresh = station_day_partials(valid_readings(_window(observations, previous, cutoff)))
-    months = merge_station_day_partials(fresh, store_path, as_micros(cutoff))
-    _record(spark, marks_path, cutoff, months, run_ts)
-    return months
+    return merge_station_day_partials(fresh, store_path, as_micros(cutoff))
 
 
 def read_station_day_store(spark: SparkSession, store_path: str) -> DataFrame:
-    return spark.read.parquet(f"{store_path}/data").select(*STATION_DAY_COLUMNS)
+    """The stored station-days; an empty table before the first merge that brought any."""
+    stored = MonthStore(spark, store_path).read()
+    return spark.createDataFrame([], STATION_DAY_SCHEMA) if stored is None else stored.select(*STATION_DAY_COLUMNS)
 
 
 def run_windows(step, observations: DataFrame, path: str, cutoffs, run_ts_factory) -> None:

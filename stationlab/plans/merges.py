@@ -1,8 +1,7 @@
 """Merging into stored tables without a transactional table format.
 
-A merged result that reads the table it replaces is first materialised with
-a reliable ``checkpoint()`` (in the session's shared checkpoint folder), which
-cuts its lineage to the old files; only then is the table overwritten.
+A whole table is written to a new folder and switched to. A table of months keeps the months
+that a merge does not touch, and publishes the others together.
 """
 
 from __future__ import annotations
@@ -11,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationlab.operators.corrections import MERGED_COLUMNS, apply_corrections
-from stationlab.sources.catalog import Workspace, materialize, overwrite_table, path_exists
+from stationlab.sources.catalog import Workspace, materialize, overwrite_table
+from stationlab.sources.months import MonthStore, month_key
 
 STATION_DAYS_TABLE = "station_days"
 
@@ -37,54 +37,19 @@ def apply_corrections_in_place(
     return ws.read(table)
 
 
-def clustered_by_month(df: DataFrame, month: str = "month_key") -> DataFrame:
-    """Bring each month's rows together before a write partitioned by month.
-
-    The write then creates one file for a small month. Adaptive execution joins small months
-    in one task and splits a large month over several, without a sampling pass.
-    """
-    return df.hint("rebalance", month)
-
-
-def _month_key(day) -> F.Column:
-    return (F.year(day) * 100 + F.month(day)).cast("int")
-
-
 def apply_corrections_by_month(store_path: str, station_days: DataFrame, corrections: DataFrame) -> DataFrame:
-    """Merge corrections into a month-partitioned station-day store, rewriting touched months only.
+    """Merge corrections into a station-day store, rewriting the months that they address.
 
-    The store is created from ``station_days`` when absent, and again when its first write
-    did not end. Only the months the
-    corrections address are read, merged and replaced (dynamic partition
-    overwrite); the merge is idempotent, so a rerun after a failure is safe.
+    The store is created from ``station_days`` unless it is there already. The merge is
+    idempotent, and all its months appear at once, so it can stop at any point and run again.
     """
-    spark = corrections.sparkSession
-    data = f"{store_path.rstrip('/')}/data"
-    complete = f"{store_path.rstrip('/')}/complete"
-    if not path_exists(spark, f"{complete}/_SUCCESS"):
-        base = uncorrected(station_days).withColumn("month_key", _month_key(F.col("date")))
-        (
-            clustered_by_month(base)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "static")
-            .partitionBy("month_key")
-            .parquet(data)
-        )
-        spark.range(1).write.mode("overwrite").parquet(complete)
-    keyed = corrections.withColumn("month_key", _month_key(F.col("date")))
-    months = [r[0] for r in keyed.select("month_key").distinct().collect()]
+    store = MonthStore(corrections.sparkSession, store_path)
+    base = uncorrected(station_days).withColumn("month_key", month_key("date"))
+    if store.mark() is None:
+        store.publish(base, mark=0)
+    months = [r[0] for r in corrections.select(month_key("date")).distinct().collect()]
     if months:
-        stored = spark.read.parquet(data).where(F.col("month_key").isin(months)).drop("month_key")
-        merged = materialize(
-            apply_corrections(stored, keyed.drop("month_key"))
-            .select(*MERGED_COLUMNS)
-            .withColumn("month_key", _month_key(F.col("date")))
-        )
-        (
-            clustered_by_month(merged)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("month_key")
-            .parquet(data)
-        )
-    return spark.read.parquet(data).select(*MERGED_COLUMNS)
+        stored = store.read(months) or base.limit(0)
+        merged = apply_corrections(stored.drop("month_key"), corrections).select(*MERGED_COLUMNS)
+        store.publish(merged.withColumn("month_key", month_key("date")), store.mark() + 1, months)
+    return (store.read() or base.limit(0)).select(*MERGED_COLUMNS)

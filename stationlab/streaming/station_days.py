@@ -2,36 +2,19 @@
 
 Each micro-batch's valid readings are reduced to per-station-day partials
 (the preferred row and a report count) and upserted into the month-partitioned
-station-day store. Every rewritten month records the batch id it absorbed, so
-a batch replayed after a failure skips the months it already merged and no
-report is counted twice. No lateness limit applies: a year-late reading still
+station-day store. The months of a batch appear together with its id, so a
+batch replayed after a failure is known to be merged and no report is counted
+twice. No lateness limit applies: a year-late reading still
 replaces an older one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from stationlab.operators.station_day import station_day_partials, valid_readings
 from stationlab.plans.incremental import merge_station_day_partials, read_station_day_store
-from stationlab.sources.catalog import read_parquet_if_exists
-
-
-class ForeignStoreError(RuntimeError):
-    """A stream would merge into a store that another stream's batches have built."""
-
-
-def _claim(spark: SparkSession, store_dir: str, owner: str) -> None:
-    """Record the stream that builds a store, or check that it is this one."""
-    path = f"{store_dir}/_owner"
-    known = read_parquet_if_exists(spark, path)
-    if known is None:
-        spark.createDataFrame([(owner,)], "owner string").coalesce(1).write.parquet(path)
-    elif (builder := known.first()[0]) != owner:
-        raise ForeignStoreError(
-            f"{store_dir} was built by the stream with checkpoint {builder}; batches of {owner} "
-            "count from 0 again and would be taken for merged ones. Use a new store."
-        )
+from stationlab.streaming.owners import ForeignStoreError, claim
 
 
 def upsert_batch_merger(store_dir: str, owner: str | None = None):
@@ -39,7 +22,7 @@ def upsert_batch_merger(store_dir: str, owner: str | None = None):
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         if owner is not None:
-            _claim(batch.sparkSession, store_dir, owner)
+            claim(batch.sparkSession, store_dir, owner)
         merge_station_day_partials(station_day_partials(valid_readings(batch)), store_dir, batch_id)
 
     return merge
@@ -51,4 +34,4 @@ def station_day_stream_writer(readings: DataFrame, store_dir: str, checkpoint_di
     )
 
 
-__all__ = ["station_day_stream_writer", "upsert_batch_merger", "read_station_day_store"]
+__all__ = ["ForeignStoreError", "station_day_stream_writer", "upsert_batch_merger", "read_station_day_store"]

@@ -5,6 +5,7 @@ import os
 import time
 
 import pytest
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from stationlab.operators import cleaning, corrections, station_day
@@ -139,16 +140,71 @@ def test_leftovers_of_a_killed_write_block_no_table(spark):
         assert sorted(r.id for r in ws.read(name).collect()) == [2, 3, 4]
 
 
-def test_a_half_written_corrections_store_is_built_again(spark, data_dir):
+class StoppedError(Exception):
+    """Stands for a process that dies."""
+
+
+def stop_before_publishing(monkeypatch):
+    """Let the next merge write all its files, but die before readers are told of them."""
+
+    def die(self, *args, **kwargs):
+        raise StoppedError
+
+    monkeypatch.setattr(SparkSession, "createDataFrame", die)
+
+
+def test_a_stopped_merge_leaves_the_old_months(spark, data_dir, monkeypatch):
+    """The run after the stop has a later cutoff, and still counts every report once."""
+    obs = observations(spark, os.path.join(data_dir, "odd"))
+    path = Workspace.fresh(spark).path("store")
+    incremental.merge_station_day_window(obs, path, None, CUTS[1])
+    before = merges.materialize(incremental.read_station_day_store(spark, path))
+    with monkeypatch.context() as patched, pytest.raises(StoppedError):
+        stop_before_publishing(patched)
+        incremental.merge_station_day_window(obs, path, CUTS[1], CUTS[2])
+    after = incremental.read_station_day_store(spark, path)
+    assert after.exceptAll(before).count() == 0 and before.exceptAll(after).count() == 0
+    incremental.merge_station_day_window(obs, path, CUTS[1], CUTS[3])
+    # A caller that lost count of its windows repeats one with a later end.
+    incremental.merge_station_day_window(obs, path, CUTS[2], CUTS[3] + dt.timedelta(days=1))
+    got, expected = incremental.read_station_day_store(spark, path), station_day.latest_station_days(obs)
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_a_half_written_corrections_store_is_built_again(spark, data_dir, monkeypatch):
     src = os.path.join(data_dir, "odd")
     days = merges.materialize(station_day.latest_station_days(observations(spark, src)))
     eff = merges.materialize(corrections.effective_corrections(observation_updates(spark, src)))
-    whole = merges.apply_corrections_by_month(Workspace.fresh(spark).path("store"), days, eff)
+    whole = merges.materialize(merges.apply_corrections_by_month(Workspace.fresh(spark).path("store"), days, eff))
+    path = Workspace.fresh(spark).path("store")
+    with monkeypatch.context() as patched, pytest.raises(StoppedError):
+        stop_before_publishing(patched)
+        merges.apply_corrections_by_month(path, days, eff)
+    again = merges.apply_corrections_by_month(path, days, eff)
+    assert again.exceptAll(whole).count() == 0 and whole.exceptAll(again).count() == 0
+
+
+def test_corrections_stay_without_success_files(spark, data_dir, monkeypatch):
+    """Some clusters write no _SUCCESS files; a later merge must still find the store."""
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    try:
+        src = os.path.join(data_dir, "odd")
+        days = merges.materialize(station_day.latest_station_days(observations(spark, src)))
+        eff = merges.materialize(corrections.effective_corrections(observation_updates(spark, src)))
+        path = Workspace.fresh(spark).path("store")
+        once = merges.apply_corrections_by_month(path, days, eff)
+        corrected = once.where("corrected").count()
+        assert merges.apply_corrections_by_month(path, days, eff.limit(0)).where("corrected").count() == corrected > 0
+    finally:
+        conf.unset("mapreduce.fileoutputcommitter.marksuccessfuljobs")
+
+
+def test_empty_stores(spark, data_dir):
+    obs = observations(spark, os.path.join(data_dir, "odd")).limit(0)
     path = Workspace.fresh(spark).path("store")
-    some = whole.withColumn("month_key", F.year("date") * 100 + F.month("date")).where("month_key % 2 = 0")
-    some.write.partitionBy("month_key").parquet(f"{path}/data")
-    assert merges.apply_corrections_by_month(path, days, eff).exceptAll(whole).count() == 0
-    assert spark.read.parquet(f"{path}/data").count() == whole.count()
+    assert incremental.merge_station_day_window(obs, path, None, CUTS[0]) == 0
+    assert incremental.read_station_day_store(spark, path).columns == list(station_day.STATION_DAY_COLUMNS)
 
 
 def test_a_second_stream_may_not_merge_into_a_store(spark, data_dir):

@@ -99,3 +99,12 @@ def test_station_day_batch_replay_counts_reports_once(spark, data_dir, base):
     got = station_days.read_station_day_store(spark, f"{base}/store")
     exp = station_day.latest_station_days(obs)
     assert got.exceptAll(exp).count() == 0 and exp.exceptAll(got).count() == 0
+
+
+def test_late_rows_of_one_stream_are_safe_from_another(spark, data_dir, base):
+    obs = observations(spark, os.path.join(data_dir, "odd"))
+    daily.daily_batch_merger(f"{base}/store", f"{base}/late", owner="first")(obs, 0)
+    late = spark.read.parquet(f"{base}/late").count()
+    with pytest.raises(station_days.ForeignStoreError):
+        daily.daily_batch_merger(f"{base}/store", f"{base}/late", owner="second")(obs.limit(5), 0)
+    assert spark.read.parquet(f"{base}/late").count() == late > 0
