@@ -62,27 +62,91 @@ LABELLED_BLOCKS = """
  1 0.00   1 0.00   1 1.00  0 1 0  1
  3 0.00  15 0.00   4 0.80  0 1 0  1
  2 0.00   0 0.00   9 0.40  0 1 1  1
- 5 1.00  70 0.00   3 1.00  0 1 0  0
- 3 1.00   5 1.00   0 0.00  0 1 0  0
-10 0.90  40 0.00   8 0.90  0 1 0  0
- 1 1.00   0 0.00   1 1.00  0 0 0  0
- 4 0.00   0 0.00   1 1.00  0 0 0  0
- 5 0.00   2 1.00   3 1.00  0 0 0  0
- 7 0.00   4 0.00   5 0.50  0 0 0  0
- 9 0.00   1 1.00   6 0.00  0 0 0  0
- 8 0.00  60 0.00   3 1.00  0 0 0  0
- 3 0.00  50 0.00   2 1.00  0 0 1  0
-12 0.80  50 0.00  60 0.00  0 0 0  0
+ 1 0.00   0 0.00   0 0.00  1 0 0  0
+ 5 1.00  70 0.00   3 1.00  0 1 0  1
+ 1 1.00   1 1.00   0 0.00  0 1 0  1
+ 1 1.00  60 0.00   1 1.00  0 1 0  1
+ 2 1.00   1 1.00   2 1.00  0 1 0  1
+ 3 1.00   5 1.00   0 0.00  0 1 0  1
+10 0.90  40 0.00   8 0.90  0 1 0  1
+ 4 1.00  30 0.00  25 0.00  0 0 0  1
+12 0.80  50 0.00  60 0.00  0 0 0  1
+ 5 1.00   9 0.00   7 0.00  0 0 0  1
+ 2 1.00   3 0.00  90 0.00  0 0 0  1
+20 0.90  14 0.00   4 0.00  0 0 0  1
+ 3 1.00  80 0.10   2 0.00  0 0 0  1
+ 1 1.00   2 0.00   3 0.00  0 0 0  1
+ 3 1.00   2 1.00  40 0.00  0 0 0  0
+ 3 1.00   1 1.00   3 0.00  0 0 0  0
+ 8 0.70  30 0.80  12 0.00  0 0 0  0
+ 1 1.00   4 1.00  90 0.00  0 0 0  0
+30 0.90   9 0.80   2 0.00  0 0 0  0
+ 2 1.00  60 0.90   5 0.10  0 0 0  0
+ 2 1.00  30 0.00   1 1.00  0 0 0  0
+ 4 1.00   3 0.00   9 1.00  0 0 0  0
+15 0.90  90 0.00  20 0.80  0 0 0  0
+ 1 1.00   5 0.00  40 0.90  0 0 0  0
+ 3 1.00  14 0.10   2 0.70  0 0 0  0
+ 1 1.00   1 1.00   1 1.00  0 0 0  0
+ 2 1.00   1 1.00   2 1.00  0 0 0  0
 25 0.70  20 0.80  30 0.75  0 0 0  0
 35 0.60   6 1.00   9 1.00  0 0 0  0
- 8 0.00   1 1.00  70 0.00  0 0 1  1
- 5 0.00  60 0.00  90 0.00  0 0 1  1
+ 1 1.00   0 0.00   1 1.00  0 0 0  0
+ 3 1.00   0 0.00   0 0.00  0 0 0  0
+ 2 1.00   0 0.00  50 0.00  0 0 0  0
+ 6 1.00   0 0.00   3 0.00  0 0 0  0
+ 1 0.00   0 0.00   0 0.00  0 0 0  1
+ 4 0.00   6 0.00   5 0.00  0 0 0  1
+ 3 0.00  12 0.00   8 0.10  0 0 0  1
+ 5 0.00   0 0.00  40 0.00  0 0 0  1
+ 8 0.00  60 0.00   0 0.00  0 0 0  1
+ 9 0.00   1 1.00   6 0.00  0 0 0  1
+ 2 0.00   3 1.00  30 0.00  0 0 0  1
 65 0.00   8 0.00  50 0.00  0 0 0  1
 40 0.05  65 0.00  70 0.00  0 0 0  1
-80 0.00   3 1.00   4 0.50  0 0 0  1
 28 0.00  12 0.00   6 0.00  0 0 0  1
- 6 0.00  50 0.00  60 0.00  0 0 0  1
- 9 0.00  70 0.00  40 0.00  0 0 0  1
+70 0.00   9 1.00   3 0.00  0 0 0  1
+ 4 0.00  40 0.90   0 0.00  0 0 0  1
+ 8 0.00   1 1.00  70 0.00  0 0 1  1
+ 2 0.00   0 0.00   6 0.00  0 0 1  1
+ 5 0.00  60 0.00  90 0.00  0 0 1  1
+ 1 0.00   2 1.00   3 0.00  0 0 1  1
+ 8 0.00  60 0.00   3 1.00  0 0 0  1
+ 3 0.00  15 0.00   1 1.00  0 0 0  1
+14 0.10  30 0.00   1 1.00  0 0 0  1
+ 2 0.00   4 0.00  20 0.80  0 0 0  1
+60 0.00   3 0.00   2 1.00  0 0 0  1
+ 5 0.00  90 0.10   6 0.90  0 0 0  1
+ 3 0.00  50 0.00   2 1.00  0 0 1  0
+ 4 0.00   1 1.00   2 1.00  0 0 1  0
+ 1 0.00   8 0.00   5 1.00  0 0 1  0
+ 6 0.00   0 0.00   1 1.00  0 0 1  0
+ 2 0.00  90 0.00   9 0.80  0 0 1  0
+ 9 0.00  20 0.00   3 0.90  0 0 1  0
+ 4 0.00   0 0.00   1 1.00  0 0 0  0
+ 5 0.00   2 1.00   3 1.00  0 0 0  0
+ 8 0.00   1 1.00   2 0.90  0 0 0  0
+ 1 0.00  30 0.90   4 1.00  0 0 0  0
+ 9 0.00   0 0.00  20 0.80  0 0 0  0
+ 3 0.00   6 0.80  50 0.70  0 0 0  0
+16 0.00   0 0.00   3 1.00  0 0 0  1
+25 0.00   3 1.00   1 1.00  0 0 0  1
+80 0.00   3 1.00   4 0.80  0 0 0  1
+30 0.00  20 0.90  40 0.70  0 0 0  1
+14 0.00   1 1.00   9 1.00  0 0 0  1
+ 7 0.00   5 0.00   8 1.00  0 0 0  1
+ 6 0.00   9 0.00   2 0.90  0 0 0  1
+10 0.00   3 0.10   4 1.00  0 0 0  1
+ 2 0.00   2 0.00   1 1.00  0 0 0  1
+11 0.00  70 0.00  30 1.00  0 0 0  1
+ 1 0.00  25 0.00  12 1.00  0 0 0  1
+ 4 0.00  45 0.10   3 0.80  0 0 0  1
+ 5 0.00  70 1.00   3 1.00  0 0 0  0
+ 2 0.00   2 1.00   1 1.00  0 0 0  0
+11 0.00   5 1.00   8 1.00  0 0 0  0
+ 7 0.00  90 0.80   2 0.90  0 0 0  0
+ 1 0.00   3 1.00  60 1.00  0 0 0  0
+10 0.00  12 0.90   5 0.70  0 0 0  0
 """
 
 #: Words of class, id and role attributes, and tags, that mark what stands around an article.
@@ -94,9 +158,14 @@ MARKS = set(
     sharing sidebar signup skip social sponsor sponsored subscribe toolbar widget""".split()
 )
 MARKED_TAGS = {"nav", "footer", "aside", "form", "header", "dialog", "menu"}
+#: Parts of names that tell of a state of the page, such as "has-sidebar" or "search-enabled".
+STATES = set("has with no without is enabled disabled active inactive on off".split())
+#: Tags whose text is not shown or not read. But for the head, they stand within a line.
 SILENT = set(
-    "head script style noscript template svg iframe object select textarea button".split()
+    "head title script style noscript template svg iframe object select textarea button".split()
 )
+#: A page may leave out the tags that end the head and begin the body.
+HEAD_TAGS = set("head title base link meta script style noscript template".split())
 INLINE = set(
     """a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q
     rp rt ruby s samp small span strike strong sub sup time tt u var wbr br input""".split()
@@ -108,6 +177,8 @@ INLINE |= set(
     mroot mrow ms mscarries mscarry msgroup msline mspace msqrt msrow mstack mstyle msub msubsup
     msup mtable mtd mtext mtr munder munderover none semantics""".split()
 )
+#: A tag that the page's end cuts off; it is no text.
+UNFINISHED = re.compile(r"<[a-zA-Z/!?][^<>]*\Z")
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 
@@ -132,7 +203,9 @@ class _Blocks(HTMLParser):
         self.open: list[tuple[str, bool, bool, bool]] = [("", False, False, False)]
         self.parts: list[str] = []
         self.linked = 0
-        self.in_link = self.heading = False
+        #: How many elements were open where the current link began; 0 outside links.
+        self.link_at = 0
+        self.heading = False
 
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
@@ -144,29 +217,36 @@ class _Blocks(HTMLParser):
         self.parts, self.linked, self.heading = [], 0, False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in HEAD_TAGS:
+            self.leave("head")
         if tag == "a":
-            self.in_link = True
+            self.link_at = len(self.open) if dict(attrs).get("href") is not None else 0
         if tag == "br":
             self.parts.append(" ")
         if tag in VOID or tag in INLINE:
             return
+        _, marked, article, silent = self.open[-1]
+        if tag in SILENT:
+            self.open.append((tag, marked, article, True))
+            return
         self.end_block()
-        if tag in ("body", "p", "li") or tag in HEADINGS:
+        if tag in ("p", "li") or tag in HEADINGS:
             if self.open[-1][0] == tag:
-                self.open.pop()
+                self.close_from(len(self.open) - 1)
         if tag in ("html", "body"):
-            self.open = [("", False, False, False)]
+            self.close_from(1)
             return
         _, marked, article, silent = self.open[-1]
-        names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower()
-        # Compound names on an article, such as "has-sidebar", tell of what is around or in it.
+        names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower().split()
+        # Compound names on an article tell of what is around or in it.
         whole = tag in ("article", "main")
-        hinted = not MARKS.isdisjoint(names.split() if whole else re.split(r"[^a-z]+", names))
+        parts = [{name} if whole else set(re.split(r"[^a-z]+", name)) for name in names]
+        hinted = any(name & MARKS and not name & STATES for name in parts)
         if whole:
             marked, article = hinted or (marked and article), True
         elif hinted or (tag in MARKED_TAGS and not (tag == "header" and article)):
             marked = True
-        self.open.append((tag, marked, article, silent or tag in SILENT))
+        self.open.append((tag, marked, article, silent))
         self.heading = tag in HEADINGS
 
     def finish(self) -> None:
@@ -174,29 +254,36 @@ class _Blocks(HTMLParser):
         super().close()
         self.end_block()
 
+    def close_from(self, i: int) -> None:
+        """End the open elements from the i-th on, and a link that began inside them."""
+        del self.open[i:]
+        if i < self.link_at:
+            self.link_at = 0
+
     def leave(self, tag: str) -> None:
         for i in range(len(self.open) - 1, 0, -1):
             if self.open[i][0] == tag:
-                del self.open[i:]
+                self.close_from(i)
                 return
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
-            self.in_link = False
+            self.link_at = 0
         if tag not in INLINE and tag not in VOID:
-            self.end_block()
+            if tag not in SILENT:
+                self.end_block()
             self.leave(tag)
 
     def handle_data(self, data: str) -> None:
         if not self.open[-1][3]:
             self.parts.append(data)
-            if self.in_link:
+            if self.link_at:
                 self.linked += len(data.split())
 
 
 def text_blocks(html: str | None) -> list[Block]:
     parser = _Blocks()
-    parser.feed(html or "")
+    parser.feed(UNFINISHED.sub("", html or ""))
     parser.finish()
     return parser.blocks
 
@@ -211,7 +298,7 @@ def block_features(blocks: list[Block]) -> np.ndarray:
     )
 
 
-def grow_tree(x: np.ndarray, y: np.ndarray, depth: int = 6):
+def grow_tree(x: np.ndarray, y: np.ndarray, depth: int = 9):
     """A decision tree by Gini impurity: a label, or (feature, cut, tree below, tree above)."""
     share = y.mean()
     if depth == 0 or share in (0.0, 1.0):

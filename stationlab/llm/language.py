@@ -9,7 +9,6 @@ over its bytes, and the language with the shortest code wins.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,7 +21,6 @@ from stationlab.llm.sampling import fold
 from stationlab.llm.texts import _LOWER, as_bytes, chunks, text_udf
 
 DEPTH = 3
-LETTER = re.compile(r"[^\W\d_]")
 UNDETERMINED = "und"
 
 #: Most documents of each language that a fit reads, and most characters of one of them.
@@ -52,7 +50,7 @@ class ContextTrees:
         """Count the contexts of each language's texts and derive the code lengths."""
         languages = sorted(texts)
         if not languages:
-            raise ValueError("language models need at least one labelled text")
+            return cls([], np.zeros(256, dtype=np.uint8), np.zeros(1, dtype=np.int32), np.zeros((1, 1, 0)))
         joined = {k: (b"\n" * DEPTH + (b"\n" * DEPTH).join(texts[k])).translate(_LOWER) for k in texts}
         seen = np.unique(np.frombuffer(b"".join(joined.values()), dtype=np.uint8))
         size = len(seen) + 1
@@ -122,12 +120,15 @@ class ContextTrees:
     def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
         """The likeliest language of each text and its share of the probability.
 
-        A text without a letter is undetermined, with score 0.
+        A null text, and one without a letter, is undetermined, with score 0. So are all texts
+        if no language was learned.
         """
+        if not self.languages:
+            return [UNDETERMINED] * len(texts), np.zeros(len(texts))
         bits = self.code_lengths(as_bytes(texts))
         odds = np.exp2(np.maximum(bits.min(axis=1, keepdims=True) - bits, -1000))
         score = odds.max(axis=1) / odds.sum(axis=1)
-        lettered = np.array([bool(t and LETTER.search(t)) for t in texts], dtype=bool)
+        lettered = np.array([any(map(str.isalpha, t or "")) for t in texts], dtype=bool)
         best = [self.languages[i] for i in bits.argmin(axis=1)]
         names = [b if ok else UNDETERMINED for b, ok in zip(best, lettered, strict=True)]
         return names, np.where(lettered, score, 0.0)

@@ -164,6 +164,40 @@ def test_article_with_compound_class_names():
     assert html_text.main_text(f'<article class="first comment"><p>{text}</p></article>') == ""
 
 
+FIRST = "The river rose by two metres in one night and flooded the lower part of the town."
+SECOND = "Nobody was hurt."
+PLAIN = f"<h1>Flood</h1><p>{FIRST}</p><p>{SECOND}</p>"
+MENU = "<ul><li><a href=/>Home</a></li><li><a href=/x>More of it</a></li><li><a href=/y>Us</a></li></ul>"
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<!DOCTYPE html><title>T</title>{MENU}{PLAIN}",
+        f"<html><head><meta charset=utf-8><title>T</title>{PLAIN}",
+        f"<body><a name=top>{MENU}{PLAIN}{MENU}",
+        f"<body><p><a href=/start>Start</p>{PLAIN}",
+        f'<div class="page search-enabled"><div class="with-sidebar">{PLAIN}</div></div>',
+        f'{MENU}{PLAIN}<div class="site-footer"><p>All rights reserved by the owners.</p></div>',
+        PLAIN.replace("two metres", "two<button>Copy</button> metres").replace("hurt", "<script>x()</script>hurt"),
+    ],
+)
+def test_articles_on_pages_without_article_tags(page):
+    text = html_text.main_text(page)
+    assert text.removeprefix("Start\n\n") == f"Flood\n\n{FIRST}\n\n{SECOND}"
+
+
+def test_neighbours_decide_on_blocks_of_one_link():
+    """A paragraph that is a link belongs to the text around it, one among links to the menu."""
+    link = "<p><a href=/report>Read the report</a></p>"
+    assert html_text.main_text(f"<p>{FIRST}</p>{link}<p>{SECOND}</p>") == f"{FIRST}\n\nRead the report\n\n{SECOND}"
+    assert html_text.main_text(f"<p>{FIRST}</p>{link}{link}{link}") == FIRST
+    inside = f"<article><p>{FIRST}</p><ul><li><a href=/a>One</a><li><a href=/b>Two</a></ul></article>"
+    assert html_text.main_text(inside) == f"{FIRST}\n\nOne\n\nTwo"
+    split_on = str(html_text.default_tree())
+    assert any(split_on.count(f"({html_text.FEATURES.index(f)}, ") for f in ("links_before", "links_after"))
+
+
 def test_formulas_stay_in_their_sentence():
     formula = "<math><mrow><msup><mi>x</mi><mn>2</mn></msup><mo>=</mo><mn>4</mn></mrow></math>"
     page = f"<article><p>The equation {formula} has two solutions.</p></article>"
