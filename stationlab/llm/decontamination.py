@@ -3,10 +3,11 @@
 Windows of lower-case words are hashed and joined, which finds every passage with an item's
 very words, whatever they are. An item shorter than a window is looked for as a whole.
 
-To find changed passages, too, texts are turned into templates: numbers, units after a number, and names become typed
-placeholders, other words are kept in lower case without punctuation. Windows of template
-words are joined as well. Where they agree, the words behind the placeholders are compared: one benchmark value must stand for one document value throughout and the other
-way round. Everything is expressed in SQL functions.
+To find changed passages, too, texts are turned into templates: numbers, units after a number,
+and names become typed placeholders, other words are kept in lower case without punctuation.
+Windows of template words are joined as well. The windows that belong to one copy are then
+compared together: one benchmark value must stand for one document value throughout, and the
+other way round. Everything is expressed in SQL functions.
 """
 
 from __future__ import annotations
@@ -17,9 +18,12 @@ from pyspark.sql import functions as F
 from stationlab.llm.components import sized_broadcast
 from stationlab.sources.catalog import materialize
 
-#: Words of a window, and how many of a template's must be no placeholders.
+#: Words of a window. Items of fewer than LEAST_RUN words only count as a whole line.
 WINDOW = 8
-LEAST_PLAIN = 5
+LEAST_RUN = 5
+#: Words of a template's window that must be no placeholders: LEAST_PLAIN if one window is to
+#: tell a copy, or FEW_PLAIN if SEVERAL windows agree.
+LEAST_PLAIN, FEW_PLAIN, SEVERAL = 5, 3, 3
 
 #: Placeholders: signs that no plain word holds.
 NUMBER, UNIT, NAME = "#", "~", "@"
@@ -105,126 +109,178 @@ def windows_at(words: str, place: str) -> Column:
     return F.slice(F.col(words), F.col(place) + 1, WINDOW)
 
 
+def line_hashes(text: Column) -> Column:
+    """A hash for the words of each line of an ``unpunctuated`` text.
+
+    It differs from the hash of the same words as a window.
+    """
+    return F.transform(F.split(text, r"[\r\n]+"), lambda line: F.xxhash64(F.lit("line"), as_words(line)))
+
+
 def exact_windows(benchmark: DataFrame) -> DataFrame:
-    """``item_id``, ``window`` and ``length`` of each run of WINDOW lower-case words, or of all
-    words of a shorter item. Items without words have none."""
+    """``item_id``, ``window`` and ``length`` of each run of WINDOW lower-case words of an item.
+
+    A shorter item is one window of all its words. If it has fewer than LEAST_RUN words, these
+    have to be a whole line of a document, and ``length`` is 0. One word alone is no evidence:
+    items of a single word, or none, have no window.
+    """
     items = benchmark.select("item_id", as_words(unpunctuated(F.col("text"))).alias("words"))
-    whole = F.array(F.xxhash64("words"))
-    hashes = F.when(F.size("words") < WINDOW, whole).otherwise(window_hashes(F.col("words")))
-    return (
-        items.where("words[0] != ''")
-        .select(
-            "item_id",
-            F.explode(hashes).alias("window"),
-            F.least(F.size("words"), F.lit(WINDOW)).alias("length"),
-        )
-        .distinct()
+    size = F.size("words")
+    hashes = (
+        F.when(size < LEAST_RUN, F.array(F.xxhash64(F.lit("line"), "words")))
+        .when(size < WINDOW, F.array(F.xxhash64("words")))
+        .otherwise(window_hashes(F.col("words")))
     )
+    length = F.when(size < LEAST_RUN, 0).otherwise(F.least(size, F.lit(WINDOW)))
+    return items.where(size > 1).select("item_id", F.explode(hashes).alias("window"), length.alias("length")).distinct()
 
 
 def template_windows(benchmark: DataFrame) -> DataFrame:
-    """``item_id``, ``window``, ``item_words`` and ``slots`` of each window with placeholders and
-    enough plain words. ``slots`` says for each word whether it is a placeholder."""
+    """The windows with placeholders of each item, for items of LEAST_RUN words or more.
+
+    ``item_id``, ``window``, its place ``item_at``, its words ``item_words``, ``slots`` (for each
+    word, whether it is a placeholder) and ``plain``, the number of words that are none. A
+    window has at least FEW_PLAIN of them. An item shorter than WINDOW is one window.
+    """
     text = unpunctuated(F.col("text"))
     items = benchmark.select(
         "item_id", as_words(text).alias("words"), template_words(text).alias("template")
-    ).where("words is not null")
-    placed = items.select("*", F.posexplode(window_hashes(F.col("template"))).alias("at", "window"))
-    plain = F.size(F.filter("slots", lambda s: ~s))
-    return (
-        placed.select(
-            "item_id",
-            "window",
-            windows_at("words", "at").alias("item_words"),
-            F.transform(windows_at("template", "at"), is_placeholder).alias("slots"),
-        )
-        .where((plain >= LEAST_PLAIN) & (plain < WINDOW))
-        .distinct()
+    ).where(F.size("words") >= LEAST_RUN)
+    whole = F.array(F.xxhash64("template"))
+    hashes = F.when(F.size("words") < WINDOW, whole).otherwise(window_hashes(F.col("template")))
+    placed = items.select("*", F.posexplode(hashes).alias("item_at", "window")).select(
+        "item_id",
+        "window",
+        "item_at",
+        windows_at("words", "item_at").alias("item_words"),
+        F.transform(windows_at("template", "item_at"), is_placeholder).alias("slots"),
     )
+    plain = F.size(F.filter("slots", lambda s: ~s))
+    return placed.withColumn("plain", plain).where((plain >= FEW_PLAIN) & (plain < F.size("slots")))
 
 
-def consistent(one: str, two: str, slots: str) -> Column:
-    """Whether equal values in one window's slots are equal in the other's, both ways."""
+def slot_values(one: Column, two: Column, slots: Column) -> Column:
+    """Pairs of the words that stand in two windows' slots, with the kinds of the pairs."""
     both = F.zip_with(one, two, lambda a, b: F.struct(a.alias("a"), b.alias("b")))
-    pairs = F.filter(
-        F.zip_with(both, slots, lambda p, s: F.when(s, p)), lambda p: p.isNotNull()
-    )
+    return F.filter(F.zip_with(both, slots, lambda p, s: F.when(s, p)), lambda p: p.isNotNull())
+
+
+def consistent(pairs: Column) -> Column:
+    """Whether each value on one side stands for one value on the other, both ways."""
     kinds = F.size(F.array_distinct(pairs))
     return (kinds == F.size(F.array_distinct(F.transform(pairs, lambda p: p["a"])))) & (
         kinds == F.size(F.array_distinct(F.transform(pairs, lambda p: p["b"])))
     )
 
 
-def leaked_items(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Pairs of a document and a benchmark item that it holds at least one window of.
-
-    Returns ``doc_id``, ``text_key`` (a hash of the text, which tells repeated ids apart),
-    ``item_id``, ``n_windows`` (the item's distinct windows found) and ``verbatim`` (whether
-    one of them has the item's very words, in upper or lower case). An item of fewer than
-    WINDOW words is a single window. Null texts, and items without words, are in no pair.
-    """
-    documents = documents.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
-    exact = materialize(exact_windows(benchmark))
-    changeable = materialize(template_windows(benchmark))
-    lengths = exact.select("length").distinct().where(F.col("length") < WINDOW)
-    shorter = sorted(r.length for r in lengths.collect())
-    hashes = exact.select("window", F.lit(False).alias("open")).union(
-        changeable.select("window", F.lit(True))
-    )
+def _windows_found(documents: DataFrame, exact: DataFrame, changeable: DataFrame) -> DataFrame:
+    """Distinct windows of the benchmark in each document: ``doc_id``, ``text_key``, ``window`` and
+    ``open``, true for windows of templates."""
+    exact_lengths = {r.length for r in exact.select("length").distinct().collect()}
+    open_lengths = {r[0] for r in changeable.select(F.size("slots")).distinct().collect()}
     bare = documents.where("text is not null").select(
         "doc_id", "text_key", unpunctuated(F.col("text")).alias("bare")
     )
     words = bare.select(
-        "doc_id",
-        "text_key",
-        as_words(F.col("bare")).alias("words"),
-        template_words(F.col("bare")).alias("template"),
+        "*", as_words(F.col("bare")).alias("words"), template_words(F.col("bare")).alias("template")
     )
     windows = F.concat(
         window_hashes(F.col("template")),
         replaced_hashes(F.col("words"), F.col("template")),
-        *(window_hashes(F.col("words"), length) for length in shorter),
+        *(window_hashes(F.col("words"), n) for n in sorted(exact_lengths - {0, WINDOW})),
+        *(window_hashes(F.col("template"), n) for n in sorted(open_lengths - {WINDOW})),
+        *([line_hashes(F.col("bare"))] if 0 in exact_lengths else []),
     )
-    found = materialize(
+    hashes = exact.select("window", F.lit(False).alias("open")).union(
+        changeable.select("window", F.lit(True))
+    )
+    return materialize(
         words.select("doc_id", "text_key", F.explode(windows).alias("window"))
         .join(sized_broadcast(hashes.distinct(), exact.count() + changeable.count()), "window")
         .distinct()
     )
-    same = (
-        found.where("not open")
-        .join(exact, "window")
-        .select("doc_id", "text_key", "item_id", "window", F.lit(True).alias("verbatim"))
-    )
+
+
+def _changed_copies(documents: DataFrame, found: DataFrame, changeable: DataFrame) -> DataFrame:
+    """Copies of items with other values: ``doc_id``, ``text_key``, ``item_id`` and ``n_windows``.
+
+    Windows that lie equally far apart in both texts belong to one copy. All its values are
+    compared together, so windows that contradict each other are no copy. A copy has a
+    window with LEAST_PLAIN plain words, or SEVERAL windows, or it is a whole short item.
+    """
     similar = found.where("open").select("doc_id", "text_key").distinct()
-    changed = (
-        documents.join(
-            sized_broadcast(similar.toDF("found_id", "found_key"), similar.count()),
-            F.col("doc_id").eqNullSafe(F.col("found_id")) & (F.col("text_key") == F.col("found_key")),
-            "left_semi",
-        )
-        .select("doc_id", "text_key", unpunctuated(F.col("text")).alias("bare"))
-        .select(
-            "doc_id",
-            "text_key",
-            as_words(F.col("bare")).alias("words"),
-            F.posexplode(window_hashes(template_words(F.col("bare")))).alias("at", "window"),
-        )
-        .join(sized_broadcast(changeable, changeable.count()), "window")
-        .where(consistent("item_words", windows_at("words", "at"), "slots"))
-        .select(
-            "doc_id", "text_key", "item_id", F.xxhash64("item_words"), F.lit(False).alias("verbatim")
-        )
+    side = sized_broadcast(similar.toDF("id", "key"), similar.count())
+    same = documents["doc_id"].eqNullSafe(side["id"]) & (documents["text_key"] == side["key"])
+    lengths = sorted(r[0] for r in changeable.select(F.size("slots")).distinct().collect())
+    words = documents.join(side, same, "left_semi").select(
+        "doc_id", "text_key", unpunctuated(F.col("text")).alias("bare")
+    ).select("doc_id", "text_key", as_words(F.col("bare")).alias("words"), template_words(F.col("bare")).alias("template"))
+    placed = [
+        words.select("doc_id", "text_key", "words", F.posexplode(window_hashes(F.col("template"), n)).alias("at", "window"))
+        for n in lengths
+    ]
+    if not placed:
+        return found.where("false").select("doc_id", "text_key", F.lit(None).alias("item_id"), F.lit(0).alias("n_windows"))
+    every = placed[0]
+    for more in placed[1:]:
+        every = every.union(more)
+    met = every.join(sized_broadcast(changeable, changeable.count()), "window").select(
+        "doc_id",
+        "text_key",
+        "item_id",
+        (F.col("at") - F.col("item_at")).alias("shift"),
+        "item_at",
+        ((F.col("plain") >= LEAST_PLAIN) | (F.size("slots") < WINDOW)).alias("telling"),
+        slot_values(F.col("item_words"), F.slice("words", F.col("at") + 1, F.size("slots")), F.col("slots")).alias("pairs"),
+    )
+    copies = met.groupBy("doc_id", "text_key", "item_id", "shift").agg(
+        F.flatten(F.collect_set("pairs")).alias("pairs"),
+        F.max("telling").alias("telling"),
+        F.count_distinct("item_at").alias("n_windows"),
     )
     return (
-        same.union(changed)
+        copies.where(consistent(F.col("pairs")) & (F.col("telling") | (F.col("n_windows") >= SEVERAL)))
         .groupBy("doc_id", "text_key", "item_id")
-        .agg(F.count_distinct("window").alias("n_windows"), F.max("verbatim").alias("verbatim"))
+        .agg(F.max("n_windows").alias("n_windows"))
+    )
+
+
+def _prepared(documents: DataFrame, benchmark: DataFrame):
+    documents = documents.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
+    exact, changeable = materialize(exact_windows(benchmark)), materialize(template_windows(benchmark))
+    found = _windows_found(documents, exact, changeable)
+    return exact, found, _changed_copies(documents, found, changeable)
+
+
+def leaked_items(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """Pairs of a document and a benchmark item that it holds a passage of.
+
+    Returns ``doc_id``, ``text_key`` (a hash of the text, which tells repeated ids apart),
+    ``item_id``, ``n_windows`` (the item's windows found word for word, or else those of its
+    longest changed copy) and ``verbatim`` (whether the very words were found, in upper or
+    lower case). Null texts, and items of one word or none, are in no pair.
+    """
+    exact, found, changed = _prepared(documents, benchmark)
+    same = found.where("not open").join(exact, "window").groupBy("doc_id", "text_key", "item_id")
+    same = same.agg(F.count_distinct("window").alias("n_windows"), F.lit(True).alias("verbatim"))
+    return (
+        same.union(changed.withColumn("verbatim", F.lit(False)))
+        .groupBy("doc_id", "text_key", "item_id")
+        .agg(F.max(F.struct("verbatim", "n_windows")).alias("best"))
+        .select("doc_id", "text_key", "item_id", "best.n_windows", "best.verbatim")
     )
 
 
 def without_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``documents``, all columns, that hold no passage of the benchmark."""
-    leaks = materialize(leaked_items(documents, benchmark).select("doc_id", "text_key").distinct())
+    """The rows of ``documents``, all columns, that hold no passage of the benchmark.
+
+    Rows with a null or empty text stay. Repeated rows stay or go together; rows of one id
+    with different texts are judged one by one. The items of a passage are not listed, so a
+    phrase that many items share costs no more than another.
+    """
+    _, found, changed = _prepared(documents, benchmark)
+    leaks = found.where("not open").select("doc_id", "text_key").union(changed.select("doc_id", "text_key"))
+    leaks = materialize(leaks.distinct())
     side = sized_broadcast(leaks.toDF("id", "key"), leaks.count())
     same = documents["doc_id"].eqNullSafe(side["id"]) & (
         F.xxhash64(documents["text"]) == side["key"]

@@ -160,8 +160,14 @@ def train(texts: list[str], toxic: np.ndarray, size: int = 16_000) -> ToxicityMo
 
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame, rows: int = FIT_ROWS) -> ToxicityModel:
-    """Fit on at most ``rows`` rows of ``labels`` (doc_id, toxic: 0 or 1 without nulls)."""
+    """Fit on at most ``rows`` rows of ``labels`` (doc_id, toxic: 0 or 1 without nulls).
+
+    Without any document there is nothing to score. Documents without labelled texts of both
+    kinds raise an error.
+    """
     drawn = labelled_texts(documents, labels, rows)
+    if drawn.empty and documents.isEmpty():
+        return ToxicityModel(b"", b"", np.zeros(2 * len(THRESHOLDS) + 2))
     return train(drawn["text"].tolist(), drawn["toxic"].to_numpy() == 1)
 
 

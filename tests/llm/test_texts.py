@@ -258,6 +258,42 @@ def test_slots_must_agree(spark):
     assert [r.doc_id for r in leaks.collect()] == [1]
 
 
+def all_leaks(spark, texts, items):
+    found = decontamination.leaked_items(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+        spark.createDataFrame(list(enumerate(items)), "item_id long, text string"),
+    )
+    return {(r.doc_id, r.item_id) for r in found.collect()}
+
+
+def test_short_items_need_a_line_of_their_own(spark):
+    items = ["Yes", "Paris, France", "What is 6 times 7?"]
+    texts = ["yes and no", "Yes", "He lives in Paris France now", "Where?\nParis, France.\nRight", "So what is 9 times 8?"]
+    assert all_leaks(spark, texts, items) == {(3, 1), (4, 2)}
+
+
+def test_slots_must_agree_over_all_windows_of_a_copy(spark):
+    """Each window alone agrees, but the item's 5 stands for 9 in one and for 8 in the other."""
+    item = "the first 5 red boats and old ships met 5 blue boats and new ships there"
+    wrong = item.replace("first 5", "first 9").replace("met 5", "met 8")
+    right = item.replace("5", "9")
+    twice = f"{right}. {right.replace('9', '7')}"
+    assert all_leaks(spark, [wrong, right, twice], [item]) == {(1, 0), (2, 0)}
+
+
+def test_many_numbers_are_found_where_windows_agree(spark):
+    item = "Compute 12 times 7 plus 30 minus 4 times 9 plus 2 and then divide by 3"
+    changed = "Compute 13 times 8 plus 31 minus 5 times 6 plus 1 and then divide by 4"
+    assert all_leaks(spark, [changed, "plus 3 minus 4 times 5 plus"], [item]) == {(0, 0)}
+
+
+def test_columns_with_clashing_names_stay(spark):
+    rows = [(1, "he said that the quick brown fox jumps over it", 5, 6, 7), (2, "other", 5, 6, 7)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, id int, key int, text_key int")
+    benchmark = spark.createDataFrame([(1, rows[0][1])], "item_id long, text string")
+    assert decontamination.without_leaks(documents, benchmark).collect() == [documents.collect()[1]]
+
+
 def test_rows_without_text_spread_over_buckets(spark, tmp_path):
     empty = spark.range(2000).select("id", F.lit(None).cast("string").alias("text"))
     wide = spark.range(20).select(F.lit("").alias("text"), F.array_repeat("id", 2000).alias("more"))
@@ -282,3 +318,44 @@ def test_shards_hold_every_row_once(spark, odd_rows, documents, tmp_path, shards
         if len(rows):
             sizes = np.bincount(rows["shard"], minlength=shards)
             assert len(sizes) == shards and sizes.max() - sizes.min() <= 1
+
+
+def test_leaks_equal_brute_force(spark):
+    """Random texts of few words, numbers and item passages, with values changed here and there."""
+    rng = np.random.default_rng(6)
+    vocabulary = [f"word{c}" for c in "abcdefghijklmnopqrstuvwxyz"]
+
+    def sentence(size):
+        return [str(rng.integers(10, 99)) if rng.random() < 0.2 else str(rng.choice(vocabulary)) for _ in range(size)]
+
+    items = [sentence(int(rng.integers(5, 20))) for _ in range(12)]
+    texts = []
+    for _ in range(150):
+        item = items[rng.integers(len(items))]
+        start = int(rng.integers(0, max(1, len(item) - 7)))
+        passage = list(item[start : start + int(rng.integers(6, 20))])
+        swap = {w: str(rng.integers(10, 99)) for w in set(passage) if w.isdigit() and rng.random() < 0.8}
+        passage = [swap.get(w, w) if rng.random() < 0.95 else "5" for w in passage]
+        texts.append(sentence(int(rng.integers(0, 12))) + passage + sentence(int(rng.integers(0, 12))))
+
+    def leaks(text, item):
+        n = min(8, len(item))
+        copies = {}
+        for i in range(len(item) - n + 1):
+            for j in range(len(text) - n + 1):
+                a, b = item[i : i + n], text[j : j + n]
+                if a == b:
+                    return True
+                plain = sum(not w.isdigit() for w in a)
+                if 3 <= plain < n and all(v == w or (v.isdigit() and w.isdigit()) for v, w in zip(a, b)):
+                    copies.setdefault(j - i, []).append((plain, {p for p in zip(a, b) if p[0].isdigit()}))
+        for windows in copies.values():
+            pairs = set().union(*(p for _, p in windows))
+            one_to_one = len(pairs) == len({a for a, _ in pairs}) == len({b for _, b in pairs})
+            if one_to_one and (len(windows) >= 3 or n < 8 or max(k for k, _ in windows) >= 5):
+                return True
+        return False
+
+    wanted = {(i, k) for i, t in enumerate(texts) for k, item in enumerate(items) if leaks(t, item)}
+    assert all_leaks(spark, [" ".join(t) for t in texts], [" ".join(t) for t in items]) == wanted
+    assert 40 < len(wanted)
