@@ -2,12 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationlab.sources.catalog import materialize
 
 
+#: Links that one task of the component search handles at least.
+LINKS_PER_TASK = 200_000
+
+
+def release_files(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished steps.
+
+    It does so when the driver collects garbage, which a driver with memory to spare seldom
+    does. Searches of many steps would fill the executors' disks until then.
+    """
+    spark.sparkContext._jvm.System.gc()
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``root``, its component's smallest node, for every node with a link.
 
@@ -38,7 +51,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
         )
         lowest = larger.groupBy("a").agg(F.min("b").alias("low"))
         smaller = larger.join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        links = materialize(lowest.union(smaller).toDF("a", "b").where("a != b").distinct())
+        links = lowest.union(smaller).toDF("a", "b").where("a != b").distinct()
+        # The number of links hardly grows, so a few tasks are enough for a small graph.
+        links = materialize(links.coalesce(1 + now[0] // LINKS_PER_TASK))
+        release_files(links.sparkSession)
 
 
 def sized_broadcast(side: DataFrame, rows: int, most: int = 2_000_000) -> DataFrame:

@@ -25,7 +25,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationlab.llm.components import connected_components, sized_broadcast
+from stationlab.llm.components import connected_components, release_files, sized_broadcast
 from stationlab.llm.texts import scramble, shingle_sets, text_udf
 from stationlab.sources.catalog import materialize
 
@@ -411,6 +411,7 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
         .join(groups, "class")
     )
     members = materialize(_closer_groups(members, percent))
+    release_files(documents.sparkSession)
     wanted = sized_broadcast(
         members.select(F.col("doc_id").alias("wanted_id")).distinct(), members.count()
     )
@@ -465,6 +466,7 @@ def without_near_duplicates(documents: DataFrame, width: int = 5, percent: int =
     words are all kept, as they are near nothing.
     """
     found = materialize(near_duplicates(documents, width, percent))
+    release_files(documents.sparkSession)
 
     def matching(keys: DataFrame, how: str, of: DataFrame) -> DataFrame:
         side = sized_broadcast(keys.toDF("id", "key"), keys.count())
