@@ -26,11 +26,12 @@ GOLD_COLUMNS = (
 )
 
 
-def gold_features(silver: DataFrame) -> DataFrame:
+def gold_features(silver: DataFrame, keep=()) -> DataFrame:
     """One row per silver row with the fifteen gold columns, in order.
 
     Months cycle with period 12 and days of year with period 365 in every year;
-    NaN inputs give NaN features. ``name``, ``snowfall`` and lineage are dropped.
+    NaN inputs give NaN features. Of the other silver columns, only those named in ``keep``
+    follow.
     """
     month_sin, month_cos = cyclical(F.col("month"), 12)
     doy_sin, doy_cos = cyclical(F.col("day_of_year"), 365)
@@ -50,4 +51,5 @@ def gold_features(silver: DataFrame) -> DataFrame:
         doy_sin.alias("day_of_year_sin"),
         doy_cos.alias("day_of_year_cos"),
         "precipitation",
+        *keep,
     )

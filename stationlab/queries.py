@@ -40,6 +40,9 @@ from stationlab.sources import tables
 from stationlab.sources.catalog import Workspace
 
 
+LINEAGE_COLUMNS = ("_ingestion_timestamp", "_source_table")
+
+
 def _observations_path(source_dir: str) -> str:
     return f"{source_dir.rstrip('/')}/{tables.OBSERVATIONS}.parquet"
 
@@ -110,6 +113,14 @@ def station_day_features(spark: SparkSession, source_dir: str) -> DataFrame:
     return gold_features(cleaning.silver_transform(raw))
 
 
+def station_day_features_with_lineage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gold features of the stored silver rows, each with the load that its bronze row came from."""
+    ws = Workspace.fresh(spark)
+    layers.bronze_stage(ws, _observations_path(source_dir), layers.run_timestamp())
+    layers.silver_stage(ws)
+    return gold_features(ws.read(DEFAULTS.silver_table), keep=LINEAGE_COLUMNS)
+
+
 # -- cleaning and audits -----------------------------------------------------
 
 

@@ -1,14 +1,17 @@
 """Physical plans of the core jobs: shuffles, Python evaluation and scan pruning."""
 
+import datetime as dt
 import os
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from stationlab.models.split import with_holdout_label
 from stationlab.operators import cleaning, station_day
 from stationlab.operators.features import gold_features
 from stationlab.plans import layers
+from stationlab.settings import DEFAULTS
 from stationlab.sources.tables import observations, read_source
 
 
@@ -106,3 +109,18 @@ def test_queries_read_the_readings_once(spark, source, name):
     df.write.format("noop").mode("overwrite").save()
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert len(re.findall(r"FileScan parquet [^\n]*observations", plan)) == 1
+
+
+def test_features_keep_the_lineage_of_their_own_bronze_row(spark, data_dir):
+    """Two loads brought copies of each raw key; the second one altered them."""
+    first = observations(spark, os.path.join(data_dir, "odd")).select(*DEFAULTS.source_columns)
+    second = first.withColumn("precipitation", F.lit(5000.0))
+    loads = layers.with_lineage(first, dt.datetime(2024, 1, 1), "one").union(
+        layers.with_lineage(second, dt.datetime(2024, 1, 2), "two")
+    )
+    silver = cleaning.silver_transform(loads)
+    lineage = ["_ingestion_timestamp", "_source_table"]
+    found = gold_features(silver, keep=lineage)
+    assert found.drop(*lineage).exceptAll(gold_features(silver)).count() == 0
+    pairs = {(r[0].day, r[1], r[2]) for r in found.select(*lineage, F.col("precipitation") == 5000).distinct().collect()}
+    assert pairs <= {(1, "one", False), (2, "two", True)} and pairs
