@@ -19,7 +19,14 @@ from pyspark.sql import functions as F
 
 from stationlab.functions.numeric import all_finite, is_finite
 from stationlab.models.kernels import LeastSquares, Moments
-from stationlab.models.linear import EmptyTrainingSetError, fit_linear_model, moment_aggregates, moments, usable_rows
+from stationlab.models.linear import (
+    EmptyTrainingSetError,
+    fit_linear_model,
+    moment_aggregates,
+    moments,
+    prediction_column,
+    usable_rows,
+)
 from stationlab.models.split import hash_bucket, md5_fraction, with_fold, with_holdout_label
 from stationlab.operators.sampling import stratified_sample
 from stationlab.plans.merges import materialize
@@ -130,10 +137,30 @@ def station_holdout(
     )
 
 
-def iterative_fit(gold: DataFrame, max_iter: int = 100, tol: float = 1e-6, features=DEFAULTS.feature_columns) -> DataFrame:
-    """Twelve-feature least squares by MLlib's L-BFGS on standardized features."""
+class NotConvergedError(RuntimeError):
+    """An iterative fit ended too far from the exact one."""
+
+
+def iterative_fit(
+    gold: DataFrame, max_iter: int = 100, tol: float = 1e-6, features=DEFAULTS.feature_columns, within: float = 0.01
+) -> DataFrame:
+    """Twelve-feature least squares by MLlib's L-BFGS on standardized features.
+
+    The solver stops when the loss changes by a share of less than ``tol``, which can leave
+    large gaps where the loss is flat. Each fit is therefore compared with the exact solution
+    row by row, and repeated with a smaller ``tol`` until no fitted value is off by more than
+    ``within`` millimetres. Raises :class:`NotConvergedError` if none of three fits is.
+    """
     usable = usable_rows(gold, features)
-    model = fit_linear_model(usable, features, solver="l-bfgs", max_iter=max_iter, tol=tol)
+    columns = [*features, DEFAULTS.label_column]
+    exact = prediction_column(LeastSquares.solve(moments(usable, columns), list(features)))
+    for closer in (tol, tol * 1e-3, tol * 1e-6):
+        model = fit_linear_model(usable, features, solver="l-bfgs", max_iter=max_iter, tol=closer)
+        gap = model.transform(usable).agg(F.max(F.abs(F.col(DEFAULTS.prediction_column) - exact))).first()[0]
+        if gap <= within:
+            break
+    else:
+        raise NotConvergedError(f"fitted values are off by up to {gap} mm after {max_iter} iterations")
     return model.transform(usable).select(
         "station", "date", F.col(DEFAULTS.prediction_column).alias("fitted_precipitation")
     )

@@ -97,12 +97,29 @@ def test_holdout_predictions_match_direct_least_squares(spark, gold):
     assert np.max(np.abs(got["predicted_precipitation"].to_numpy() - expected)) < 1e-6
 
 
+def greatest_gap(found, rows, expected):
+    """Largest difference between fitted values of the same station and day."""
+    keys = ["station", "date"]
+    wanted = rows[keys].assign(fitted=expected).sort_values([*keys, "fitted"])
+    found = found.set_axis([*keys, "fitted"], axis=1).sort_values([*keys, "fitted"])
+    assert (wanted[keys].to_numpy() == found[keys].to_numpy()).all()
+    return np.abs(wanted["fitted"].to_numpy() - found["fitted"].to_numpy()).max()
+
+
 def test_iterative_fit_matches_exact_fit(spark, gold):
     got = evaluation.iterative_fit(gold).toPandas()
-    rows = usable_rows(gold).select(*FEATURES, "precipitation").toPandas()
+    rows = usable_rows(gold).select("station", "date", *FEATURES, "precipitation").toPandas()
+    expected = lstsq_fitted(rows[FEATURES].to_numpy(float), rows["precipitation"].to_numpy(float), rows[FEATURES].to_numpy(float))
+    assert greatest_gap(got, rows, expected) < 0.01
+
+
+def test_iterative_fit_goes_on_until_it_is_close(spark, gold):
+    """A loose tolerance alone would stop far from the exact fit."""
+    rows = usable_rows(gold).select("station", "date", *FEATURES, "precipitation").toPandas()
     expected = lstsq_fitted(rows[FEATURES].to_numpy(float), rows["precipitation"].to_numpy(float), rows[FEATURES].to_numpy(float))
-    assert len(got) == len(rows)
-    assert np.sqrt(np.mean((np.sort(got["fitted_precipitation"].to_numpy()) - np.sort(expected)) ** 2)) < 1e-3
+    assert greatest_gap(evaluation.iterative_fit(gold, tol=0.1).toPandas(), rows, expected) < 0.01
+    with pytest.raises(evaluation.NotConvergedError):
+        evaluation.iterative_fit(gold, max_iter=1)
 
 
 def test_time_holdout_matches_direct_least_squares(spark, gold):
@@ -112,8 +129,7 @@ def test_time_holdout_matches_direct_least_squares(spark, gold):
     test = usable[usable.year > 2018].sort_values(["station", "date", "precipitation"])
     expected = lstsq_fitted(train[FEATURES].to_numpy(float), train.precipitation.to_numpy(float), test[FEATURES].to_numpy(float))
     got = got.sort_values(["station", "date", "actual_precipitation"])
-    assert len(got) == len(test)
-    assert np.max(np.abs(np.sort(got.predicted_precipitation.to_numpy()) - np.sort(expected))) < 1e-6
+    assert greatest_gap(got[["station", "date", "predicted_precipitation"]], test, expected) < 1e-6
 
 
 def test_station_holdout_keeps_stations_on_one_side(spark, gold):
@@ -137,7 +153,7 @@ def test_per_station_fits_match_numpy(spark, gold):
         expected = lstsq_fitted(r[feats].to_numpy(float), r.precipitation.to_numpy(float), r[feats].to_numpy(float))
         got = out[out.station == station]
         assert abs((got.actual_precipitation - got.fitted_precipitation).sum()) < 1e-6 * len(got) + 1e-6
-        assert np.max(np.abs(np.sort(got.fitted_precipitation.to_numpy()) - np.sort(expected))) < 1e-6
+        assert greatest_gap(got[["station", "date", "fitted_precipitation"]], r, expected) < 1e-6
 
 
 def test_cross_validation_matches_refits(spark, gold):
