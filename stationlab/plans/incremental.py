@@ -198,6 +198,26 @@ def merge_station_day_window(
     return merge_station_day_partials(fresh, store_path, as_micros(cutoff))
 
 
+def backfill_months(observations: DataFrame, store_path: str, first: int, last: int) -> None:
+    """Rebuild the stored months from ``first`` to ``last`` (such as 202207) from all readings.
+
+    The months appear together, in one step. A run that stops before it leaves all of them as
+    they were, and a second run gives the same rows. Months without valid readings become empty;
+    those outside the range are not touched.
+
+    The store's mark stays. Later merges would count readings that arrived after the mark a
+    second time in ``reports``, so merge up to the last arrival before a backfill of a store that
+    goes on growing.
+    """
+    store = MonthStore(observations.sparkSession, store_path)
+    mark = store.mark()
+    if mark is None:
+        raise ValueError(f"no station-days are stored in {store_path}")
+    chosen = valid_readings(observations).where(month_key("day").between(first, last))
+    months = [m for m in range(first, last + 1) if 1 <= m % 100 <= 12]
+    store.publish(_store_rows(station_day_partials(chosen)), mark, months)
+
+
 def read_station_day_store(spark: SparkSession, store_path: str) -> DataFrame:
     """The stored station-days; an empty table before the first merge that brought any."""
     stored = MonthStore(spark, store_path).read()

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationlab.functions.dates import parse_date_text
-from stationlab.models import diagnostics, evaluation, wetness
+from stationlab.models import diagnostics, evaluation, forest, intervals, wetness
 from stationlab.models.linear import FittedModel, regression_metrics
 from stationlab.models.split import with_holdout_label
 from stationlab.operators import (
@@ -24,6 +24,7 @@ from stationlab.operators import (
     cleaning,
     climate,
     corrections,
+    extremes,
     indices,
     percentiles,
     reconciliation,
@@ -32,6 +33,7 @@ from stationlab.operators import (
     series,
     spatial,
     station_day,
+    trends,
 )
 from stationlab.operators.features import gold_features
 from stationlab.plans import incremental, layers, merges
@@ -336,6 +338,16 @@ def annual_climate_indices(spark: SparkSession, source_dir: str) -> DataFrame:
     return indices.annual_climate_indices(tables.observations(spark, source_dir))
 
 
+def station_precipitation_trends(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether each station's precipitation has risen or fallen over the years."""
+    return trends.precipitation_trends(tables.observations(spark, source_dir))
+
+
+def precipitation_return_levels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily precipitation exceeded once in 2, 10 and 50 years at each station."""
+    return extremes.return_levels(tables.observations(spark, source_dir))
+
+
 def stratified_station_day_sample(spark: SparkSession, source_dir: str) -> DataFrame:
     """A repeatable one-percent sample stratified by country and calendar month."""
     days = climate.with_country(_station_days(spark, source_dir), tables.stations(spark, source_dir))
@@ -453,6 +465,16 @@ def wet_day_probability_model(spark: SparkSession, source_dir: str) -> DataFrame
     return wetness.wet_day_probabilities(_stored_gold(spark, source_dir).read(DEFAULTS.gold_table))
 
 
+def nonlinear_precipitation_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Held-out gold rows predicted by a forest of regression trees."""
+    return forest.forest_predictions(_stored_gold(spark, source_dir).read(DEFAULTS.gold_table))
+
+
+def precipitation_prediction_intervals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Forecasts with a range that should hold the true amount nine times in ten."""
+    return intervals.prediction_intervals(_stored_gold(spark, source_dir).read(DEFAULTS.gold_table))
+
+
 # -- incremental loads, change logs and exports -------------------------------
 
 # Arrival cutoffs for the incremental queries: every tenth year, then the end of the feed.
