@@ -102,6 +102,13 @@ class FittedModel:
     def transform(self, df: DataFrame) -> DataFrame:
         return self.pipeline.transform(df.where(all_finite(self.features))).drop("features")
 
+    def prediction(self) -> Column:
+        """The prediction as an expression over the features; null where one is missing or not finite."""
+        total = F.lit(self.intercept)
+        for name, weight in self.coefficients().items():
+            total = total + F.lit(weight) * F.col(name)
+        return F.when(all_finite(self.features), total)
+
     def save(self, path: str) -> None:
         """Save the pipeline and a description listing every feature and coefficient."""
         self.pipeline.write().overwrite().save(f"{path}/pipeline")

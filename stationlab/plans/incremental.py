@@ -51,7 +51,8 @@ def as_micros(when: Instant) -> int:
     return (aware - _EPOCH) // timedelta(microseconds=1)
 
 
-def _window(rows: DataFrame, previous: Instant | None, cutoff: Instant) -> DataFrame:
+def arrived_between(rows: DataFrame, previous: Instant | None, cutoff: Instant) -> DataFrame:
+    """Rows received after ``previous``, if given, and up to ``cutoff``."""
     at = F.timestamp_micros(F.lit(as_micros(cutoff)).cast("long"))
     cond = F.col("received_at") <= at
     if previous is not None:
@@ -93,7 +94,7 @@ def append_bronze_window(
         return 0
     window_key = as_micros(cutoff)
     rows = (
-        _window(observations, previous, cutoff)
+        arrived_between(observations, previous, cutoff)
         .select(*DEFAULTS.source_columns, "received_at")
         .withColumns(
             {
@@ -194,7 +195,7 @@ def merge_station_day_window(
         previous = done if previous is None else max(done, as_micros(previous))
         if previous >= as_micros(cutoff):
             return 0
-    fresh = station_day_partials(valid_readings(_window(observations, previous, cutoff)))
+    fresh = station_day_partials(valid_readings(arrived_between(observations, previous, cutoff)))
     return merge_station_day_partials(fresh, store_path, as_micros(cutoff))
 
 

@@ -41,6 +41,16 @@ class MonthStore:
         published = self._published()
         return None if published is None else published.agg(F.max("mark")).first()[0]
 
+    def months_since(self, mark: int | None) -> set[int]:
+        """The months published with a greater mark; all of them without one."""
+        published = self._published()
+        if published is None:
+            return set()
+        later = published.where(F.col("month_key").isNotNull())
+        if mark is not None:
+            later = later.where(F.col("mark") > mark)
+        return {r[0] for r in later.select("month_key").distinct().collect()}
+
     def read(self, months: list[int] | None = None) -> DataFrame | None:
         """The published rows, of the given months or of all; None where there are none.
 
