@@ -17,6 +17,7 @@ from stationlab.operators.cleaning import rejected_rows
 from stationlab.operators.indices import annual_climate_indices
 from stationlab.operators.reconciliation import READING_COLUMNS, reconcile_by_month
 from stationlab.operators.repair import recover_readings
+from stationlab.operators.spatial import neighbor_precipitation_correlation
 from stationlab.plans import layers
 from stationlab.settings import DEFAULTS
 from stationlab.sources.catalog import Workspace
@@ -75,6 +76,21 @@ def test_dry_station_has_no_intensity(spark):
     assert (found.precipitation_days, found.intensity, found.max_5day) == (4, None, None)
 
 
+def test_station_without_any_rain_has_no_correlation(spark):
+    stations = [("A", 10.0, 10.0), ("B", 10.1, 10.0), ("C", 10.0, 10.1)]
+    first = dt.date(2001, 1, 1)
+    days = [(s, first + dt.timedelta(i), float(s != "A") * (i % 7)) for s, _, _ in stations for i in range(400)]
+    found = neighbor_precipitation_correlation(
+        spark.createDataFrame(days, "station string, date date, precipitation double"),
+        spark.createDataFrame(stations, "station string, latitude double, longitude double"),
+    ).collect()
+    assert {(r.station_a, r.station_b): r.correlation for r in found} == {
+        ("A", "B"): None,
+        ("A", "C"): None,
+        ("B", "C"): pytest.approx(1.0),
+    }
+
+
 def test_lost_doubled_and_altered_rows_show_in_their_month(spark):
     """Months are those of UTC; nulls, NaN and repeats are ordinary values."""
     at = lambda month, hour=0: dt.datetime(2024, month, 1, hour)
