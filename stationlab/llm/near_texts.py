@@ -5,7 +5,7 @@ Every pair of texts whose shingle sets overlap enough is linked, none is missed:
 1. Texts with equal sets form a class. Only classes are compared.
 2. Each set gets keys of which linked sets have at least one in common, and classes that
    share a key are gathered in candidate groups. For high thresholds the keys are parts of
-   the set (``part_keys``), for lower ones single shingles (``prefix_keys``).
+   the set (``part_keys``), for lower ones neighbouring shingles (``neighbour_keys``).
 3. Groups are cut into tiles of two blocks of sets in equal or neighbouring size bands. In a
    tile, hashed bitmaps bound each overlap from above by counting differing bits. Only pairs
    that pass, and that are not connected yet, have their sorted sets intersected.
@@ -35,9 +35,8 @@ BLOCK = 2048
 #: From this percentage on, parts hold enough shingles to be equal in near copies only.
 PARTS_FROM = 88
 
-#: Texts in which common shingles are looked for, how many of them must hold one, and the
-#: most that are listed. The list only orders the keys: it saves work and changes no link.
-ORDER_TEXTS, ORDER_LEAST, ORDER_MOST = 20_000, 3, 500_000
+#: From this percentage on, linked sets have enough neighbouring shingles in common.
+NEIGHBOURS_FROM = 67
 
 
 @lru_cache(maxsize=8)
@@ -70,23 +69,25 @@ def class_of(shingles: np.ndarray) -> int:
     return int(scramble(np.array([total]))[0].astype(np.int64))
 
 
-def prefix_keys(shingles: np.ndarray, percent: int, common: np.ndarray) -> np.ndarray:
-    """The first shingles of a set in an order that puts ``common`` ones last.
+def neighbour_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
+    """Keys of which linked, unequal sets have at least one in common.
 
-    Linked sets of at least n shingles share at least percent / 100 * n of them. Where all
-    sets are in one order, two sets that differ in all of their first n - percent / 100 * n
-    + 1 shingles cannot share that many. Any order gives all links. With the common
-    shingles last, sets that only share a well-known passage have no key in common.
+    Place the union of two linked sets, u shingles, in a circle by their hashes. At least
+    percent / 100 * u are in both sets, and each of the others parts one pair of neighbours.
+    So (2 * percent - 100) / 100 * u pairs are neighbours in either set. Two sets of n pairs
+    that share t of them cannot differ in all of their lowest n - t + 1 pairs. Texts that
+    only quote the same passage rarely have a pair in common, as their other shingles lie
+    between. For percentages that promise no pairs, single shingles take their place.
     """
     n = len(shingles)
-    first = n - -(-n * percent // 100) + 1 if n else 0
-    if len(common):
-        at = np.minimum(np.searchsorted(common, shingles), len(common) - 1)
-        known = common[at] == shingles
-        shingles = np.concatenate([shingles[~known], shingles[known]])
-    own = band_of(n, percent)
-    salts = scramble(np.array([own, own - 1], dtype=np.int64).view(np.uint64))
-    return scramble(shingles[:first] + salts[:, None]).ravel().view(np.int64)
+    if not n:
+        return np.zeros(0, dtype=np.int64)
+    if percent >= NEIGHBOURS_FROM:
+        pairs, promised = scramble(shingles) + np.roll(shingles, -1), 2 * percent - 100
+    else:
+        pairs, promised = shingles, percent
+    first = n - -(-n * promised // 100) + 1
+    return np.sort(scramble(pairs))[:first].view(np.int64)
 
 
 def part_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
@@ -149,7 +150,7 @@ def describe_sets(width: int):
     return describe
 
 
-def keys_of_sets(width: int, percent: int, common: np.ndarray):
+def keys_of_sets(width: int, percent: int):
     """A column function of a text: its class and keys; no keys for a class met before.
 
     What was met counts within one task only, and each task's input is the same when it is
@@ -168,7 +169,7 @@ def keys_of_sets(width: int, percent: int, common: np.ndarray):
                 elif percent >= PARTS_FROM:
                     found = part_keys(s, percent)
                 else:
-                    found = prefix_keys(s, percent, common)
+                    found = neighbour_keys(s, percent)
                 rows.append((own, found))
                 if len(met) < 1_000_000:
                     met.add(own)
@@ -189,20 +190,6 @@ def sets_of_texts(width: int):
     return sets
 
 
-def common_shingles(documents: DataFrame, rows: int, width: int) -> np.ndarray:
-    """Sorted shingles that several of about ORDER_TEXTS texts hold, picked by hash."""
-    place = F.pmod(F.xxhash64("doc_id", "text", F.lit(7)), F.lit(1_000_000)) / 1_000_000
-    counts = (
-        documents.where(place * rows < ORDER_TEXTS)
-        .select(F.explode(sets_of_texts(width)("text")["shingles"]).alias("shingle"))
-        .groupBy("shingle")
-        .count()
-        .where(F.col("count") >= ORDER_LEAST)
-    )
-    listed = counts.orderBy(F.desc("count"), "shingle").limit(ORDER_MOST).toPandas()
-    return np.sort(listed["shingle"].to_numpy(dtype=np.int64).view(np.uint64))
-
-
 def bitmap(shingles: np.ndarray, bits: int) -> np.ndarray:
     """Mark each shingle in ``bits`` bits, a power of two of at least 64, by its lowest bits."""
     row = np.zeros(bits, dtype=np.uint8)
@@ -379,6 +366,21 @@ def shared_keys(keyed: DataFrame) -> DataFrame:
     )
 
 
+def _sets_of(documents: DataFrame, members: DataFrame, width: int) -> DataFrame:
+    """``class`` and ``shingles`` of the texts with the members' doc_ids.
+
+    A repeated doc_id brings other texts along, and a repeated row comes more than once.
+    """
+    wanted = sized_broadcast(
+        members.select(F.col("doc_id").alias("wanted_id")).distinct(), members.count()
+    )
+    return (
+        documents.join(wanted, F.col("doc_id").eqNullSafe(F.col("wanted_id")), "left_semi")
+        .select(sets_of_texts(width)("text").alias("s"))
+        .select("s.class", "s.shingles")
+    )
+
+
 def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Link texts whose sets of ``width``-word shingles have a Jaccard index of percent / 100.
 
@@ -394,11 +396,8 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
             "doc_id", F.xxhash64("text").alias("text_key"), describe_sets(width)("text").alias("s")
         ).select("doc_id", "text_key", F.col("s.size").alias("n_shingles"), "s.class", "s.map")
     )
-    common = np.zeros(0, dtype=np.uint64)
-    if percent < PARTS_FROM:
-        common = common_shingles(documents, rows.count(), width)
     keys = materialize(
-        documents.select(keys_of_sets(width, percent, common)("text").alias("k")).select("k.*")
+        documents.select(keys_of_sets(width, percent)("text").alias("k")).select("k.*")
     )
     groups = connected_components(shared_keys(keys)).toDF("class", "group")
     members = materialize(
@@ -412,14 +411,10 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     )
     members = materialize(_closer_groups(members, percent))
     release_files(documents.sparkSession)
-    wanted = sized_broadcast(
-        members.select(F.col("doc_id").alias("wanted_id")).distinct(), members.count()
-    )
     sets = (
-        documents.join(wanted, F.col("doc_id").eqNullSafe(F.col("wanted_id")), "left_semi")
-        .select(sets_of_texts(width)("text").alias("s"))
-        .groupBy("s.class")
-        .agg(F.first("s.shingles").alias("shingles"))
+        _sets_of(documents, members, width)
+        .groupBy("class")
+        .agg(F.first("shingles").alias("shingles"))
     )
 
     def verify(tile: pd.DataFrame) -> pd.DataFrame:

@@ -124,6 +124,18 @@ def test_vector_links_equal_brute_force(spark):
     }
 
 
+@pytest.mark.parametrize("percent", [60, 67, 80, 87])
+def test_linked_sets_have_a_common_key(percent):
+    rng = np.random.default_rng(percent)
+    for size in [*range(2, 40)] * 8:
+        union = np.unique(rng.integers(0, 2**63, size, dtype=np.uint64))
+        others = rng.permutation(size)[: size * (100 - percent) // 100]
+        cut = rng.integers(0, len(others) + 1)
+        a, b = (np.delete(union, part) for part in (others[:cut], others[cut:]))
+        keys = [set(near_texts.neighbour_keys(s, percent).tolist()) for s in (a, b)]
+        assert keys[0] & keys[1]
+
+
 def test_common_key_is_not_sorted_in_one_task(spark):
     rows = [(5, [1, 2]), (3, [1]), (9, [2, 7]), (4, [8]), (3, [1]), (6, [])]
     links = near_texts.shared_keys(spark.createDataFrame(rows, "class long, keys array<long>"))
