@@ -11,8 +11,11 @@ Every pair of texts whose shingle sets overlap enough is linked, none is missed:
    that pass, and that are not connected yet, have their sorted sets intersected.
 4. The links' connected components are the result.
 
-Groups of more sets than one block are first broken up by bitmaps alone, which are a small
-part of the sets' size. Only what stays together is sent to tiles with its whole sets.
+Passages that many texts quote tie unlike texts to each other, the more the larger the
+collection is. Groups of more sets than one block are therefore gathered again by their rarest
+shingles, counted over all sets of such groups. What is still large is broken up by bitmaps
+alone, which are a small part of the sets' size. Only what stays together is sent to tiles
+with its whole sets.
 """
 
 from __future__ import annotations
@@ -381,6 +384,47 @@ def _sets_of(documents: DataFrame, members: DataFrame, width: int) -> DataFrame:
     )
 
 
+def rarest_keys(sets: DataFrame, percent: int) -> DataFrame:
+    """``class`` and those ``keys`` of its set (class, shingles) that another set may share.
+
+    Linked sets of at least n shingles share percent / 100 * n of them, so they cannot differ
+    in all of their n - percent / 100 * n + 1 rarest ones. A shingle of one set only is rarest
+    of all and no key: a set with enough of them has no link and is left out.
+    """
+    each = sets.select("class", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    counts = each.groupBy("shingle").agg(
+        F.count("*").alias("count"), F.min("class").alias("low"), F.max("class").alias("high")
+    )
+    repeated = F.sort_array(F.collect_set(F.struct("count", "shingle")))
+    first = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1
+    left = (first - (F.col("n") - F.size("repeated"))).cast("int")
+    return (
+        each.join(counts.where("low < high").select("shingle", "count"), "shingle")
+        .groupBy("class", "n")
+        .agg(repeated.alias("repeated"))
+        .withColumn("left", left)
+        .where("left > 0")
+        .select("class", F.slice("repeated.shingle", F.lit(1), F.col("left")).alias("keys"))
+    )
+
+
+def _regrouped(documents: DataFrame, members: DataFrame, width: int, percent: int) -> DataFrame:
+    """Members with groups of over BLOCK sets gathered again by their rarest shingles."""
+    large = members.groupBy("group").count().where(F.col("count") > BLOCK).select("group")
+    crowded = materialize(members.join(F.broadcast(large), "group", "left_semi"))
+    if crowded.isEmpty():
+        return members
+    sets = materialize(_sets_of(documents, crowded, width))
+    keys = materialize(rarest_keys(sets, percent))
+    closer = connected_components(shared_keys(keys)).toDF("class", "group")
+    columns = members.columns
+    return materialize(
+        members.join(F.broadcast(large), "group", "left_anti")
+        .select(*columns)
+        .union(crowded.drop("group").join(closer, "class").select(*columns))
+    )
+
+
 def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Link texts whose sets of ``width``-word shingles have a Jaccard index of percent / 100.
 
@@ -409,6 +453,8 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
         )
         .join(groups, "class")
     )
+    if percent < PARTS_FROM:
+        members = _regrouped(documents, members, width, percent)
     members = materialize(_closer_groups(members, percent))
     release_files(documents.sparkSession)
     sets = (

@@ -124,6 +124,14 @@ def test_vector_links_equal_brute_force(spark):
     }
 
 
+def test_quoted_passage_does_not_gather_unlike_texts(spark):
+    passage = list(range(1000, 1060))
+    sets = [(i, passage + [100 * i + k for k in range(40)]) for i in range(9)]
+    sets += [(9, [*sets[8][1][:-1], 7])]
+    rows = spark.createDataFrame(sets, "class long, shingles array<long>")
+    assert {r["class"] for r in near_texts.rarest_keys(rows, 80).collect()} == {8, 9}
+
+
 @pytest.mark.parametrize("percent", [60, 67, 80, 87])
 def test_linked_sets_have_a_common_key(percent):
     rng = np.random.default_rng(percent)
