@@ -13,11 +13,12 @@ from compare import assert_same_rows
 from stationlab.models import diagnostics
 from stationlab.models.evaluation_sql import REFRESH_DIAGNOSTICS
 from stationlab.models.linear import FittedModel, regression_metrics
+from stationlab.operators import spatial
 from stationlab.operators.cleaning import rejected_rows
 from stationlab.operators.indices import annual_climate_indices
 from stationlab.operators.reconciliation import READING_COLUMNS, reconcile_by_month
 from stationlab.operators.repair import recover_readings
-from stationlab.operators.spatial import neighbor_precipitation_correlation
+from stationlab.operators.spatial import neighbor_gap_fill, neighbor_precipitation_correlation
 from stationlab.plans import layers
 from stationlab.settings import DEFAULTS
 from stationlab.sources.catalog import Workspace
@@ -91,6 +92,30 @@ def test_station_without_any_rain_has_no_correlation(spark):
     }
 
 
+def test_missing_day_asks_farther_stations_only_if_near_ones_are_silent(spark, monkeypatch):
+    stations = [(f"S{i:02}", 10.0 + 0.01 * i, 10.0) for i in range(40)]
+    days = [dt.date(2001, 1, d) for d in range(1, 5)]
+    rows = [("S00", days[0], 1.0), ("S00", days[3], 1.0)]
+    rows += [(s, days[1], 2.0) for s, _, _ in stations[1:]] + [(s, days[2], 3.0) for s, _, _ in stations[30:]]
+    asked = []
+    estimate = spatial._weighted_estimates
+
+    def counted(candidates, most):
+        asked.append(candidates.count())
+        return estimate(candidates, most)
+
+    monkeypatch.setattr(spatial, "_weighted_estimates", counted)
+    found = neighbor_gap_fill(
+        spark.createDataFrame(rows, "station string, date date, precipitation double"),
+        spark.createDataFrame(stations, "station string, latitude double, longitude double"),
+    ).collect()
+    assert {(r.station, r.date, round(r.imputed, 9), r.donors) for r in found} == {
+        ("S00", days[1], 2.0, 3),
+        ("S00", days[2], 3.0, 3),
+    }
+    assert asked[0] == 6
+
+
 def test_lost_doubled_and_altered_rows_show_in_their_month(spark):
     """Months are those of UTC; nulls, NaN and repeats are ordinary values."""
     at = lambda month, hour=0: dt.datetime(2024, month, 1, hour)
