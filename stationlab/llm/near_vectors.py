@@ -5,7 +5,8 @@ The vectors are sorted by the grid cells, eps wide, in which their leading princ
 components lie, and cut into blocks of the sorted sequence. Starting from the whole
 sequence, pairs of intervals are split again and again. A pair is dropped as soon as the
 bounding boxes of its intervals are more than eps apart. The remaining pairs of blocks are
-compared in full, so no link is missed and none is made up.
+compared in full, so no link is missed and none is made up. A task compares the blocks of two
+regions of the sequence, so a vector is sent once for each region near it, not for each block.
 """
 
 from __future__ import annotations
@@ -18,13 +19,16 @@ from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, FloatType
 
 from stationlab.llm.components import connected_components
 from stationlab.llm.texts import text_udf
 from stationlab.sources.catalog import materialize
 
-#: Vectors of a block, intervals that an interval is split into, and components of the grid.
+#: Vectors of a block, blocks of a region, intervals that an interval is split into, and
+#: components of the grid and of the boxes.
 BLOCK = 512
+REGION = 32
 SPLIT = 16
 GRID = 3
 BOX = 12
@@ -83,6 +87,8 @@ def links_between(
     it is connected to within the two (len(one) for none)."""
     linked = one @ two.T >= cosine
     none = len(one)
+    if not linked.any():
+        return linked, np.full(none, none), np.full(len(two), none)
     rows = np.where(linked.any(axis=1), np.arange(none), none)
     while True:
         columns = np.where(linked, rows[:, None], none).min(axis=0, initial=none)
@@ -119,7 +125,9 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
             F.col("vec_id").alias("component_id"),
             F.lit(True).alias("kept"),
         )
-    found = materialize(_compare(classes, width, cosine))
+    single = vectors.schema["embedding"].dataType == ArrayType(FloatType())
+    sent = "array<float>" if single else "array<double>"
+    found = materialize(_compare(classes, width, cosine, sent))
     counts = found.groupBy("class").agg((F.sum("links") - 1).alias("n_links"))
     roots = connected_components(found.select(F.col("class").alias("a"), F.col("root").alias("b")))
     placed = classes.select("class", "low").join(
@@ -137,8 +145,23 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
     )
 
 
-def _compare(classes: DataFrame, width: int, cosine: float) -> DataFrame:
-    """For each class and block pair with links: links counted with copies, and a root class."""
+def _by_region(pairs: DataFrame) -> DataFrame:
+    """Pairs a, b of blocks with their regions."""
+    region = [F.floor(F.col(side) / REGION).alias(f"region_{side}") for side in ("a", "b")]
+    return pairs.select(*region, "a", "b")
+
+
+def _blocks_of_regions(near: DataFrame) -> DataFrame:
+    """The blocks that each pair of regions (one, two) compares, each of them once."""
+    regions = ["region_a", "region_b"]
+    return near.select(*regions, "a").union(near.select(*regions, "b")).distinct().toDF("one", "two", "block")
+
+
+def _compare(classes: DataFrame, width: int, cosine: float, sent: str) -> DataFrame:
+    """For each class and block pair with links: links counted with copies, and a root class.
+
+    Vectors are sent to the comparisons as type ``sent``, which must hold them exactly.
+    """
     eps = float(np.sqrt(max(0.0, 2 - 2 * cosine)))
     size = min(BOX, width)
     filled = F.concat("v", F.array_repeat(F.lit(0.0), F.lit(width) - F.size("v")))
@@ -176,31 +199,31 @@ def _compare(classes: DataFrame, width: int, cosine: float) -> DataFrame:
     )
     pairs = _near_blocks(numbered.select("block", "low", "high"), eps)
     members = ordered.join(numbered.select("part", "run", "block"), ["part", "run"]).select(
-        "block", "class", "v", "copies"
-    )
-    sides = pairs.select("a", "b", F.col("a").alias("block")).union(
-        pairs.where("a != b").select("a", "b", F.col("b").alias("block"))
+        "block", "class", F.col("v").cast(sent), "copies"
     )
-
-    def compare(key: tuple, tile: pd.DataFrame) -> pd.DataFrame:
-        here = (tile["block"] == key[0]).to_numpy()
-        one = tile[here]
-        two = one if key[0] == key[1] else tile[~here]
-        linked, rows, columns = links_between(
-            _unit(one["v"], width), _unit(two["v"], width), cosine
-        )
-        names = np.append(one["class"].to_numpy(), 0)
-        out = [(one, rows, linked @ two["copies"].to_numpy())]
-        if two is not one:
-            out.append((two, columns, one["copies"].to_numpy() @ linked))
-        return pd.concat(
-            pd.DataFrame({"class": side["class"], "root": names[root], "links": links})[links > 0]
-            for side, root, links in out
-        )
+    near = _by_region(pairs)
+
+    def compare(tile: pd.DataFrame, near: pd.DataFrame) -> pd.DataFrame:
+        tile = tile.sort_values("block")
+        units, copies = _unit(tile["v"], width), tile["copies"].to_numpy()
+        classes, blocks = tile["class"].to_numpy(), tile["block"].to_numpy()
+        found = [(classes[:0], classes[:0], copies[:0])]
+        for a, b in zip(near["a"], near["b"], strict=True):
+            one, two = (slice(*np.searchsorted(blocks, [x, x + 1])) for x in (a, b))
+            linked, rows, columns = links_between(units[one], units[two], cosine)
+            sums = [(one, rows, linked @ copies[two])]
+            if a != b:
+                sums.append((two, columns, copies[one] @ linked))
+            for side, root, links in sums:
+                some = links > 0
+                found.append((classes[side][some], classes[one][root[some]], links[some]))
+        return pd.DataFrame(dict(zip(["class", "root", "links"], map(np.concatenate, zip(*found)))))
 
     return (
-        sides.join(members, "block")
-        .groupBy("a", "b")
+        _blocks_of_regions(near)
+        .join(members, "block")
+        .groupBy("one", "two")
+        .cogroup(near.groupBy("region_a", "region_b"))
         .applyInPandas(compare, "class long, root long, links long")
     )
 

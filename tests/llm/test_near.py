@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from stationlab.llm import near_texts
+from stationlab.llm import near_vectors as vector_join
 from stationlab.llm.components import connected_components
 from stationlab.llm.near_texts import near_duplicates, without_near_duplicates
 from stationlab.llm.near_vectors import near_vectors
@@ -101,7 +102,17 @@ def test_long_paths_are_one_component(spark):
     assert len(found) == 63
 
 
-def test_vector_links_equal_brute_force(spark):
+def test_vectors_are_sent_once_for_each_region(spark):
+    blocks = 2 * vector_join.REGION
+    pairs = [(a, b) for a in range(blocks) for b in range(a, blocks)]
+    near = vector_join._by_region(spark.createDataFrame(pairs, "a long, b long"))
+    assert vector_join._blocks_of_regions(near).count() == 2 * blocks
+
+
+@pytest.mark.parametrize(("block", "region"), [(512, 32), (16, 3)])
+def test_vector_links_equal_brute_force(spark, monkeypatch, block, region):
+    monkeypatch.setattr(vector_join, "BLOCK", block)
+    monkeypatch.setattr(vector_join, "REGION", region)
     rng = np.random.default_rng(3)
     centres = rng.normal(size=(30, 8))
     vectors = centres[rng.integers(0, 30, 700)] + rng.normal(size=(700, 8)) * 0.2
