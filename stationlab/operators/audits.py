@@ -70,8 +70,12 @@ def duplicate_conflicts(observations: DataFrame, source_columns=DEFAULTS.source_
 
 
 def exact_repeat_rows(observations: DataFrame, columns=OBSERVATION_COLUMNS) -> DataFrame:
-    """Per station value, rows that exactly repeat another row of all columns."""
-    per_row = observations.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
+    """Per station value, rows that exactly repeat another row of all columns.
+
+    Equal rows are brought together before they are counted, so no task holds the distinct
+    rows of a whole file split.
+    """
+    per_row = observations.select(*columns).repartition(*columns[:2]).groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
     return (
         per_row.groupBy("station")
         .agg(F.sum("copies").cast("long").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))

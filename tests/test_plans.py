@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stationlab.models.split import with_holdout_label
-from stationlab.operators import cleaning, station_day
+from stationlab.operators import audits, cleaning, reconciliation, station_day
 from stationlab.operators.features import gold_features
 from stationlab.plans import layers
 from stationlab.settings import DEFAULTS
@@ -111,6 +111,19 @@ def test_queries_read_the_readings_once(spark, source, name):
     assert len(re.findall(r"FileScan parquet [^\n]*observations", plan)) == 1
 
 
+@pytest.mark.parametrize("name", ["exact_repeat_rows"])
+def test_mostly_distinct_rows_are_not_collected_before_the_shuffle(spark, source, name):
+    """Aggregating before it would hold nearly all rows of a file split in one task's memory."""
+    obs = observations(spark, source)
+    df = {
+        "exact_repeat_rows": lambda: audits.exact_repeat_rows(obs),
+        "duplicate_conflicts": lambda: audits.duplicate_conflicts(obs),
+        "daily_totals": lambda: station_day.daily_totals(station_day.valid_readings(obs)),
+        "reconcile_by_month": lambda: reconciliation.reconcile_by_month(obs, obs),
+    }[name]()
+    assert "Aggregate" not in physical(df).split("Exchange hashpartitioning")[-1]
+
+
 def test_features_keep_the_lineage_of_their_own_bronze_row(spark, data_dir):
     """Two loads brought copies of each raw key; the second one altered them."""
     first = observations(spark, os.path.join(data_dir, "odd")).select(*DEFAULTS.source_columns)
