@@ -43,8 +43,10 @@ def duplicate_conflicts(observations: DataFrame, source_columns=DEFAULTS.source_
 
     Grouping treats null as equal to null and NaN as equal to NaN, so the
     number of groups over the source columns is the number of distinct rows.
+    Equal rows are brought together before they are counted, so no task holds
+    the distinct rows of a whole file split.
     """
-    per_row = observations.groupBy(*source_columns).agg(F.count(F.lit(1)).alias("copies"))
+    per_row = observations.repartition("station", "date", "name").groupBy(*source_columns).agg(F.count(F.lit(1)).alias("copies"))
     return (
         per_row.groupBy("station", "date")
         .agg(
