@@ -21,13 +21,14 @@ def reconcile_by_month(source: DataFrame, stored: DataFrame, columns=READING_COL
 
     Rows are equal when all ``columns`` are; null equals null and NaN equals NaN. A value
     changed on the way shows as one missing and one surplus row. Both tables go through one
-    aggregation, which collapses repeats before the shuffle, so no join can multiply them.
+    aggregation, so no join can multiply them. Equal rows are brought together before they are
+    counted, so no task holds the distinct rows of a whole file split.
     """
     zero, one = F.lit(0).cast("long"), F.lit(1).cast("long")
     both = source.select(*columns, one.alias("of_source"), zero.alias("of_stored")).union(
         stored.select(*columns, zero, one)
     )
-    copies = both.groupBy(*columns).agg(F.sum("of_source").alias("source"), F.sum("of_stored").alias("stored"))
+    copies = both.repartition(*columns[:2]).groupBy(*columns).agg(F.sum("of_source").alias("source"), F.sum("of_stored").alias("stored"))
     return copies.groupBy(utc_month(F.col("received_at")).alias("month")).agg(
         F.sum("source").alias("source_rows"),
         F.sum("stored").alias("bronze_rows"),

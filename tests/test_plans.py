@@ -111,7 +111,7 @@ def test_queries_read_the_readings_once(spark, source, name):
     assert len(re.findall(r"FileScan parquet [^\n]*observations", plan)) == 1
 
 
-@pytest.mark.parametrize("name", ["exact_repeat_rows", "duplicate_conflicts"])
+@pytest.mark.parametrize("name", ["exact_repeat_rows", "duplicate_conflicts", "reconcile_by_month"])
 def test_mostly_distinct_rows_are_not_collected_before_the_shuffle(spark, source, name):
     """Aggregating before it would hold nearly all rows of a file split in one task's memory."""
     obs = observations(spark, source)
