@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
@@ -153,17 +154,20 @@ def iterative_fit(
     """
     usable = usable_rows(gold, features)
     columns = [*features, DEFAULTS.label_column]
-    exact = prediction_column(LeastSquares.solve(moments(usable, columns), list(features)))
-    for closer in (tol, tol * 1e-3, tol * 1e-6):
-        model = fit_linear_model(usable, features, solver="l-bfgs", max_iter=max_iter, tol=closer)
-        gap = model.transform(usable).agg(F.max(F.abs(F.col(DEFAULTS.prediction_column) - exact))).first()[0]
-        if gap <= within:
-            break
-    else:
-        raise NotConvergedError(f"fitted values are off by up to {gap} mm after {max_iter} iterations")
-    return model.transform(usable).select(
-        "station", "date", F.col(DEFAULTS.prediction_column).alias("fitted_precipitation")
-    )
+    # Every fit and comparison reads these columns: compute them once.
+    rows = usable.select(*columns).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        exact = prediction_column(LeastSquares.solve(moments(rows, columns), list(features)))
+        for closer in (tol, tol * 1e-3, tol * 1e-6):
+            model = fit_linear_model(rows, features, solver="l-bfgs", max_iter=max_iter, tol=closer)
+            gap = rows.agg(F.max(F.abs(model.weighted_sum() - exact))).first()[0]
+            if gap <= within:
+                break
+        else:
+            raise NotConvergedError(f"fitted values are off by up to {gap} mm after {max_iter} iterations")
+    finally:
+        rows.unpersist()
+    return usable.select("station", "date", model.weighted_sum().alias("fitted_precipitation"))
 
 
 def _moments_by(df: DataFrame, key: str, columns) -> dict:

@@ -102,12 +102,16 @@ class FittedModel:
     def transform(self, df: DataFrame) -> DataFrame:
         return self.pipeline.transform(df.where(all_finite(self.features))).drop("features")
 
-    def prediction(self) -> Column:
-        """The prediction as an expression over the features; null where one is missing or not finite."""
+    def weighted_sum(self) -> Column:
+        """The prediction as an expression over features that are known to be finite."""
         total = F.lit(self.intercept)
         for name, weight in self.coefficients().items():
             total = total + F.lit(weight) * F.col(name)
-        return F.when(all_finite(self.features), total)
+        return total
+
+    def prediction(self) -> Column:
+        """The prediction as an expression over the features; null where one is missing or not finite."""
+        return F.when(all_finite(self.features), self.weighted_sum())
 
     def save(self, path: str) -> None:
         """Save the pipeline and a description listing every feature and coefficient."""
@@ -147,12 +151,15 @@ def fit_linear_model(
     features = list(features)
     # The solvers make several passes (one per iteration for L-BFGS); keep
     # only the fit columns, spilling to disk when they do not fit in memory.
-    rows = usable_rows(train, features, label).select(*features, label).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = usable_rows(train, features, label).select(*features, label)
+    if not train.is_cached:
+        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        m = moments(rows, features + [label])
-        if m.n == 0:
+        m = moments(rows, features + [label]) if solver == "normal" else None
+        count = rows.count() if m is None else m.n
+        if count == 0:
             raise EmptyTrainingSetError("the training set has no row with finite features and label")
-        used = independent_columns(m, features) if solver == "normal" else features
+        used = features if m is None else independent_columns(m, features)
         if not used:
             # Every feature is constant: the fit is the label's mean.
             used = features[:1]
@@ -171,8 +178,9 @@ def fit_linear_model(
         )
         pipeline = Pipeline(stages=[assembler, regression]).fit(rows)
     finally:
-        rows.unpersist()
-    return FittedModel(pipeline, features, used, m.n)
+        if not train.is_cached:
+            rows.unpersist()
+    return FittedModel(pipeline, features, used, count)
 
 
 def regression_metrics(df: DataFrame, actual: str, predicted: str) -> DataFrame:

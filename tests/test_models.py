@@ -207,3 +207,8 @@ def test_random_holdout_is_disjoint_and_complete(spark, gold):
     train, test = random_holdout(gold.select("station", "date", "precipitation"), 42, 0.2)
     n_train, n_test, n = train.count(), test.count(), gold.count()
     assert n_train + n_test == n and 0.15 < n_test / n < 0.25
+
+
+def test_iterative_fit_scores_without_building_vectors(spark, sf001):
+    plan = q.iterative_least_squares_fit(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "UDF" not in plan
