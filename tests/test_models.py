@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stationlab import queries as q
-from stationlab.models import evaluation
+from stationlab.models import evaluation, forest
 from stationlab.models.linear import EmptyTrainingSetError, fit_linear_model, regression_metrics, usable_rows
 from stationlab.models.split import hash_bucket, with_holdout_label
 from stationlab.settings import DEFAULTS
@@ -209,6 +209,15 @@ def test_random_holdout_is_disjoint_and_complete(spark, gold):
     assert n_train + n_test == n and 0.15 < n_test / n < 0.25
 
 
+def test_forest_deals_large_training_sets_to_small_tasks(spark, monkeypatch):
+    monkeypatch.setattr(forest, "ROWS_PER_TASK", 100)
+    rows = spark.range(0, 5000, 1, 1)
+    sizes = [r[0] for r in forest.in_small_tasks(rows).groupBy(F.spark_partition_id()).count().select("count").collect()]
+    assert sum(sizes) == 5000 and max(sizes) <= 200
+    few = spark.range(0, 100, 1, 1)
+    assert forest.in_small_tasks(few) is few
+
+
 def test_iterative_fit_scores_without_building_vectors(spark, sf001):
     plan = q.iterative_least_squares_fit(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     assert "UDF" not in plan
