@@ -54,11 +54,12 @@ def seconds_of_day(text: Column) -> Column:
 
     Two texts naming the same day and time are the same reading, so
     ``2003-4-7`` and ``2003-04-07`` both give day 2003-04-07 at second 0.
+    The text is matched once, and only if it has a colon.
     """
-    clock = F.split(F.regexp_extract(F.trim(text), TIME_OF_DAY_TEXT, 1), ":")
-    seconds = F.coalesce(F.get(clock, 0).try_cast("int") * 3600, F.lit(0))
-    seconds = seconds + F.coalesce(F.get(clock, 1).try_cast("int") * 60, F.lit(0))
-    return seconds + F.coalesce(F.get(clock, 2).try_cast("int"), F.lit(0))
+    clock = F.concat(F.regexp_extract(F.trim(text), TIME_OF_DAY_TEXT, 1), F.lit(":0"))
+    parts = F.slice(F.split(clock, ":"), 1, 3)
+    seconds = F.aggregate(parts, F.lit(0), lambda sum_, part: sum_ * 60 + F.coalesce(part.try_cast("int"), F.lit(0)))
+    return F.when(F.contains(text, F.lit(":")), seconds).otherwise(F.lit(0))
 
 
 def day_end_epoch_seconds(day: Column) -> Column:

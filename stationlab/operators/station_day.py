@@ -114,9 +114,11 @@ def daily_totals(valid: DataFrame) -> DataFrame:
 
     A reading is (station, day, time of day); each keeps its latest received
     row, ties to the greater precipitation. The sum is NaN if any reading is NaN.
+    A day's rows are brought together first, so no task sorts a whole file split.
     """
     readings = (
-        valid.withColumn("second", seconds_of_day(F.col("date")))
+        valid.select("station", "day", seconds_of_day(F.col("date")).alias("second"), "received_at", "precipitation")
+        .repartition("station", "day")
         .groupBy("station", "day", "second")
         .agg(F.max(F.struct("received_at", "precipitation")).alias("kept"))
     )

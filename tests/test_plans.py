@@ -7,6 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from stationlab.functions.dates import seconds_of_day
 from stationlab.models.split import with_holdout_label
 from stationlab.operators import audits, cleaning, reconciliation, station_day
 from stationlab.operators.features import gold_features
@@ -111,7 +112,7 @@ def test_queries_read_the_readings_once(spark, source, name):
     assert len(re.findall(r"FileScan parquet [^\n]*observations", plan)) == 1
 
 
-@pytest.mark.parametrize("name", ["exact_repeat_rows", "duplicate_conflicts", "reconcile_by_month"])
+@pytest.mark.parametrize("name", ["exact_repeat_rows", "duplicate_conflicts", "daily_totals", "reconcile_by_month"])
 def test_mostly_distinct_rows_are_not_collected_before_the_shuffle(spark, source, name):
     """Aggregating before it would hold nearly all rows of a file split in one task's memory."""
     obs = observations(spark, source)
@@ -124,6 +125,11 @@ def test_mostly_distinct_rows_are_not_collected_before_the_shuffle(spark, source
     assert "Aggregate" not in physical(df).split("Exchange hashpartitioning")[-1]
 
 
+def test_time_of_day_matches_each_text_once(spark):
+    times = spark.createDataFrame([("2003-4-7 12:30",)], "t string").select(seconds_of_day(F.col("t")).alias("s"))
+    assert times._jdf.queryExecution().analyzed().toString().count("regexp_extract") == 1
+
+
 def test_features_keep_the_lineage_of_their_own_bronze_row(spark, data_dir):
     """Two loads brought copies of each raw key; the second one altered them."""
     first = observations(spark, os.path.join(data_dir, "odd")).select(*DEFAULTS.source_columns)
