@@ -62,22 +62,22 @@ def _merge_batch(spark: SparkSession, valid: DataFrame, batch_id: int, store_dir
         .partitionBy("batch_id")
         .parquet(late_dir)
     )
-    fresh = (
-        valid.where(~F.col("late"))
-        .withColumn("second", seconds_of_day(F.col("date")))
-        .groupBy("station", "day", "second")
-        .agg(F.max(F.struct("received_at", "precipitation")).alias("kept"))
-        .withColumn("month_key", month_key("day"))
+    fresh = valid.where(~F.col("late")).select(
+        "station",
+        "day",
+        seconds_of_day(F.col("date")).alias("second"),
+        F.struct("received_at", "precipitation").alias("kept"),
+        month_key("day").alias("month_key"),
     )
     months = [r[0] for r in fresh.select("month_key").distinct().collect()]
     if not months:
         return
     store = MonthStore(spark, f"{store_dir}/readings")
     stored = store.read(months)
-    combined = fresh if stored is None else fresh.unionByName(stored)
-    store.publish(
-        combined.groupBy("station", "day", "second", "month_key").agg(F.max("kept").alias("kept")), batch_id, months
-    )
+    combined = fresh if stored is None else fresh.unionByName(stored.select(*fresh.columns))
+    # Rows of one reading meet first: sorting them before the shuffle as well would find few copies.
+    readings = combined.repartition("station", "day").groupBy("station", "day", "second", "month_key")
+    store.publish(readings.agg(F.max("kept").alias("kept")), batch_id, months)
     daily = store.read(months).groupBy("station", F.col("day").alias("date"), "month_key").agg(
         F.sum("kept.precipitation").alias("precipitation"),
         F.count(F.lit(1)).alias("readings"),
