@@ -18,20 +18,16 @@ from pyspark.sql.types import DataType, DateType, StringType, TimestampNTZType,
 DATE_TEXT_PATTERN = r"(?s)^(\d{4}(?:-\d{1,2}(?:-\d{1,2})?)?)(?:[ T](.*))?\z"
 
 
-# Optional sections: a missing month or day reads as 1.
-DATE_PART_FORMAT = "yyyy[-M[-d]]"
-
-
 def parse_date_text(text: Column) -> Column:
     """Date named by a raw date text, or null when the text is not accepted.
 
     One regular-expression match isolates the date part ('' when the text is
-    not accepted) and one strict parse turns it into a date, so impossible
-    days such as 2021-02-30 give null. Each sub-expression is used once:
+    not accepted) and one cast turns it into a date: a missing month or day
+    reads as 1, and impossible days such as 2021-02-30 give null. Each sub-expression is used once:
     Spark does not share repeated sub-expressions inside conditional
     branches, and this parse often sits inside one.
     """
-    return F.try_to_date(F.regexp_extract(F.trim(text), DATE_TEXT_PATTERN, 1), DATE_PART_FORMAT)
+    return F.regexp_extract(F.trim(text), DATE_TEXT_PATTERN, 1).try_cast("date")
 
 
 def date_column(data_type: DataType, column: str) -> Column:
