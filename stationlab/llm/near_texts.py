@@ -384,26 +384,39 @@ def _sets_of(documents: DataFrame, members: DataFrame, width: int) -> DataFrame:
     )
 
 
-def rarest_keys(sets: DataFrame, percent: int) -> DataFrame:
-    """``class`` and those ``keys`` of its set (class, shingles) that another set may share.
+def linkable(sets: DataFrame, counts: DataFrame, percent: int) -> DataFrame:
+    """The ``sets`` that may have a link, with the number ``left`` of shingles to search by.
 
     Linked sets of at least n shingles share percent / 100 * n of them, so they cannot differ
     in all of their n - percent / 100 * n + 1 rarest ones. A shingle of one set only is rarest
-    of all and no key: a set with enough of them has no link and is left out.
+    of all and nothing to search by. A set with enough of them has no link.
     """
-    each = sets.select("class", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
-    counts = each.groupBy("shingle").agg(
-        F.count("*").alias("count"), F.min("class").alias("low"), F.max("class").alias("high")
-    )
-    repeated = F.sort_array(F.collect_set(F.struct("count", "shingle")))
-    first = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1
-    left = (first - (F.col("n") - F.size("repeated"))).cast("int")
+    single = counts.where("low = high").groupBy("low").agg(F.count("*").alias("single"))
+    n = F.size("shingles")
+    left = n - F.ceil(n * percent / 100) + 1 - F.coalesce("single", F.lit(0))
     return (
-        each.join(counts.where("low < high").select("shingle", "count"), "shingle")
-        .groupBy("class", "n")
-        .agg(repeated.alias("repeated"))
-        .withColumn("left", left)
+        sets.join(single.withColumnRenamed("low", "class"), "class", "left")
+        .select("class", "shingles", left.cast("int").alias("left"))
         .where("left > 0")
+    )
+
+
+def rarest_keys(sets: DataFrame, percent: int) -> DataFrame:
+    """``class`` and those rarest ``keys`` of its set (class, shingles) that a linked set may share.
+
+    Counts are only looked up for the shingles of sets that may have a link, which are few.
+    """
+    counts = (
+        sets.select("class", F.explode("shingles").alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.count("*").alias("count"), F.min("class").alias("low"), F.max("class").alias("high"))
+    )
+    return (
+        linkable(sets, counts, percent)
+        .select("class", "left", F.explode("shingles").alias("shingle"))
+        .join(counts.where("low < high").select("shingle", "count"), "shingle")
+        .groupBy("class", "left")
+        .agg(F.sort_array(F.collect_set(F.struct("count", "shingle"))).alias("repeated"))
         .select("class", F.slice("repeated.shingle", F.lit(1), F.col("left")).alias("keys"))
     )
 

@@ -18,6 +18,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
 from hashlib import blake2b
+from sys import intern
 
 import numpy as np
 import pandas as pd
@@ -132,7 +133,8 @@ def train(texts: list[str], toxic: np.ndarray, size: int = 16_000) -> ToxicityMo
     toxic = np.asarray(toxic, dtype=bool)
     if toxic.all() or not toxic.any():
         raise ValueError("toxicity needs labelled texts of both kinds")
-    windows = [set(WINDOW.findall((t or "").lower())) for t in texts]
+    # All texts share one copy of each word, as thousands of sets of strings fill the memory.
+    windows = [tuple({intern(w) for w in WINDOW.findall((t or "").lower())}) for t in texts]
 
     def dictionaries(rows: np.ndarray) -> ToxicityModel:
         seen = {True: Counter(), False: Counter()}

@@ -5,6 +5,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from stationlab.llm import near_texts
 from stationlab.llm import near_vectors as vector_join
@@ -143,6 +144,17 @@ def test_quoted_passage_does_not_gather_unlike_texts(spark):
     assert {r["class"] for r in near_texts.rarest_keys(rows, 80).collect()} == {8, 9}
 
 
+def test_counts_are_looked_up_for_sets_that_may_have_a_link_only(spark):
+    passage = list(range(1000, 1060))
+    sets = [(i, passage + [100 * i + k for k in range(40)]) for i in range(9)]
+    sets += [(9, [*sets[8][1][:-1], 7])]
+    rows = spark.createDataFrame(sets, "class long, shingles array<long>")
+    counts = rows.selectExpr("class", "explode(shingles) as shingle").groupBy("shingle")
+    counts = counts.agg(F.min("class").alias("low"), F.max("class").alias("high"))
+    found = near_texts.linkable(rows, counts, 80).select("class", "left").collect()
+    assert sorted(map(tuple, found)) == [(8, 20), (9, 21)]
+
+
 @pytest.mark.parametrize("percent", [60, 67, 80, 87])
 def test_linked_sets_have_a_common_key(percent):
     rng = np.random.default_rng(percent)

@@ -1,6 +1,8 @@
 """Scoring, extraction, tokens, leaks and shards on small rows made up for the tests."""
 
 import os
+import random
+import tracemalloc
 from functools import lru_cache
 
 import numpy as np
@@ -124,6 +126,17 @@ def test_quality_on_held_out_labels(spark, data_dir, documents, odd_rows):
     assert odd_rows.where(quality.rate_quality(model)("text")["tail"].between(0, 1)).count() == 9
 
 
+def test_toxicity_fit_shares_the_words_of_its_texts():
+    draw = random.Random(3)
+    words = ["".join(draw.choices("abcdefgh", k=9)) for _ in range(600)]
+    texts = [" ".join(draw.sample(words, 400)) for _ in range(300)]
+    tracemalloc.start()
+    toxicity.train(texts, np.arange(300) % 3 == 0)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 5_000_000
+
+
 def test_toxicity_on_held_out_labels(spark, data_dir, odd_rows):
     source = f"{data_dir}/sf0.1"
     labels = spark.read.parquet(f"{source}/labels.parquet")
